@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexicell.operators import cells, movies
+from lexicell.operators import cells, graph, movies, sketches
 from lexicell.plans.saving import save_with_report
 from lexicell.sources import inputs
 from lexicell.sources.workspace import run_folder
@@ -355,3 +355,30 @@ def property_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     person = cells.property_coverage(_people(spark, data_dir), "p_properties", "person")
     movie = cells.property_coverage(_movies(spark, data_dir), "m_properties", "movie")
     return person.unionByName(movie)
+
+
+CO_STAR_PAIRS_SQL = (
+    "WITH a AS (SELECT DISTINCT row_key, unnest(map_values(actors)) AS person_id FROM movie) "
+    "SELECT x.person_id AS person_a, y.person_id AS person_b, CAST(count(*) AS BIGINT) AS n_movies "
+    "FROM a x JOIN a y ON x.row_key = y.row_key AND x.person_id < y.person_id GROUP BY 1, 2"
+)
+
+
+def co_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of actors who share movies, with how many."""
+    return graph.co_star_pairs(_movies(spark, data_dir))
+
+
+def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the co-star graph."""
+    return graph.costar_components(_movies(spark, data_dir))
+
+
+def separation_degrees(spark: SparkSession, data_dir: str, source: str = "1") -> DataFrame:
+    """Degrees of separation from ``source`` through shared movies."""
+    return graph.separation_degrees(_movies(spark, data_dir), source)
+
+
+def approx_distinct_actors_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct actors per normalised genre."""
+    return sketches.approx_distinct_actors_per_genre(_movies(spark, data_dir))

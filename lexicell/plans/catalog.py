@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexicell.operators import cells, graph, movies, sketches
+from lexicell.operators import cells, genres, graph, movies, sketches
 from lexicell.plans.saving import save_with_report
 from lexicell.sources import inputs
 from lexicell.sources.workspace import run_folder
@@ -382,3 +382,8 @@ def separation_degrees(spark: SparkSession, data_dir: str, source: str = "1") ->
 def approx_distinct_actors_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct actors per normalised genre."""
     return sketches.approx_distinct_actors_per_genre(_movies(spark, data_dir))
+
+
+def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted genre of every movie, trained on the movies whose genre is known."""
+    return genres.classify_genres(_movies(spark, data_dir))

@@ -68,29 +68,26 @@ def costar_components(movies: DataFrame) -> DataFrame:
 def separation_degrees(movies: DataFrame, source: str = "1") -> DataFrame:
     """Fewest shared-movie steps from ``source`` to each reachable actor.
 
-    Breadth-first search over the bipartite graph: each round finds the
-    movies of the current frontier that were not expanded before, then their
-    actors not reached before. Columns: ``person_id, degree``.
+    Breadth-first search over the bipartite graph: each round takes the
+    actors reached in the previous round, finds their movies and then the
+    actors of those movies not reached before. One checkpoint per round holds
+    everything reached so far. Columns: ``person_id, degree``.
     """
     edges = checkpoint(acted_in(movies))
-    spark = movies.sparkSession
-    frontier = edges.where(F.col("person_id") == F.lit(source)).select("person_id").distinct()
-    reached = checkpoint(frontier.withColumn("degree", F.lit(0)))
-    frontier = reached.select("person_id")
-    seen_movies = spark.createDataFrame([], "row_key string")
+    start = edges.where(F.col("person_id") == F.lit(source)).select("person_id").distinct()
+    reached = checkpoint(start.withColumn("degree", F.lit(0)))
     degree = 0
-    while frontier.limit(1).count() > 0:
-        degree += 1
-        next_movies = checkpoint(
-            edges.join(frontier, "person_id").select("row_key").distinct().join(seen_movies, "row_key", "left_anti")
-        )
-        seen_movies = checkpoint(seen_movies.unionByName(next_movies))
+    while True:
+        frontier = reached.where(F.col("degree") == degree).select("person_id")
+        frontier_movies = edges.join(frontier, "person_id").select("row_key").distinct()
         found = (
-            edges.join(next_movies, "row_key")
+            edges.join(frontier_movies, "row_key")
             .select("person_id")
             .distinct()
-            .join(reached, "person_id", "left_anti")
+            .join(reached.select("person_id"), "person_id", "left_anti")
         )
-        frontier = checkpoint(found)
-        reached = checkpoint(reached.unionByName(frontier.withColumn("degree", F.lit(degree))))
-    return reached.select("person_id", F.col("degree").cast("int").alias("degree"))
+        grown = checkpoint(reached.unionByName(found.withColumn("degree", F.lit(degree + 1))))
+        if grown.where(F.col("degree") == degree + 1).limit(1).count() == 0:
+            return reached.select("person_id", F.col("degree").cast("int").alias("degree"))
+        reached = grown
+        degree += 1

@@ -18,31 +18,63 @@ def with_length(counts: DataFrame) -> DataFrame:
     return counts.withColumn("length", utf16_length("word"))
 
 
+# Code points of the word prefix that splits one length into chunks.
+CHUNK_PREFIX = 2
+
+
+def _chunks(counts: DataFrame) -> DataFrame:
+    """Per (length, prefix) chunk: total, distinct words and the words in order.
+
+    Ordering chunks by prefix and words within a chunk gives the code-point
+    order of all words of the length, so a length is assembled from its
+    chunks without sorting it as a whole.
+    """
+    sized = with_length(counts).withColumn("chunk", F.substring("word", 1, CHUNK_PREFIX))
+    return sized.groupBy("length", "chunk").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.count(F.lit(1)).alias("n_words"),
+        F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"),
+    )
+
+
 def length_groups(counts: DataFrame) -> DataFrame:
     """Per length: ``n`` occurrences, ``n_words`` distinct words and ``words``.
 
     ``words`` is the array of ``struct(word, n)`` in ascending code-point order
-    of word.
+    of word. Chunks are built in parallel; the final step only concatenates
+    the sorted chunk arrays of each length.
     """
-    sized = with_length(counts)
-    return sized.groupBy("length").agg(
+    parts = _chunks(counts)
+    ordered = F.sort_array(F.collect_list(F.struct("chunk", "words")))
+    return parts.groupBy("length").agg(
         F.sum("n").cast("bigint").alias("n"),
-        F.count(F.lit(1)).alias("n_words"),
-        F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"),
+        F.sum("n_words").cast("bigint").alias("n_words"),
+        F.flatten(F.transform(ordered, lambda p: p["words"])).alias("words"),
     )
 
 
-def length_report(groups: DataFrame, combined: bool = False) -> DataFrame:
-    """Render length groups as ``length, n, report``.
+def _repeat_words(words):
+    return F.array_join(
+        F.transform(words, lambda w: F.repeat(F.concat(F.lit(" ; "), w["word"]), w["n"].cast("int"))), ""
+    )
+
+
+def length_report(counts: DataFrame, combined: bool = False) -> DataFrame:
+    """Render word counts as one report per length: ``length, n, report``.
 
     The report repeats ``' ; ' + word`` once per occurrence, in word order,
-    then appends ``' - - - '`` and the total. ``combined=True`` wraps it once
-    more, the shape produced when the reducer also runs as a combiner.
+    then appends ``' - - - '`` and the total. Each chunk renders its own part
+    of the report in parallel; the final step joins the parts of a length in
+    chunk order. ``combined=True`` wraps the report once more, the shape
+    produced when the reducer also runs as a combiner.
     """
-    body = F.array_join(
-        F.transform("words", lambda w: F.repeat(F.concat(F.lit(" ; "), w["word"]), w["n"].cast("int"))), ""
+    parts = _chunks(counts).select("length", "chunk", "n", _repeat_words(F.col("words")).alias("body"))
+    ordered = F.sort_array(F.collect_list(F.struct("chunk", "body")))
+    groups = parts.groupBy("length").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.array_join(F.transform(ordered, lambda p: p["body"]), "").alias("body"),
     )
-    report = F.concat(body, F.lit(" - - - "), F.col("n").cast("string"))
+    report = F.concat(F.col("body"), F.lit(" - - - "), F.col("n").cast("string"))
     if combined:
         report = F.concat(F.lit(" ; "), report, F.lit(" - - - 1"))
     return groups.select("length", "n", report.alias("report"))

@@ -216,7 +216,7 @@ def frequent_word_chars(spark: SparkSession, data_dir: str, threshold: int = FRE
 def words_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per token length, saved as ``length<TAB>report`` by ascending length."""
     counts = words.count_words(_lines(spark, data_dir), "regex")
-    report = lengths.length_report(lengths.length_groups(counts))
+    report = lengths.length_report(counts)
     folder = run_folder(spark, "words_by_length")
     line = F.concat_ws("\t", F.col("length").cast("string"), F.col("report"))
     return save_with_report(report, folder, line, order_by=["length"])

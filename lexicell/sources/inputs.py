@@ -21,19 +21,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it would run as fewer tasks than that.
+
+    A large table already splits into more tasks than there are cores and is
+    returned unchanged; only a small input stored as very few row groups is
+    redistributed, so that the per-row work after the scan (tokenizing,
+    unpacking maps) uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines as read from text files: ``path, offset, line``."""
-    return read_table(spark, data_dir, "text_lines", ["path", "offset", "line"])
+    return spread(read_table(spark, data_dir, "text_lines", ["path", "offset", "line"]))
 
 
 def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole raw files: ``file_id, path, content, modified_at``."""
-    return read_table(spark, data_dir, "text_files")
+    return spread(read_table(spark, data_dir, "text_files"))
 
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored movie rows: ``row_key, m_properties, actors, directors``."""
-    return read_table(spark, data_dir, "movie", ["row_key", "m_properties", "actors", "directors"])
+    return spread(read_table(spark, data_dir, "movie", ["row_key", "m_properties", "actors", "directors"]))
 
 
 def people(spark: SparkSession, data_dir: str) -> DataFrame:

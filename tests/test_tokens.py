@@ -118,11 +118,11 @@ def test_frequent_word_characters_count_each_word_once(spark):
 
 def test_length_report(spark):
     lines = _lines_df(spark, ["aa ab aa", "", "ab c aa"])
-    groups = lengths.length_groups(words.count_words(lines, "regex"))
-    report = {r["length"]: r["report"] for r in lengths.length_report(groups).collect()}
+    counts = words.count_words(lines, "regex")
+    report = {r["length"]: r["report"] for r in lengths.length_report(counts).collect()}
     assert report[2] == " ; aa ; aa ; aa ; ab ; ab - - - 5"
     assert report[0] == " ;  - - - 1"
-    combined = {r["length"]: r["report"] for r in lengths.length_report(groups, combined=True).collect()}
+    combined = {r["length"]: r["report"] for r in lengths.length_report(counts, combined=True).collect()}
     assert combined[0] == " ;  ;  - - - 1 - - - 1"
 
 

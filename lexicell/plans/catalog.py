@@ -217,10 +217,12 @@ def credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.credits(_movies(spark, data_dir))
 
 
-def filmography(spark: SparkSession, data_dir: str) -> DataFrame:
+def filmography(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Titles per actor id, one per role; saves one report line per actor by id."""
     result = movies.filmography(_movies(spark, data_dir))
-    return save_with_report(result, run_folder(spark, "filmography"), "line", order_by=["person_id"])
+    return save_with_report(
+        result, run_folder(spark, "filmography"), "line", order_by=["person_id"], report_path=output
+    )
 
 
 def director_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,10 +230,12 @@ def director_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.director_filmography(_movies(spark, data_dir))
 
 
-def actor_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_directors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ids that both act and direct; saves one report line per person by id."""
     result = movies.actor_directors(_movies(spark, data_dir))
-    return save_with_report(result, run_folder(spark, "actor_directors"), "line", order_by=["person_id"])
+    return save_with_report(
+        result, run_folder(spark, "actor_directors"), "line", order_by=["person_id"], report_path=output
+    )
 
 
 def director_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,18 +243,18 @@ def director_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.director_only(_movies(spark, data_dir))
 
 
-def self_directed_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def self_directed_roles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roles played by a director of the same movie; saves one report line per role."""
     result = movies.self_directed_roles(_movies(spark, data_dir))
     return save_with_report(
-        result, run_folder(spark, "self_directed_roles"), "line", order_by=["row_key", "role"]
+        result, run_folder(spark, "self_directed_roles"), "line", order_by=["row_key", "role"], report_path=output
     )
 
 
-def movie_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One JSON document per movie; saves one JSON line per movie."""
     result = movies.movie_json(_movies(spark, data_dir))
-    return save_with_report(result, run_folder(spark, "movie_json_export"), "json")
+    return save_with_report(result, run_folder(spark, "movie_json_export"), "json", report_path=output)
 
 
 def cast_size_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:

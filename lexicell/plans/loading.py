@@ -267,14 +267,14 @@ def cell_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cell_version_counts(inputs.cell_writes(spark, data_dir), families)
 
 
-def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid writes with their reason, saved to the run folder."""
+def quarantine_bad_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Invalid writes with their reason, saved as Parquet to ``output`` (default: a run folder)."""
     families = cells.declared_families(inputs.column_families(spark, data_dir))
     bad = cells.quarantine(inputs.cell_writes(spark, data_dir), families)
-    return save_result(bad, run_folder(spark, "quarantine_bad_cells") + "/quarantine")
+    return save_result(bad, output or run_folder(spark, "quarantine_bad_cells") + "/quarantine")
 
 
-def dedupe_cell_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The write log without replays, saved to the run folder."""
+def dedupe_cell_writes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The write log without replays, saved as Parquet to ``output`` (default: a run folder)."""
     log = cells.dedupe_writes(inputs.cell_writes(spark, data_dir))
-    return save_result(log, run_folder(spark, "dedupe_cell_writes") + "/cell_writes")
+    return save_result(log, output or run_folder(spark, "dedupe_cell_writes") + "/cell_writes")

@@ -140,15 +140,16 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.text_lines(spark, data_dir)
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count regex tokens over all lines and save ``word<TAB>n`` sorted by word.
 
-    The saved text replaces any earlier output at the same place.
+    The lines go to ``output`` (default: a new run folder), replacing any
+    earlier output there; the counts are kept as Parquet beside the run.
     """
     counts = words.count_words(_lines(spark, data_dir), "regex")
     folder = run_folder(spark, "word_count")
     saved = save_result(counts, f"{folder}/result")
-    write_kv(saved, "word", "n", f"{folder}/report", mode="overwrite")
+    write_kv(saved, "word", "n", output or f"{folder}/report", mode="overwrite")
     return saved
 
 
@@ -164,9 +165,9 @@ def count_delims_to(spark: SparkSession, input_path: str, output_path: str) -> D
     return read_kv(spark, output_path).select(F.col("key").alias("word"), F.col("value").alias("n"))
 
 
-def word_count_delims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delimiter-token counts of ``text_lines``, saved to a new run folder."""
-    out = run_folder(spark, "word_count_delims") + "/report"
+def word_count_delims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Delimiter-token counts of ``text_lines``, saved to ``output`` (default: a new run folder)."""
+    out = output or run_folder(spark, "word_count_delims") + "/report"
     return count_delims_to(spark, inputs.table_path(data_dir, "text_lines"), out)
 
 
@@ -207,19 +208,21 @@ def char_counts_to(spark: SparkSession, input_path: str, threshold: int, output_
     return chars
 
 
-def frequent_word_chars(spark: SparkSession, data_dir: str, threshold: int = FREQUENT_THRESHOLD) -> DataFrame:
+def frequent_word_chars(
+    spark: SparkSession, data_dir: str, threshold: int = FREQUENT_THRESHOLD, output: str | None = None
+) -> DataFrame:
     """Characters of the distinct space-token words seen at least ``threshold`` times."""
-    out = run_folder(spark, "frequent_word_chars") + "/report"
+    out = output or run_folder(spark, "frequent_word_chars") + "/report"
     return char_counts_to(spark, inputs.table_path(data_dir, "text_lines"), threshold, out)
 
 
-def words_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def words_by_length(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One report per token length, saved as ``length<TAB>report`` by ascending length."""
     counts = words.count_words(_lines(spark, data_dir), "regex")
     report = lengths.length_report(counts)
     folder = run_folder(spark, "words_by_length")
     line = F.concat_ws("\t", F.col("length").cast("string"), F.col("report"))
-    return save_with_report(report, folder, line, order_by=["length"])
+    return save_with_report(report, folder, line, order_by=["length"], report_path=output)
 
 
 def length_groups(spark: SparkSession, data_dir: str) -> DataFrame:

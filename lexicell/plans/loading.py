@@ -138,19 +138,24 @@ def stage_winners(writes: DataFrame, families: list[tuple[str, str]], folder: st
 
 
 def apply_winning_cells(
-    spark: SparkSession, database: str, winners: DataFrame, tables: list[str], families: list[tuple[str, str]]
+    spark: SparkSession,
+    database: str,
+    winners: DataFrame,
+    tables: list[str],
+    families: list[tuple[str, str]],
+    folder: str,
 ) -> None:
     """Upsert winning cells into ``tables``: replace or add cells, keep the rest.
 
     Missing tables are created with their declared families first. Cells of
-    families a table lacks are not stored.
+    families a table lacks are not stored. Intermediate rows are staged below
+    ``folder``.
     """
     for table in tables:
         catalog.create_table(spark, database, table, cells.families_of(families, table))
         table_families = catalog.table_families(spark, database, table)
         new_rows = cells.rows_from_cells(winners.where(F.col("table_name") == table), table_families)
-        merged = cells.merge_rows(catalog.read(spark, database, table), new_rows, table_families)
-        catalog.replace_wide_table(spark, database, table, merged)
+        catalog.upsert_wide_table(spark, database, table, new_rows, folder)
 
 
 def apply_cell_writes(
@@ -169,7 +174,8 @@ def apply_cell_writes(
     bad = save_result(cells.quarantine(writes, families), f"{folder}/quarantine")
     winners = stage_winners(writes, families, f"{folder}/winners")
     declared = {t for t, _ in families}
-    apply_winning_cells(spark, database, winners, [t for t in tables if t in declared], families)
+    targets = [t for t in tables if t in declared]
+    apply_winning_cells(spark, database, winners, targets, families, f"{folder}/tables")
     return bad
 
 
@@ -220,18 +226,19 @@ def patch_rows(patches: DataFrame, families: list[str]) -> DataFrame:
     return keys.join(rows, "row_key", "left")
 
 
-def apply_movie_patches(spark: SparkSession, database: str, patches: DataFrame, table: str = "movie") -> None:
+def apply_movie_patches(
+    spark: SparkSession, database: str, patches: DataFrame, folder: str, table: str = "movie"
+) -> None:
     """Merge multi-family patches into ``table``; the highest patch id wins per cell."""
     families = catalog.table_families(spark, database, table)
-    merged = cells.merge_rows(catalog.read(spark, database, table), patch_rows(patches, families), families)
-    catalog.replace_wide_table(spark, database, table, merged)
+    catalog.upsert_wide_table(spark, database, table, patch_rows(patches, families), folder)
 
 
 def upsert_movie_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the movie patches into the stored movie table and return the new table."""
-    database, _ = new_catalog(spark, "upsert_movie_patches")
+    database, folder = new_catalog(spark, "upsert_movie_patches")
     catalog.attach_table(spark, database, "movie", inputs.table_path(data_dir, "movie"))
-    apply_movie_patches(spark, database, inputs.movie_patches(spark, data_dir))
+    apply_movie_patches(spark, database, inputs.movie_patches(spark, data_dir), f"{folder}/stage")
     return catalog.read(spark, database, "movie")
 
 

@@ -26,7 +26,9 @@ def _source(data_dir: str, table: str) -> str:
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regex-token counts kept up to date from ``text_lines`` read as a stream."""
     database, folder = new_catalog(spark, "streaming_word_count")
-    query = start_word_count_stream(spark, _source(data_dir, "text_lines"), database, "word_counts", f"{folder}/checkpoint")
+    query = start_word_count_stream(
+        spark, _source(data_dir, "text_lines"), database, "word_counts", f"{folder}/checkpoint", f"{folder}/batches"
+    )
     query.awaitTermination()
     return catalog.read(spark, database, "word_counts")
 

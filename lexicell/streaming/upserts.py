@@ -14,6 +14,8 @@ changes nothing that was already written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,24 @@ def newer_than_stored(spark: SparkSession, database: str, versions_table: str, w
     return joined.where(newer).select(*VERSION_COLUMNS)
 
 
-def record_versions(spark: SparkSession, database: str, versions_table: str, applied: DataFrame) -> None:
+def record_versions(
+    spark: SparkSession, database: str, versions_table: str, applied: DataFrame, folder: str
+) -> None:
     """Store ``applied`` as the current versions of their cells."""
-    if catalog.table_exists(spark, database, versions_table):
-        kept = catalog.read(spark, database, versions_table).join(applied, cells.CELL_KEY, "left_anti")
-        merged = kept.select(*VERSION_COLUMNS).unionByName(applied.select(*VERSION_COLUMNS))
-    else:
-        merged = applied.select(*VERSION_COLUMNS)
-    catalog.replace_table(spark, database, versions_table, merged)
+    catalog.create_keyed_table(
+        spark,
+        database,
+        versions_table,
+        [("table_name", "STRING"), ("row_key", "STRING"), ("family", "STRING"), ("qualifier", "STRING"),
+         ("value", "STRING"), ("version", "BIGINT")],
+        "row_key",
+    )
+
+    def merge(old, new):
+        kept = old.join(new.select(*cells.CELL_KEY), cells.CELL_KEY, "left_anti")
+        return kept.select(*VERSION_COLUMNS).unionByName(new.select(*VERSION_COLUMNS))
+
+    catalog.upsert_table(spark, database, versions_table, applied.select(*VERSION_COLUMNS), merge, folder)
 
 
 def cell_write_sink(
@@ -66,14 +78,14 @@ def cell_write_sink(
     targets = [t for t in tables if t in declared]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{work_folder}/batch-{batch_id}"
+        folder = f"{work_folder}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         _stage(cells.quarantine(batch, families), f"{folder}/quarantine")
         winners = _stage(
             cells.latest_cells(batch, families).withColumnRenamed("seq", "version"), f"{folder}/winners"
         )
         effective = _stage(newer_than_stored(spark, database, versions_table, winners), f"{folder}/effective")
-        apply_winning_cells(spark, database, effective, targets, families)
-        record_versions(spark, database, versions_table, effective)
+        apply_winning_cells(spark, database, effective, targets, families, f"{folder}/tables")
+        record_versions(spark, database, versions_table, effective, f"{folder}/versions")
 
     return apply
 
@@ -84,7 +96,7 @@ def patch_sink(
     """A ``foreachBatch`` sink merging movie patches into ``table``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{work_folder}/batch-{batch_id}"
+        folder = f"{work_folder}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         families = catalog.table_families(spark, database, table)
         latest = cells.latest_patch_cells(batch, families).select(
             F.lit(table).alias("table_name"),
@@ -98,9 +110,8 @@ def patch_sink(
         effective = _stage(newer_than_stored(spark, database, versions_table, winners), f"{folder}/effective")
         keys = _stage(batch.select("row_key").distinct(), f"{folder}/keys")
         rows = keys.join(cells.rows_from_cells(effective, families), "row_key", "left")
-        merged = cells.merge_rows(catalog.read(spark, database, table), rows, families)
-        catalog.replace_wide_table(spark, database, table, merged)
-        record_versions(spark, database, versions_table, effective)
+        catalog.upsert_wide_table(spark, database, table, rows, f"{folder}/tables")
+        record_versions(spark, database, versions_table, effective, f"{folder}/versions")
 
     return apply
 

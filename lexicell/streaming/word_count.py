@@ -17,17 +17,16 @@ from lexicell.operators.words import count_words
 from lexicell.sources import catalog
 
 
-def merge_totals(spark: SparkSession, database: str, table: str):
+def merge_totals(spark: SparkSession, database: str, table: str, work_folder: str):
     """A ``foreachBatch`` sink replacing the rows of updated words in ``table``."""
 
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select("word"), "word", "left_anti").unionByName(new)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(F.col("word").cast("string").alias("word"), F.col("n").cast("bigint").alias("n"))
-        if catalog.table_exists(spark, database, table):
-            kept = catalog.read(spark, database, table).join(updates, "word", "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        catalog.replace_table(spark, database, table, merged, bucket_by="word")
+        catalog.create_keyed_table(spark, database, table, [("word", "STRING"), ("n", "BIGINT")], "word")
+        catalog.upsert_table(spark, database, table, updates, merge, f"{work_folder}/batch-{batch_id}", key="word")
 
     return apply
 
@@ -38,6 +37,7 @@ def start_word_count_stream(
     database: str,
     table: str,
     checkpoint_location: str,
+    work_folder: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -55,7 +55,7 @@ def start_word_count_stream(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(merge_totals(spark, database, table))
+        .foreachBatch(merge_totals(spark, database, table, work_folder))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

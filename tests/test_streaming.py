@@ -48,9 +48,9 @@ def test_word_count_stream_survives_restart(spark, small_dir, scratch):
     db = _database(spark, scratch)
     ckpt = os.path.join(scratch, "ckpt")
     _move_in(staged[:2], landing)
-    start_word_count_stream(spark, landing, db, "counts", ckpt, max_files_per_trigger=1).awaitTermination()
+    start_word_count_stream(spark, landing, db, "counts", ckpt, os.path.join(scratch, "work"), max_files_per_trigger=1).awaitTermination()
     _move_in(staged[2:], landing)
-    start_word_count_stream(spark, landing, db, "counts", ckpt, max_files_per_trigger=1).awaitTermination()
+    start_word_count_stream(spark, landing, db, "counts", ckpt, os.path.join(scratch, "work"), max_files_per_trigger=1).awaitTermination()
     got = {r["word"]: r["n"] for r in catalog.read(spark, db, "counts").collect()}
     want = {r["word"]: r["n"] for r in words.count_words(lines, "regex").collect()}
     assert got == want
@@ -94,6 +94,6 @@ def test_patch_stream_matches_batch_merge(spark, small_dir, scratch):
 
     ref = _database(spark, scratch)
     catalog.attach_table(spark, ref, "movie", inputs.table_path(small_dir, "movie"))
-    loading.apply_movie_patches(spark, ref, patches)
+    loading.apply_movie_patches(spark, ref, patches, os.path.join(scratch, "ref"))
     want = {r["row_key"]: tuple(r)[1:] for r in catalog.read(spark, ref, "movie").collect()}
     assert got == want

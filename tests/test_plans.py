@@ -45,7 +45,8 @@ def test_no_python_in_plans(spark, small_dir, job):
     ],
 )
 def test_row_local_jobs_do_not_shuffle(spark, small_dir, operator):
-    assert "Exchange" not in _plan(operator(inputs.movies(spark, small_dir)))
+    # Read without spreading, so only the operator's own plan is checked.
+    assert "Exchange" not in _plan(operator(inputs.read_table(spark, small_dir, "movie")))
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):

@@ -34,10 +34,10 @@ def declared_families(column_families: DataFrame) -> list[tuple[str, str]]:
     pairs = column_families.select("table_name", "family").where(
         F.col("table_name").isNotNull() & F.col("family").isNotNull()
     ).distinct()
-    n = pairs.count()
-    if n > MAX_DECLARED_FAMILIES:
-        raise ValueError(f"{n} declared families exceed the limit of {MAX_DECLARED_FAMILIES}")
-    return sorted((r["table_name"], r["family"]) for r in pairs.collect())
+    rows = pairs.limit(MAX_DECLARED_FAMILIES + 1).collect()
+    if len(rows) > MAX_DECLARED_FAMILIES:
+        raise ValueError(f"more than {MAX_DECLARED_FAMILIES} declared families")
+    return sorted((r["table_name"], r["family"]) for r in rows)
 
 
 def families_of(families: list[tuple[str, str]], table: str) -> list[str]:

@@ -21,7 +21,7 @@ FREQUENT_THRESHOLD = 5
 TOP_K = 100
 LENGTH_TOP_K = 10
 
-# Token arrays of one line in DuckDB, for the reference SQL below.
+# Token arrays of one line in DuckDB, for the expected-result SQL below.
 REGEX_TOKENS = (
     "CASE WHEN line = '' THEN ['']"
     " WHEN regexp_matches(line, '^[ \\t\\n\\x0B\\f\\r]+[^ \\t\\n\\x0B\\f\\r]')"

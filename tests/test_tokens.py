@@ -79,7 +79,7 @@ def test_fixed_cases(spark):
             assert exploded[i] == case[idx], (rule, case[0])
 
 
-def test_reference_functions_agree_with_cases():
+def test_python_rules_agree_with_cases():
     for line, regex, delims, space in CASES:
         assert py_regex(line) == regex
         assert py_delims(line) == delims
@@ -88,7 +88,7 @@ def test_reference_functions_agree_with_cases():
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="ab \t\x0b\x0c\xa0\n\r", max_size=8), min_size=1, max_size=30))
-def test_rules_match_reference_on_random_lines(spark, lines):
+def test_rules_match_python_rules_on_random_lines(spark, lines):
     for rule, fn in PY.items():
         got = _exploded(spark, lines, rule)
         arrays = _arrays(spark, lines, rule)

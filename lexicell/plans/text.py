@@ -74,6 +74,10 @@ WORDS_BY_LENGTH_SQL = (
     "FROM c GROUP BY length"
 )
 
+WORDS_BY_LENGTH_COMBINED_SQL = (
+    "SELECT length, n, ' ; ' || report || ' - - - 1' AS report FROM (" + WORDS_BY_LENGTH_SQL + ")"
+)
+
 LENGTH_GROUPS_SQL = (
     f"WITH c AS (SELECT word, n, {UTF16_LENGTH} AS length FROM ({WORD_COUNT_SQL})) "
     "SELECT length, CAST(sum(n) AS BIGINT) AS n, CAST(count(*) AS BIGINT) AS n_words, "
@@ -225,6 +229,20 @@ def words_by_length(spark: SparkSession, data_dir: str, output: str | None = Non
     return save_with_report(report, folder, line, order_by=["length"], report_path=output)
 
 
+def words_by_length_combined(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The length reports wrapped once more, as a job whose reducer is also its combiner saves them.
+
+    Each report becomes ``' ; ' + report + ' - - - 1'``: the combiner's
+    output is reduced again as a single partial result. Saved as
+    ``length<TAB>report`` lines by ascending length.
+    """
+    counts = words.count_words(_lines(spark, data_dir), "regex")
+    report = lengths.length_report(counts, combined=True)
+    folder = run_folder(spark, "words_by_length_combined")
+    line = F.concat_ws("\t", F.col("length").cast("string"), F.col("report"))
+    return save_with_report(report, folder, line, order_by=["length"], report_path=output)
+
+
 def length_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regex tokens grouped by length with each distinct word and its count."""
     return lengths.length_groups(words.count_words(_lines(spark, data_dir), "regex"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from hypothesis import given, settings
@@ -157,3 +158,13 @@ def test_top_words_per_length_totals_before_cut(spark):
     lines = _lines_df(spark, ["aa ab ab ac ac ac x"])
     got = [tuple(r) for r in lengths.top_words_per_length(words.count_words(lines, "regex"), 2).orderBy("length", "rank").collect()]
     assert got == [(1, 1, "x", 1, 1), (2, 1, "ac", 3, 6), (2, 2, "ab", 2, 6)]
+
+
+def test_rules_match_python_rules_on_many_random_lines(spark):
+    rng = random.Random(11)
+    alphabet = ["a", "b", "é", "\U0001F600", " ", " ", "\t", "\x0b", "\x0c", "\xa0", "\n", "\r"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 12))) for _ in range(2000)]
+    for rule, fn in PY.items():
+        got = _exploded(spark, lines, rule)
+        for i, line in enumerate(lines):
+            assert got[i] == fn(line), (rule, line)

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A first-night or birth date as day.month.year, unpadded or padded.
-DMY_DATE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+DMY_DATE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 # A canonical person id: '0', or a nonzero digit followed by digits.
-CANONICAL_ID = r"^(0|[1-9][0-9]*)$"
+CANONICAL_ID = r"^(0|[1-9][0-9]*)\z"
 # A person id as written into JSON: optional white space, optional minus, digits.
-JSON_ID = r"^[ \t\n\x0B\f\r]*(-?[0-9]+)[ \t\n\x0B\f\r]*$"
+JSON_ID = r"^[ \t\n\x0B\f\r]*(-?[0-9]+)[ \t\n\x0B\f\r]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,10 +47,10 @@ def id_as_number(person_id: Column | str) -> Column:
 
 def normalise_genre(genre: Column | str) -> Column:
     """Genre with surrounding white space removed and lower-cased; NULL stays NULL."""
-    return F.lower(F.regexp_replace(_col(genre), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(_col(genre), r"^\s+|\s+\z", ""))
 
 
 def usable_runtime(runtime: Column | str) -> Column:
     """Runtime in minutes when the text is ASCII digits only, else NULL."""
     runtime = _col(runtime)
-    return F.when(runtime.rlike(r"^[0-9]+$"), runtime.try_cast("bigint"))
+    return F.when(runtime.rlike(r"^[0-9]+\z"), runtime.try_cast("bigint"))

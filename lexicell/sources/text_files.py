@@ -34,7 +34,7 @@ def split_lines(files: DataFrame, id_col: str = "file_id", body_col: str = "cont
 def is_hidden_path(path: Column | str) -> Column:
     """True when the base name (after the last '/') starts with '_' or '.'."""
     path = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(path, r"([^/]*)$", 1).rlike(r"^[_.]")
+    return F.regexp_extract(path, r"([^/]*)\z", 1).rlike(r"^[_.]")
 
 
 def scan_lines(

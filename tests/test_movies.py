@@ -136,3 +136,13 @@ def test_pairs_and_top(spark):
     assert top == [(1, "09", 1), (2, "10", 1), (3, "20", 1)]
     sizes = {r["row_key"]: tuple(r)[1:] for r in mv.cast_size_per_movie(m).collect()}
     assert sizes["e1"] == (3, 2, 2)
+
+
+def test_patterns_reject_a_final_newline(spark):
+    # Made-up values that end in a line feed.
+    rows = [("n1", {"first_night": "1.1.2001\n", "runtime": "90\n", "genre": "drama\n"}, {"r": "12\n"}, {})]
+    m = movies_df(spark, rows)
+    assert mv.movie_release_dates(m).first()["release_date"] is None
+    assert [tuple(r)[3] for r in mv.invalid_person_ids(m).collect()] == ["12\n"]
+    assert mv.runtime_stats_by_genre(m).first()["n_timed"] == 0
+    assert mv.movies_per_genre(m).first()["genre"] == "drama"

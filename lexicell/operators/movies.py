@@ -21,6 +21,7 @@ from lexicell.functions.values import (
     parse_dmy,
     usable_runtime,
 )
+from lexicell.operators.grouping import sorted_lists
 
 STANDARD_PROPERTIES = ("m_name", "runtime", "genre", "first_night")
 
@@ -78,7 +79,7 @@ def filmography(movies: DataFrame) -> DataFrame:
     no title. ``line`` is ``'<id> - <title>, <title>'``.
     """
     roles = role_credits(movies)
-    grouped = roles.groupBy("person_id").agg(F.sort_array(F.collect_list("m_name")).alias("titles"))
+    grouped = sorted_lists(roles, "person_id", "m_name", "titles")
     line = F.concat(F.col("person_id"), F.lit(" - "), F.array_join("titles", ", "))
     return grouped.select("person_id", "titles", line.alias("line"))
 
@@ -88,9 +89,8 @@ def director_filmography(movies: DataFrame) -> DataFrame:
     directed = movies.select(
         prop("m_properties", "m_name").alias("m_name"), F.explode(F.map_keys("directors")).alias("person_id")
     )
-    return directed.groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("n_movies"), F.sort_array(F.collect_list("m_name")).alias("titles")
-    )
+    grouped = sorted_lists(directed, "person_id", "m_name", "titles", count_alias="n_movies")
+    return grouped.select("person_id", "n_movies", "titles")
 
 
 def actor_directors(movies: DataFrame) -> DataFrame:
@@ -238,10 +238,8 @@ def shared_person_names(people: DataFrame) -> DataFrame:
     named = people.select("row_key", prop("p_properties", "person_name").alias("person_name")).where(
         F.col("person_name").isNotNull()
     )
-    grouped = named.groupBy("person_name").agg(
-        F.count(F.lit(1)).alias("n_people"), F.sort_array(F.collect_list("row_key")).alias("person_ids")
-    )
-    return grouped.where(F.col("n_people") >= 2)
+    grouped = sorted_lists(named, "person_name", "row_key", "person_ids", count_alias="n_people")
+    return grouped.where(F.col("n_people") >= 2).select("person_name", "n_people", "person_ids")
 
 
 def person_profiles(people: DataFrame) -> DataFrame:

@@ -175,6 +175,20 @@ def word_count_delims(spark: SparkSession, data_dir: str, output: str | None = N
     return count_delims_to(spark, inputs.table_path(data_dir, "text_lines"), out)
 
 
+def count_text_folder(
+    spark: SparkSession, input_folder: str, output_path: str, rule: str = "regex", mode: str = "overwrite"
+) -> DataFrame:
+    """Count the tokens of a folder of plain text files and save ``word<TAB>n`` sorted by word.
+
+    Files are read with Spark's line reader (LF, CRLF and CR end lines;
+    names starting with ``_`` or ``.`` are skipped), so large files split
+    across tasks. Returns the counts read back from the saved lines.
+    """
+    counts = words.count_words(text_files.read_text_folder(spark, input_folder), rule)
+    write_kv(counts, "word", "n", output_path, mode=mode)
+    return read_kv(spark, output_path).select(F.col("key").alias("word"), F.col("value").alias("n"))
+
+
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space-token counts over all lines."""
     return words.count_words(_lines(spark, data_dir), "space")

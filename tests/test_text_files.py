@@ -59,3 +59,25 @@ def test_read_text_folder(spark, scratch):
         fh.write(b"skip me too")
     lines = [r["line"] for r in read_text_folder(spark, folder).collect()]
     assert lines == ["one", "two", "three", "", "four"]
+
+
+def test_count_text_folder(spark, scratch):
+    from lexicell.plans.text import count_text_folder
+
+    folder = os.path.join(scratch, "corpus")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("aa ab aa\n\nab c aa\n")
+    with open(os.path.join(folder, "_SUCCESS"), "w") as fh:
+        fh.write("ignored words here")
+    out = os.path.join(scratch, "counts")
+    got = {r["word"]: r["n"] for r in count_text_folder(spark, folder, out).collect()}
+    assert got == {"": 1, "aa": 3, "ab": 2, "c": 1}
+
+
+def test_command_line_lists_jobs(capsys):
+    from lexicell.__main__ import jobs, main
+
+    assert {"word_count", "filmography", "upsert_cells", "streaming_word_count"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "word_count" in capsys.readouterr().out.split()

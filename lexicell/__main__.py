@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files lexicell.zip -m lexicell word_count /data/folder --output /out/counts
+    spark-submit --py-files lexicell.zip lexicell/__main__.py word_count /data/folder --output /out/counts
 
 ``--output`` saves the job's result as Parquet; without it the job runs and
 its row count is printed. ``--list`` prints the job names.

@@ -148,13 +148,13 @@ def word_count(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Count regex tokens over all lines and save ``word<TAB>n`` sorted by word.
 
     The lines go to ``output`` (default: a new run folder), replacing any
-    earlier output there; the counts are kept as Parquet beside the run.
+    earlier output there. Returns the counts read back from the saved lines;
+    regex tokens hold no tab or line end, so the round trip is exact.
     """
     counts = words.count_words(_lines(spark, data_dir), "regex")
-    folder = run_folder(spark, "word_count")
-    saved = save_result(counts, f"{folder}/result")
-    write_kv(saved, "word", "n", output or f"{folder}/report", mode="overwrite")
-    return saved
+    out = output or run_folder(spark, "word_count") + "/report"
+    write_kv(counts, "word", "n", out, mode="overwrite")
+    return read_kv(spark, out).select(F.col("key").alias("word"), F.col("value").alias("n"))
 
 
 def count_delims_to(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

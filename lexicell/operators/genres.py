@@ -19,6 +19,9 @@ from pyspark.ml.functions import vector_to_array
 from lexicell.functions.values import normalise_genre
 
 NUM_FEATURES = 1 << 18
+# Upper bound on the fitted model (genres x features doubles), which is
+# broadcast to every task that predicts.
+MAX_MODEL_BYTES = 512 << 20
 
 
 def genre_features(movies: DataFrame) -> DataFrame:
@@ -43,7 +46,15 @@ def known_genre(features: DataFrame) -> DataFrame:
 
 
 def train_genre_model(features: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit hashing, label indexing and naive Bayes on movies with a known genre."""
+    """Fit hashing, label indexing and naive Bayes on movies with a known genre.
+
+    Fails before fitting when the number of genres would make the model
+    larger than ``MAX_MODEL_BYTES``.
+    """
+    max_genres = MAX_MODEL_BYTES // (NUM_FEATURES * 8)
+    n_genres = known_genre(features).select("genre").distinct().limit(max_genres + 1).count()
+    if n_genres > max_genres:
+        raise ValueError(f"more than {max_genres} distinct genres; merge genres or lower NUM_FEATURES")
     stages = [
         StringIndexer(inputCol="genre", outputCol="label"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES),

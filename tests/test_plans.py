@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lexicell.operators import cells, movies
+from lexicell.operators import cells, movies, words
 from lexicell.plans import catalog, loading, text
 from lexicell.sources import inputs
 
@@ -59,3 +59,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_top_k_per_length_limits_before_shuffle(spark, small_dir):
     plan = _plan(text.words_by_length_top(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_each_table_is_scanned_once(spark, small_dir):
+    movie = inputs.read_table(spark, small_dir, "movie")
+    person = inputs.read_table(spark, small_dir, "person")
+    lines = inputs.read_table(spark, small_dir, "text_lines", ["line"])
+    assert _plan(movies.actor_directors(movie)).count("Scan parquet") == 1
+    assert _plan(movies.credits(movie)).count("Scan parquet") == 1
+    assert _plan(movies.person_credit_summary(movie, person)).count("Scan parquet") == 2
+    assert _plan(words.tokenizer_diff(lines)).count("Scan parquet") == 1

@@ -198,16 +198,28 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_families(spark, database)
 
 
-def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the declared tables in an empty catalogue and load the cell writes."""
-    database, folder = new_catalog(spark, "load_catalog")
-    families = cells.declared_families(inputs.column_families(spark, data_dir))
+def load_into(
+    spark: SparkSession, database: str, writes: DataFrame, column_families: DataFrame, folder: str
+) -> DataFrame:
+    """Create the declared tables that are missing and load a batch of cell writes.
+
+    Returns every stored cell of the catalogue tables afterwards. Loading the
+    same batch again leaves the tables as they are.
+    """
+    families = cells.declared_families(column_families)
     catalog.create_tables(spark, database, families)
-    apply_cell_writes(spark, database, inputs.cell_writes(spark, data_dir), families, f"{folder}/batch-1")
+    apply_cell_writes(spark, database, writes, families, folder)
     tables = [t for t in CATALOG_TABLES if catalog.table_exists(spark, database, t)]
     return catalog.table_cells(spark, database, tables)
 
 
+def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the declared tables in an empty catalogue and load the cell writes."""
+    database, folder = new_catalog(spark, "load_catalog")
+    writes = inputs.cell_writes(spark, data_dir)
+    return load_into(spark, database, writes, inputs.column_families(spark, data_dir), f"{folder}/batch-1")
+
+
 def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the cell writes to the stored person and movie tables; list all cells after."""
     database, folder = new_catalog(spark, "upsert_cells")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import pyarrow.parquet as pq
+import pytest
 
 from lexicell.operators import graph
 from lexicell.sources import inputs
@@ -57,15 +58,19 @@ def _bfs(casts, source):
     return dist
 
 
-def test_components_match_union_find(spark, mid_dir):
-    movies = inputs.movies(spark, mid_dir)
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_components_match_union_find(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    movies = inputs.movies(spark, data_dir)
     got = {r["person_id"]: r["component"] for r in graph.costar_components(movies).collect()}
-    assert got == _components(_casts(inputs.table_path(mid_dir, "movie")))
+    assert got == _components(_casts(inputs.table_path(data_dir, "movie")))
 
 
-def test_separation_matches_bfs(spark, mid_dir):
-    movies = inputs.movies(spark, mid_dir)
-    casts = _casts(inputs.table_path(mid_dir, "movie"))
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_separation_matches_bfs(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    movies = inputs.movies(spark, data_dir)
+    casts = _casts(inputs.table_path(data_dir, "movie"))
     for source in ["1", "x-not-cast"]:
         got = {r["person_id"]: r["degree"] for r in graph.separation_degrees(movies, source).collect()}
         assert got == _bfs(casts, source)

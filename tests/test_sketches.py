@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexicell.operators import sketches, words
 from lexicell.sources import inputs
 
 
-def test_vocabulary_size_within_five_percent(spark, mid_dir):
-    lines = inputs.text_lines(spark, mid_dir)
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_vocabulary_size_within_five_percent(spark, folder, request):
+    lines = inputs.text_lines(spark, request.getfixturevalue(folder))
     exact = words.count_words(lines, "regex").count()
     est = sketches.approx_vocabulary_size(lines).first()["distinct_words"]
     assert abs(est - exact) <= 0.05 * exact
 
 
-def test_heavy_words_bounds(spark, mid_dir):
-    lines = inputs.text_lines(spark, mid_dir)
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_heavy_words_bounds(spark, folder, request):
+    lines = inputs.text_lines(spark, request.getfixturevalue(folder))
     counts = {r["word"]: r["n"] for r in words.count_words(lines, "regex").collect()}
     total = sum(counts.values())
     got = {r["word"]: r["n_est"] for r in sketches.heavy_words(lines, 0.001).collect()}
@@ -27,8 +30,9 @@ def test_heavy_words_bounds(spark, mid_dir):
         assert abs(est - counts[w]) <= 0.0005 * total
 
 
-def test_distinct_actors_per_genre(spark, mid_dir):
-    movies = inputs.movies(spark, mid_dir)
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_distinct_actors_per_genre(spark, folder, request):
+    movies = inputs.movies(spark, request.getfixturevalue(folder))
     genre = F.lower(F.regexp_replace(F.col("m_properties")["genre"], r"^\s+|\s+$", ""))
     exact = {
         r["genre"]: r["n"]

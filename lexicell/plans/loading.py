@@ -6,8 +6,10 @@ reusable parts take a database name and DataFrames, so the same code serves a
 long-lived catalogue.
 
 Writes are resolved to one winning value per cell before any table is
-touched; tables are then rewritten through a staging table, so a failed job
-leaves every table as it was and a rerun with the same input changes nothing.
+touched. Each table then rewrites only the key parts the batch touches, from
+rows staged in full beforehand (see :mod:`lexicell.sources.catalog`), so a
+failed job leaves every table as it was and a rerun with the same input
+changes nothing.
 """
 
 from __future__ import annotations

@@ -35,7 +35,7 @@ def newer_than_stored(spark: SparkSession, database: str, versions_table: str, w
     """Winners whose ``(version, value)`` beats the recorded version of their cell."""
     if not catalog.table_exists(spark, database, versions_table):
         return winners
-    seen = catalog.read(spark, database, versions_table).select(
+    seen = catalog.read_touched(spark, database, versions_table, winners).select(
         *cells.CELL_KEY, F.col("value").alias("_seen_value"), F.col("version").alias("_seen_version")
     )
     joined = winners.join(seen, cells.CELL_KEY, "left")

@@ -1,6 +1,7 @@
 """Streaming jobs run over the files of an input table until it is consumed.
 
-Each job streams one input table (its Parquet files are the arriving data),
+Each job streams one input table of the data folder (files matching its
+name are the arriving data),
 keeps its checkpoint and tables in a fresh run folder, waits until every
 file present at start is processed and returns the resulting table.
 """
@@ -16,18 +17,22 @@ from lexicell.streaming import upserts
 from lexicell.streaming.word_count import start_word_count_stream
 
 
-def _source(data_dir: str, table: str) -> str:
-    # A one-character glob lets the file source treat a single Parquet file
-    # like a folder of arriving files.
-    path = inputs.table_path(data_dir, table)
-    return path[:-1] + "[t]"
+def _pattern(table: str) -> str:
+    """The file name of ``table`` inside a data folder."""
+    return f"{table}.parquet"
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regex-token counts kept up to date from ``text_lines`` read as a stream."""
     database, folder = new_catalog(spark, "streaming_word_count")
     query = start_word_count_stream(
-        spark, _source(data_dir, "text_lines"), database, "word_counts", f"{folder}/checkpoint", f"{folder}/batches"
+        spark,
+        data_dir,
+        database,
+        "word_counts",
+        f"{folder}/checkpoint",
+        f"{folder}/batches",
+        file_pattern=_pattern("text_lines"),
     )
     query.awaitTermination()
     return catalog.read(spark, database, "word_counts")
@@ -40,7 +45,9 @@ def streaming_cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog.attach_table(spark, database, table, inputs.table_path(data_dir, table))
     families = cells.declared_families(inputs.column_families(spark, data_dir))
     sink = upserts.cell_write_sink(spark, database, families, f"{folder}/batches")
-    query = upserts.start_stream(spark, _source(data_dir, "cell_writes"), sink, f"{folder}/checkpoint")
+    query = upserts.start_stream(
+        spark, data_dir, sink, f"{folder}/checkpoint", file_pattern=_pattern("cell_writes")
+    )
     query.awaitTermination()
     return catalog.table_cells(spark, database, list(CATALOG_TABLES))
 
@@ -50,6 +57,8 @@ def streaming_patch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     database, folder = new_catalog(spark, "streaming_patch_upsert")
     catalog.attach_table(spark, database, "movie", inputs.table_path(data_dir, "movie"))
     sink = upserts.patch_sink(spark, database, f"{folder}/batches")
-    query = upserts.start_stream(spark, _source(data_dir, "movie_patches"), sink, f"{folder}/checkpoint")
+    query = upserts.start_stream(
+        spark, data_dir, sink, f"{folder}/checkpoint", file_pattern=_pattern("movie_patches")
+    )
     query.awaitTermination()
     return catalog.read(spark, database, "movie")

@@ -116,6 +116,23 @@ def patch_sink(
     return apply
 
 
+def parquet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_pattern=None):
+    """A streaming read of the Parquet files arriving at ``source``.
+
+    ``file_pattern`` keeps only files whose names match it (for a folder
+    that holds other tables too); the schema is taken from the files present.
+    """
+    batch = spark.read
+    reader = spark.readStream
+    if file_pattern:
+        batch = batch.option("pathGlobFilter", file_pattern)
+        reader = reader.option("pathGlobFilter", file_pattern)
+    reader = reader.schema(batch.parquet(source).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def start_stream(
     spark: SparkSession,
     source: str,
@@ -123,13 +140,11 @@ def start_stream(
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_pattern: str | None = None,
 ):
     """Stream the Parquet files at ``source`` into ``sink`` with a checkpoint."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(sink)
+    stream = parquet_stream(spark, source, max_files_per_trigger, file_pattern)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -40,17 +40,16 @@ def start_word_count_stream(
     work_folder: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_pattern: str | None = None,
 ):
     """Start counting the ``line`` column of Parquet files arriving at ``source``.
 
     Returns the running query; with ``available_now`` it stops by itself once
     every file present at start has been processed.
     """
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source).select("line")
+    from lexicell.streaming.upserts import parquet_stream
+
+    lines = parquet_stream(spark, source, max_files_per_trigger, file_pattern).select("line")
     counts = count_words(lines, "regex")
     writer = (
         counts.writeStream.outputMode("update")

@@ -1,9 +1,9 @@
 """Streaming jobs run over the files of an input table until it is consumed.
 
 Each job streams one input table of the data folder (files matching its
-name are the arriving data),
-keeps its checkpoint and tables in a fresh run folder, waits until every
-file present at start is processed and returns the resulting table.
+name are the arriving data), keeps its checkpoint and tables in a fresh run
+folder, waits until every file present at start is processed and returns
+the resulting table.
 """
 
 from __future__ import annotations

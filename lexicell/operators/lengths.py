@@ -80,6 +80,32 @@ def length_report(counts: DataFrame, combined: bool = False) -> DataFrame:
     return groups.select("length", "n", report.alias("report"))
 
 
+def length_report_lines(counts: DataFrame) -> DataFrame:
+    """The length reports split into ordered parts of bounded size: ``length, part, text``.
+
+    Each (length, prefix chunk) renders its own text; joining the ``text`` of a
+    length in ``part`` order gives exactly the report of
+    :func:`length_report`, whose ``' - - - '`` total ends the last part. Part
+    numbers and totals are computed on chunk keys and counts only, so no
+    task ever holds a whole report.
+    """
+    chunks = _chunks(counts)
+    bodies = chunks.select("length", "chunk", _repeat_words(F.col("words")).alias("body"))
+    per_length = Window.partitionBy("length")
+    keys = chunks.select(
+        "length",
+        "chunk",
+        F.row_number().over(per_length.orderBy("chunk")).cast("int").alias("part"),
+        F.count(F.lit(1)).over(per_length).alias("parts"),
+        F.sum("n").over(per_length).cast("bigint").alias("total"),
+    )
+    joined = bodies.join(keys, ["length", "chunk"])
+    text = F.when(
+        F.col("part") == F.col("parts"), F.concat(F.col("body"), F.lit(" - - - "), F.col("total").cast("string"))
+    ).otherwise(F.col("body"))
+    return joined.select("length", "part", text.alias("text"))
+
+
 def top_words_per_length(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of each length, with the length's total.
 

@@ -78,6 +78,15 @@ WORDS_BY_LENGTH_COMBINED_SQL = (
     "SELECT length, n, ' ; ' || report || ' - - - 1' AS report FROM (" + WORDS_BY_LENGTH_SQL + ")"
 )
 
+WORDS_BY_LENGTH_LINES_SQL = (
+    f"WITH c AS (SELECT word, n, {UTF16_LENGTH} AS length, substring(word, 1, 2) AS chunk FROM ({WORD_COUNT_SQL})), "
+    "b AS (SELECT length, chunk, sum(n) AS n, string_agg(repeat(' ; ' || word, CAST(n AS INT)), '' ORDER BY word) AS body "
+    "FROM c GROUP BY length, chunk), "
+    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY length ORDER BY chunk) AS INT) AS part, "
+    "count(*) OVER (PARTITION BY length) AS parts, CAST(sum(n) OVER (PARTITION BY length) AS BIGINT) AS total FROM b) "
+    "SELECT length, part, CASE WHEN part = parts THEN body || ' - - - ' || CAST(total AS VARCHAR) ELSE body END AS text FROM r"
+)
+
 LENGTH_GROUPS_SQL = (
     f"WITH c AS (SELECT word, n, {UTF16_LENGTH} AS length FROM ({WORD_COUNT_SQL})) "
     "SELECT length, CAST(sum(n) AS BIGINT) AS n, CAST(count(*) AS BIGINT) AS n_words, "
@@ -257,6 +266,19 @@ def words_by_length_combined(spark: SparkSession, data_dir: str, output: str | N
     return save_with_report(report, folder, line, order_by=["length"], report_path=output)
 
 
+def words_by_length_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The length reports as ordered parts of bounded size, saved as ``length<TAB>part<TAB>text``.
+
+    Concatenating a length's parts in order gives its full report; unlike
+    ``words_by_length`` no single value grows with the corpus.
+    """
+    counts = words.count_words(_lines(spark, data_dir), "regex")
+    parts = lengths.length_report_lines(counts)
+    folder = run_folder(spark, "words_by_length_lines")
+    line = F.concat_ws("\t", F.col("length").cast("string"), F.col("part").cast("string"), F.col("text"))
+    return save_with_report(parts, folder, line, order_by=["length", "part"], report_path=output)
+
+
 def length_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regex tokens grouped by length with each distinct word and its count."""
     return lengths.length_groups(words.count_words(_lines(spark, data_dir), "regex"))

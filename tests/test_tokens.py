@@ -168,3 +168,14 @@ def test_rules_match_python_rules_on_many_random_lines(spark):
         got = _exploded(spark, lines, rule)
         for i, line in enumerate(lines):
             assert got[i] == fn(line), (rule, line)
+
+
+def test_report_lines_join_to_the_report(spark):
+    lines = _lines_df(spark, ["aa ab aa", "", "ab c aa", "ba bb x\U0001F600"])
+    counts = words.count_words(lines, "regex")
+    whole = {r["length"]: r["report"] for r in lengths.length_report(counts).collect()}
+    parts = {}
+    for r in lengths.length_report_lines(counts).orderBy("length", "part").collect():
+        parts.setdefault(r["length"], []).append(r["text"])
+    assert {k: "".join(v) for k, v in parts.items()} == whole
+    assert len(parts[2]) == 4

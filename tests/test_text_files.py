@@ -81,3 +81,12 @@ def test_command_line_lists_jobs(capsys):
     assert {"word_count", "filmography", "upsert_cells", "streaming_word_count"} <= set(jobs())
     assert main(["--list"]) == 0
     assert "word_count" in capsys.readouterr().out.split()
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from lexicell.__main__ import main
+
+    out = os.path.join(scratch, "top")
+    assert main(["top_words", small_dir, "--output", out]) == 0
+    saved = spark.read.parquet(out)
+    assert saved.columns == ["rank", "word", "n"] and saved.count() == 100

@@ -84,3 +84,18 @@ def test_cell_logs_saved(spark, small_dir, scratch):
     log = os.path.join(scratch, "log")
     n = loading.dedupe_cell_writes(spark, small_dir, log).count()
     assert spark.read.parquet(log).select("write_id").distinct().count() == n
+
+
+def test_kv_round_trip_keeps_awkward_keys(spark, scratch):
+    from lexicell.sources.sinks import read_kv, write_kv
+
+    # Made-up keys: empty, with a tab, with a vertical tab and with non-ASCII characters.
+    rows = [("", 1), ("a\tb", 2), ("x\x0by", 3), ("é😀", 4)]
+    df = spark.createDataFrame(rows, "word string, n bigint")
+    out = os.path.join(scratch, "kv")
+    write_kv(df, "word", "n", out)
+    back = sorted((r["key"], r["value"]) for r in read_kv(spark, out).collect())
+    assert back == sorted(rows)
+    assert [line.rsplit("\t", 1)[0] for line in _lines(out)] == sorted((k for k, _ in rows), key=_key)
+    with pytest.raises(Exception):
+        write_kv(df, "word", "n", out, mode="errorifexists")

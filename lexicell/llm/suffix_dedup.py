@@ -31,7 +31,9 @@ WIDTH = 50
 GRAM = 16
 GROUP_BYTES = 8 << 20
 
-STRETCH_SCHEMA = "bucket long, part int, docs binary, starts binary, counts binary, text binary"
+ARRAY_BYTES = 2 << 20
+
+STRETCH_SCHEMA = "bucket long, part int, docs binary, starts binary, counts binary, lots binary, text binary"
 SPAN_SCHEMA = "part int, docs binary, starts binary, sizes binary"
 RESULT_SCHEMA = (
     "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
@@ -141,7 +143,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
         return windows.anchor_rows(table["part"][0].as_py(), hashes, groups)
 
     def stretches(key, table: pa.Table, shared: pa.Table) -> pa.Table:
-        out = {name: [] for name in ("bucket", "part", "docs", "starts", "counts", "text")}
+        out = {name: [] for name in ("bucket", "part", "docs", "starts", "counts", "lots", "text")}
         ids, data, offsets = _sorted_texts(table)
         start, count, hashes, doc = windows.anchor_runs(data, offsets, width, gram)
         chosen = windows.runs_with_shared_anchors(hashes, shared)
@@ -152,12 +154,14 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
         repeated = doc[first] != doc
         part = key[0].as_py()
 
-        def add(bucket, docs, starts, counts, text):
-            for name, value in zip(out, (bucket, part, _longs(docs), _longs(starts), _longs(counts), text)):
+        lot = (hashes & np.uint64(255)).astype(np.uint8)
+
+        def add(bucket, docs, starts, counts, lots=b"", text=b""):
+            for name, value in zip(out, (bucket, part, _longs(docs), _longs(starts), _longs(counts), lots, text)):
                 out[name].append(value)
 
         if repeated.any():
-            add(-1 - part, ids[doc[repeated]], (start - offsets[doc])[repeated], count[repeated], b"")
+            add(-1 - part, ids[doc[repeated]], (start - offsets[doc])[repeated], count[repeated])
         keep = np.flatnonzero(~repeated)
         order, present, begins = split_by_bucket(hashes[keep], groups)
         keep = keep[order]
@@ -165,7 +169,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
             rows = keep[a:b]
             within = np.arange(size[rows].sum()) - np.repeat(np.cumsum(size[rows]) - size[rows], size[rows])
             text = data[np.repeat(start[rows], size[rows]) + within].tobytes()
-            add(int(bucket), ids[doc[rows]], (start - offsets[doc])[rows], count[rows], text)
+            add(int(bucket), ids[doc[rows]], (start - offsets[doc])[rows], count[rows], lot[rows].tobytes(), text)
         return pa.table(out, schema=_arrow(STRETCH_SCHEMA))
 
     def repeats(table: pa.Table) -> pa.Table:
@@ -192,28 +196,49 @@ def _arrow(schema: str) -> pa.Schema:
 
 
 def _repeats_in_bucket(table: pa.Table, width: int) -> pa.Table:
-    """The windows of one bucket that a smaller document id holds too, as runs per group."""
+    """The windows of one bucket that a smaller document id holds too, as runs per group.
+
+    Stretches with equal anchors are in the same lot. Lots are taken together
+    up to ``ARRAY_BYTES`` of text, with one suffix array each time.
+    """
     docs, starts, counts = _read(table["docs"]), _read(table["starts"]), _read(table["counts"])
+    lots = _read(table["lots"], np.uint8)
     sizes = counts + width - 1
     texts = np.frombuffer(b"".join(table["text"].to_pylist()), dtype=np.uint8)
+    begins = np.cumsum(sizes) - sizes
+    row = np.repeat(np.arange(len(table)), [len(x) for x in table["lots"].to_pylist()])
+    batch = (np.cumsum(np.bincount(lots, sizes, minlength=256)) // ARRAY_BYTES).astype(np.int64)[lots]
+    found = []
+    for number in np.unique(batch):
+        chosen = np.flatnonzero(batch == number)
+        stretch, first, count = _repeats_among(texts, begins[chosen], counts[chosen], docs[chosen], width)
+        found.append((chosen[stretch], first, count))
+    stretch, first, count = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(row[stretch], kind="stable")
+    stretch, first, count = stretch[order], first[order], count[order]
+    parts, out = table["part"].to_pylist(), []
+    for a, b in zip(*_groups(row[stretch])):
+        at = stretch[a:b]
+        out.append(_span_row(parts[row[at[0]]], docs[at], starts[at] + first[a:b], count[a:b]))
+    return pa.Table.from_pylist(out, schema=_arrow(SPAN_SCHEMA))
+
+
+def _repeats_among(texts, begins, counts, docs, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(stretch, first window, windows)`` of the runs that a smaller document id holds too."""
+    sizes = counts + width - 1
     # Each stretch is followed by ``width`` zero bytes.
     home = np.cumsum(sizes + width) - sizes - width
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     laid = np.zeros(int((sizes + width).sum()), dtype=np.uint8)
-    laid[np.arange(len(texts)) + np.repeat(np.arange(len(sizes)) * width, sizes)] = texts
-    wanted = windows.covered(len(laid), home, counts)
-    order = two_stage_order(laid, wanted, width)
+    laid[np.repeat(home, sizes) + within] = texts[np.repeat(begins, sizes) + within]
+    order = two_stage_order(laid, windows.covered(len(laid), home, counts), width)
     same = equal_neighbours(laid, order, width)
-    stretch = np.repeat(np.arange(len(sizes)), sizes + width)[order]
-    begins = np.flatnonzero(~same)
-    least = np.repeat(np.minimum.reduceat(docs[stretch], begins), np.diff(np.append(begins, len(order))))
-    first, count = windows.runs_of(np.sort(order[least < docs[stretch]]))
+    doc = docs[np.searchsorted(home, order, side="right") - 1]
+    firsts = np.flatnonzero(~same)
+    least = np.repeat(np.minimum.reduceat(doc, firsts), np.diff(np.append(firsts, len(order))))
+    first, count = windows.runs_of(np.sort(order[least < doc]))
     stretch = np.searchsorted(home, first, side="right") - 1
-    row = np.repeat(np.arange(len(table)), [len(x) // 8 for x in table["docs"].to_pylist()])[stretch]
-    parts, out = table["part"].to_pylist(), []
-    for a, b in zip(*_groups(row)):
-        at = stretch[a:b]
-        out.append(_span_row(parts[row[a]], docs[at], starts[at] + first[a:b] - home[at], count[a:b]))
-    return pa.Table.from_pylist(out, schema=_arrow(SPAN_SCHEMA))
+    return stretch, first - home[stretch], count
 
 
 def _groups(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

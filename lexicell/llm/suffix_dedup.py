@@ -10,8 +10,9 @@ are equal strings, and the smallest document id among them decides.
 
 Documents with a null or empty text have nothing to remove. Of equal
 documents the one with the smallest id stays whole. Repeats inside a single
-document stay. A null id is not a valid document and is left out. Columns
-other than ``doc_id`` and ``text`` are ignored.
+document stay, and so do those between rows that carry the same id. A row
+without an id is no document and is left out. Columns other than ``doc_id``
+and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -24,7 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicell.llm import windows
-from lexicell.llm.textarrays import split_by_bucket, text_buffer
+from lexicell.llm.textarrays import (
+    arrow_schema,
+    longs,
+    read_longs,
+    runs_of_equal,
+    sorted_texts,
+    split_by_bucket,
+)
 from lexicell.sources.inputs import read_table
 
 WIDTH = 50
@@ -32,9 +40,10 @@ GRAM = 16
 GROUP_BYTES = 8 << 20
 
 ARRAY_BYTES = 2 << 20
+BUCKETS_PER_GROUP = 4
 
 STRETCH_SCHEMA = "bucket long, part int, docs binary, starts binary, counts binary, lots binary, text binary"
-SPAN_SCHEMA = "part int, docs binary, starts binary, sizes binary"
+SPAN_SCHEMA = "part int, starts binary, counts binary"
 RESULT_SCHEMA = (
     "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 )
@@ -105,25 +114,6 @@ def equal_neighbours(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndar
     return same
 
 
-def _longs(values) -> bytes:
-    return np.asarray(values, dtype=np.int64).tobytes()
-
-
-def _read(column, dtype=np.int64) -> np.ndarray:
-    rows = [np.frombuffer(x, dtype=dtype) for x in column.to_pylist()]
-    return np.concatenate(rows) if rows else np.zeros(0, dtype=dtype)
-
-
-def _sorted_texts(table: pa.Table):
-    table = table.sort_by("doc_id")
-    data, offsets = text_buffer(table["text"])
-    return table["doc_id"].to_numpy(), data, offsets
-
-
-def _span_row(part: int, docs, starts, sizes) -> dict:
-    return {"part": part, "docs": _longs(docs), "starts": _longs(starts), "sizes": _longs(sizes)}
-
-
 def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Each document without the ``width``-byte strings that documents with smaller ids hold.
 
@@ -138,13 +128,13 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
     grouped = texts.groupBy("part")
 
     def anchors(table: pa.Table) -> pa.Table:
-        _, data, offsets = _sorted_texts(table)
+        _, data, offsets = sorted_texts(table)
         _, _, hashes, _ = windows.anchor_runs(data, offsets, width, gram)
         return windows.anchor_rows(table["part"][0].as_py(), hashes, groups)
 
     def stretches(key, table: pa.Table, shared: pa.Table) -> pa.Table:
         out = {name: [] for name in ("bucket", "part", "docs", "starts", "counts", "lots", "text")}
-        ids, data, offsets = _sorted_texts(table)
+        ids, data, offsets = sorted_texts(table)
         start, count, hashes, doc = windows.anchor_runs(data, offsets, width, gram)
         chosen = windows.runs_with_shared_anchors(hashes, shared)
         start, count, hashes, doc = start[chosen], count[chosen], hashes[chosen], doc[chosen]
@@ -157,30 +147,29 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
         lot = (hashes & np.uint64(255)).astype(np.uint8)
 
         def add(bucket, docs, starts, counts, lots=b"", text=b""):
-            for name, value in zip(out, (bucket, part, _longs(docs), _longs(starts), _longs(counts), lots, text)):
+            for name, value in zip(out, (bucket, part, longs(docs), longs(starts), longs(counts), lots, text)):
                 out[name].append(value)
 
         if repeated.any():
-            add(-1 - part, ids[doc[repeated]], (start - offsets[doc])[repeated], count[repeated])
+            add(-1 - part, ids[doc[repeated]], start[repeated], count[repeated])
         keep = np.flatnonzero(~repeated)
-        order, present, begins = split_by_bucket(hashes[keep], groups)
+        order, present, begins = split_by_bucket(hashes[keep], BUCKETS_PER_GROUP * groups)
         keep = keep[order]
         for bucket, a, b in zip(present, begins, begins[1:]):
             rows = keep[a:b]
             within = np.arange(size[rows].sum()) - np.repeat(np.cumsum(size[rows]) - size[rows], size[rows])
             text = data[np.repeat(start[rows], size[rows]) + within].tobytes()
-            add(int(bucket), ids[doc[rows]], (start - offsets[doc])[rows], count[rows], lot[rows].tobytes(), text)
-        return pa.table(out, schema=_arrow(STRETCH_SCHEMA))
+            add(int(bucket), ids[doc[rows]], start[rows], count[rows], lot[rows].tobytes(), text)
+        return pa.table(out, schema=arrow_schema(STRETCH_SCHEMA))
 
     def repeats(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
-            return table.select(["part", "docs", "starts", "counts"]).rename_columns(["part", "docs", "starts", "sizes"])
+            return table.select(["part", "starts", "counts"])
         return _repeats_in_bucket(table, width)
 
     def cut(key, table: pa.Table, spans: pa.Table) -> pa.Table:
-        ids, data, offsets = _sorted_texts(table)
-        doc = np.searchsorted(ids, _read(spans["docs"]))
-        removed = windows.covered(len(data), offsets[doc] + _read(spans["starts"]), _read(spans["sizes"]) + width - 1)
+        ids, data, offsets = sorted_texts(table)
+        removed = windows.covered(len(data), read_longs(spans["starts"]), read_longs(spans["counts"]) + width - 1)
         return _kept(ids, data, offsets, removed)
 
     found = grouped.applyInArrow(anchors, windows.ANCHOR_SCHEMA)
@@ -190,19 +179,14 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
     return grouped.cogroup(spans.groupBy("part")).applyInArrow(cut, RESULT_SCHEMA)
 
 
-def _arrow(schema: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
-    return pa.schema([(n, kinds[k]) for n, k in (column.split() for column in schema.split(", "))])
-
-
 def _repeats_in_bucket(table: pa.Table, width: int) -> pa.Table:
     """The windows of one bucket that a smaller document id holds too, as runs per group.
 
     Stretches with equal anchors are in the same lot. Lots are taken together
     up to ``ARRAY_BYTES`` of text, with one suffix array each time.
     """
-    docs, starts, counts = _read(table["docs"]), _read(table["starts"]), _read(table["counts"])
-    lots = _read(table["lots"], np.uint8)
+    docs, starts, counts = read_longs(table["docs"]), read_longs(table["starts"]), read_longs(table["counts"])
+    lots = read_longs(table["lots"], np.uint8)
     sizes = counts + width - 1
     texts = np.frombuffer(b"".join(table["text"].to_pylist()), dtype=np.uint8)
     begins = np.cumsum(sizes) - sizes
@@ -217,10 +201,10 @@ def _repeats_in_bucket(table: pa.Table, width: int) -> pa.Table:
     order = np.argsort(row[stretch], kind="stable")
     stretch, first, count = stretch[order], first[order], count[order]
     parts, out = table["part"].to_pylist(), []
-    for a, b in zip(*_groups(row[stretch])):
+    for a, b in zip(*runs_of_equal(row[stretch])):
         at = stretch[a:b]
-        out.append(_span_row(parts[row[at[0]]], docs[at], starts[at] + first[a:b], count[a:b]))
-    return pa.Table.from_pylist(out, schema=_arrow(SPAN_SCHEMA))
+        out.append({"part": parts[row[at[0]]], "starts": longs(starts[at] + first[a:b]), "counts": longs(count[a:b])})
+    return pa.Table.from_pylist(out, schema=arrow_schema(SPAN_SCHEMA))
 
 
 def _repeats_among(texts, begins, counts, docs, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -241,11 +225,6 @@ def _repeats_among(texts, begins, counts, docs, width: int) -> tuple[np.ndarray,
     return stretch, first - home[stretch], count
 
 
-def _groups(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    begins = np.flatnonzero(np.diff(ascending, prepend=-1))
-    return begins, np.append(begins[1:], len(ascending)) if len(begins) else begins
-
-
 def _kept(ids, data, offsets, removed) -> pa.Table:
     before = np.append(0, np.cumsum(removed))
     opens = removed.copy()

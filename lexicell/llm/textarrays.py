@@ -129,3 +129,46 @@ def split_by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndar
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of 64-bit keys, from their upper half."""
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def sorted_texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(doc_ids, bytes, offsets)`` of a group of documents, in an order that every reading repeats."""
+    ids = table["doc_id"].to_numpy()
+    if len(np.unique(ids)) < len(ids):
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    else:
+        table = table.take(np.argsort(ids))
+    data, offsets = text_buffer(table["text"])
+    return table["doc_id"].to_numpy(), data, offsets
+
+
+def longs(values) -> bytes:
+    """Integers as packed 64-bit numbers, to send many in one row."""
+    return np.asarray(values, dtype=np.int64).tobytes()
+
+
+def read_longs(column, dtype=np.int64) -> np.ndarray:
+    """All numbers packed in a binary column, row after row."""
+    rows = [np.frombuffer(x, dtype=dtype) for x in column.to_pylist()]
+    return np.concatenate(rows) if rows else np.zeros(0, dtype=dtype)
+
+
+def runs_of_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal neighbours begins and ends."""
+    if not len(values):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    begins = np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
+    return begins, np.append(begins[1:], len(values))
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow schema of simple Spark columns such as ``a long, b string``."""
+    kinds = {
+        "long": pa.int64(),
+        "int": pa.int32(),
+        "double": pa.float64(),
+        "boolean": pa.bool_(),
+        "binary": pa.binary(),
+        "string": pa.string(),
+    }
+    return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])

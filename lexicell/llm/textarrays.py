@@ -172,3 +172,14 @@ def arrow_schema(columns: str) -> pa.Schema:
         "string": pa.string(),
     }
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+
+
+def text_slices(batches, limit: int = 4 << 20):
+    """Record batches cut so that each holds at most ``limit`` bytes of text, or one document."""
+    for batch in batches:
+        _, offsets = text_buffer(batch.column("text"))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end

@@ -2,9 +2,9 @@
 
 A text is the set of its byte n-grams in lower case. Each n-gram's feature
 value is its log-count ratio between toxic and other documents, and a logistic
-regression over these values gives the score. Only the n-grams that tell the
-classes apart most clearly have a weight, so scoring a corpus is one table
-lookup per byte.
+regression over these values gives the score. Only the n-grams that speak most
+clearly for toxicity have a weight: a text without any of them, such as an
+empty one, scores lowest, and scoring a corpus is one table lookup per byte.
 
 The model is fitted on a bounded sample of labelled documents
 (``labelled.SAMPLE_ROWS`` unless given) and sees no id, language or source. A
@@ -31,7 +31,7 @@ from lexicell.sources.workspace import checkpoint
 THRESHOLD = 0.3
 SIZES = (4, 5, 6)
 SLOT_BITS = 20
-FEATURES = 2000
+FEATURES = 400
 
 # Letters in lower case; digits alike; other ASCII characters as a space.
 _PLAIN = np.full(256, 32, dtype=np.uint8)
@@ -101,7 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, f
         counts[row["label"]] += np.frombuffer(row["counts"], dtype=np.int32)
         sizes[row["label"]] += row["n"]
     ratio = np.log(counts[1] / sizes[1]) - np.log(counts[0] / sizes[0])
-    clarity = np.abs(ratio) / np.sqrt(1 / counts[0] + 1 / counts[1])
+    clarity = ratio / np.sqrt(1 / counts[0] + 1 / counts[1])
     best = np.argsort(-clarity, kind="stable")[:features]
     best = best[clarity[best] > 0]
     chosen = np.zeros(slots, dtype=np.int32)
@@ -135,6 +135,8 @@ def _logistic(feature, row, value, label, steps: int = 200, penalty: float = 1e-
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         weight -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+        # What speaks for toxicity never speaks against it, or a text without any of it would score high.
+        weight[:-1] = np.maximum(weight[:-1], 0)
     return weight[:-1], float(weight[-1])
 
 

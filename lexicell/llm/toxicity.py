@@ -31,7 +31,8 @@ from lexicell.sources.workspace import checkpoint
 THRESHOLD = 0.3
 SIZES = (4, 5, 6)
 SLOT_BITS = 20
-FEATURES = 400
+FEATURES = 2000
+EMPTY_SHARE = 20
 
 # Letters in lower case; digits alike; other ASCII characters as a space.
 _PLAIN = np.full(256, 32, dtype=np.uint8)
@@ -119,6 +120,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, f
     label = rows["label"].to_numpy().astype(np.float64)
     found = [np.frombuffer(x, dtype=np.int32) for x in rows["features"].to_pylist()]
     value = np.append(0.0, ratio[best])
+    # Empty texts count as clean examples, or one could score high for lack of any evidence.
+    label = np.append(label, np.zeros(len(label) // EMPTY_SHARE + 1))
     weight, bias = _logistic(np.concatenate(found), np.repeat(np.arange(len(found)), [len(x) for x in found]), value, label)
     return Model(chosen, weight * value, bias)
 
@@ -135,8 +138,6 @@ def _logistic(feature, row, value, label, steps: int = 200, penalty: float = 1e-
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         weight -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-        # What speaks for toxicity never speaks against it, or a text without any of it would score high.
-        weight[:-1] = np.maximum(weight[:-1], 0)
     return weight[:-1], float(weight[-1])
 
 

@@ -12,28 +12,24 @@ def _props(name, runtime, genre, first_night):
     return {"m_name": name, "runtime": runtime, "genre": genre, "first_night": first_night}
 
 
-# Three movies and eight people. Person 8 is cast but never stored; person 1
-# acts in the movie they direct; one role name ends in a space.
+# One row per behaviour: 502 directs a movie and plays in it, 504 plays in two
+# movies, 509 is cast but not stored, one role name ends in a space, and the
+# name of 507 was overwritten by a date.
 SEED_MOVIES = [
-    ("1m", _props("Harbor Lights", "194", "drama", "19.12.1997"), {"Sailor": "2", "Keeper ": "4"}, {"3": "Ada Reyes"}),
+    ("70m", _props("Paper Kites", "88", "family", "3.4.2009"), {"Teacher ": "504"}, {"507": "Ines Falk"}),
     (
-        "2m",
-        _props("Dust Road", "165", "western", "25.12.2012"),
-        {"Rider": "6", "Doctor": "7", "Rancher": "2", "Extra I": "1"},
-        {"1": "Ben Ortiz"},
+        "71m",
+        _props("The Salt Ferry", "102", "mystery", "21.10.2015"),
+        {"Captain": "502", "Stowaway": "504"},
+        {"502": "Oskar Lind", "507": "Ines Falk"},
     ),
-    ("3m", _props("Far Stars", "121", "sci-fi", "25.5.1977"), {"Pilot": "8", "Queen": "9"}, {"5": "Cole Park"}),
+    ("72m", _props("Night Bakery", "95", "comedy", "8.2.2020"), {"Baker": "509"}, {}),
 ]
 
 SEED_PEOPLE = [
-    ("1", {"person_name": "Ben Ortiz", "sex": "M", "born": "4.5.1960"}),
-    ("2", {"person_name": "Dan Vale", "sex": "M", "born": "14.3.1974"}),
-    ("3", {"person_name": "Ada Reyes", "sex": "F", "born": "16.9.1954"}),
-    ("4", {"person_name": "Eve Moss", "sex": "F", "born": "19.11.1975"}),
-    ("5", {"person_name": "14.5.1944", "sex": "M"}),
-    ("6", {"person_name": "13.12.1967", "sex": "M"}),
-    ("7", {"person_name": "4.10.1954", "sex": "M"}),
-    ("9", {"person_name": "21.10.1956", "sex": "F"}),
+    ("502", {"person_name": "Oskar Lind", "sex": "M", "born": "9.7.1981"}),
+    ("504", {"person_name": "Mira Sand", "sex": "F", "born": "30.1.1990"}),
+    ("507", {"person_name": "2.6.1972", "sex": "F"}),
 ]
 
 # Edge cases: two roles for one person, ids that differ only as strings, an

@@ -12,30 +12,22 @@ from tests.catalog_data import EDGE_MOVIES, movies_df, people_df
 def test_seed_reports(spark):
     m = movies_df(spark)
     film = [r["line"] for r in mv.filmography(m).orderBy("person_id").collect()]
-    assert film == [
-        "1 - Dust Road",
-        "2 - Dust Road, Harbor Lights",
-        "4 - Harbor Lights",
-        "6 - Dust Road",
-        "7 - Dust Road",
-        "8 - Far Stars",
-        "9 - Far Stars",
-    ]
-    assert [r["line"] for r in mv.actor_directors(m).collect()] == ["IS ACTOR AND DIRECTOR - 1"]
-    assert [r["line"] for r in mv.self_directed_roles(m).collect()] == ["1 play in and directed movie Dust Road"]
+    assert film == ["502 - The Salt Ferry", "504 - Paper Kites, The Salt Ferry", "509 - Night Bakery"]
+    assert [r["line"] for r in mv.actor_directors(m).collect()] == ["IS ACTOR AND DIRECTOR - 502"]
+    assert [r["line"] for r in mv.self_directed_roles(m).collect()] == ["502 play in and directed movie The Salt Ferry"]
     tags = [r["tag"] for r in mv.credits(m).collect()]
-    assert tags.count("A") == 8 and tags.count("D") == 3
+    assert tags.count("A") == 4 and tags.count("D") == 3
 
 
 def test_seed_json(spark):
     got = {r["row_key"]: r["json"] for r in mv.movie_json(movies_df(spark)).collect()}
-    assert got["1m"] == (
-        '{"movie":{"id":"1m","m_name":"Harbor Lights","first_night":"19.12.1997","genre":"drama",'
-        '"runtime":"194","roles":[{"role":"Sailor","actor":2},{"role":"Keeper ","actor":4}],'
-        '"directors":[{"id":3,"name":"Ada Reyes"}]}}'
+    assert got["70m"] == (
+        '{"movie":{"id":"70m","m_name":"Paper Kites","first_night":"3.4.2009","genre":"family",'
+        '"runtime":"88","roles":[{"role":"Teacher ","actor":504}],'
+        '"directors":[{"id":507,"name":"Ines Falk"}]}}'
     )
-    assert got["2m"].startswith('{"movie":{"id":"2m"')
-    assert '"roles":[{"role":"Rider","actor":6},{"role":"Rancher","actor":2},' in got["2m"]
+    # Roles come in descending order of their names.
+    assert '"roles":[{"role":"Stowaway","actor":504},{"role":"Captain","actor":502}]' in got["71m"]
 
 
 def test_edge_catalogue(spark):
@@ -71,16 +63,16 @@ def test_json_ids_and_escaping(spark):
 def test_person_queries(spark):
     m, p = movies_df(spark), people_df(spark)
     summary = {r["person_id"]: tuple(r)[1:] for r in mv.person_credit_summary(m, p).collect()}
-    assert summary["1"] == ("Ben Ortiz", 1, 1, 1)
-    assert summary["2"] == ("Dan Vale", 2, 2, 0)
-    assert summary["8"] == (None, 1, 1, 0)
+    assert summary["502"] == ("Oskar Lind", 1, 1, 1)
+    assert summary["504"] == ("Mira Sand", 2, 2, 0)
+    assert summary["509"] == (None, 1, 1, 0)
     assert [r["person_id"] for r in mv.people_without_credits(m, p).collect()] == []
     dangling = [tuple(r) for r in mv.dangling_person_refs(m, p).collect()]
-    assert dangling == [("3m", "A", "8")]
+    assert dangling == [("72m", "A", "509")]
     profiles = {r["person_id"]: r for r in mv.person_profiles(p).collect()}
-    assert profiles["1"]["born_date"] == datetime.date(1960, 5, 4)
-    assert profiles["1"]["name_is_date"] is False
-    assert profiles["5"]["name_is_date"] is True and profiles["5"]["born"] is None
+    assert profiles["502"]["born_date"] == datetime.date(1981, 7, 9)
+    assert profiles["502"]["name_is_date"] is False
+    assert profiles["507"]["name_is_date"] is True and profiles["507"]["born"] is None
 
 
 def test_date_parsing(spark):

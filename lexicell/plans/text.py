@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexicell.operators import lengths, sketches, words
 from lexicell.plans.saving import save_result, save_with_report
 from lexicell.sources import inputs, text_files
-from lexicell.sources.sinks import read_kv, write_kv, write_lines
+from lexicell.sources.sinks import write_kv, write_lines
 from lexicell.sources.workspace import run_folder
 
 FREQUENT_THRESHOLD = 5
@@ -157,25 +157,25 @@ def word_count(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Count regex tokens over all lines and save ``word<TAB>n`` sorted by word.
 
     The lines go to ``output`` (default: a new run folder), replacing any
-    earlier output there. Returns the counts read back from the saved lines;
-    regex tokens hold no tab or line end, so the round trip is exact.
+    earlier output there. Returns the counts from a Parquet copy, which keeps
+    every character of a word; a text reader would drop a byte-order mark.
     """
-    counts = words.count_words(_lines(spark, data_dir), "regex")
-    out = output or run_folder(spark, "word_count") + "/report"
-    write_kv(counts, "word", "n", out, mode="overwrite")
-    return read_kv(spark, out).select(F.col("key").alias("word"), F.col("value").alias("n"))
+    folder = run_folder(spark, "word_count")
+    counts = save_result(words.count_words(_lines(spark, data_dir), "regex"), f"{folder}/result")
+    write_kv(counts, "word", "n", output or f"{folder}/report", mode="overwrite")
+    return counts
 
 
 def count_delims_to(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Count delimiter tokens of the lines at ``input_path`` into ``output_path``.
 
-    Fails before writing anything when ``output_path`` exists. Returns the
-    counts read back from the saved ``word<TAB>n`` lines.
+    Fails when ``output_path`` exists and leaves it as it is. Returns the
+    counts from a Parquet copy of the saved ``word<TAB>n`` lines.
     """
     lines = spark.read.parquet(input_path).select("line")
-    counts = words.count_words(lines, "delims")
+    counts = save_result(words.count_words(lines, "delims"), run_folder(spark, "word_count_delims") + "/result")
     write_kv(counts, "word", "n", output_path, mode="errorifexists")
-    return read_kv(spark, output_path).select(F.col("key").alias("word"), F.col("value").alias("n"))
+    return counts
 
 
 def word_count_delims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -191,11 +191,12 @@ def count_text_folder(
 
     Files are read with Spark's line reader (LF, CRLF and CR end lines;
     names starting with ``_`` or ``.`` are skipped), so large files split
-    across tasks. Returns the counts read back from the saved lines.
+    across tasks. Returns the counts from a Parquet copy.
     """
     counts = words.count_words(text_files.read_text_folder(spark, input_folder), rule)
+    counts = save_result(counts, run_folder(spark, "text_folder") + "/result")
     write_kv(counts, "word", "n", output_path, mode=mode)
-    return read_kv(spark, output_path).select(F.col("key").alias("word"), F.col("value").alias("n"))
+    return counts
 
 
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,10 +57,7 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files as ``path, line`` rows with Spark's text reader.
 
     The reader splits large files across tasks, ends lines at LF, CRLF or
-    CR, and skips files whose names start with ``_`` or ``.``. A byte-order
-    mark at the start of a line is dropped; only a file's first line carries
-    one in practice.
+    CR, skips files whose names start with ``_`` or ``.``, and drops a
+    byte-order mark at the start of a file.
     """
-    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    line = F.when(F.col("value").startswith(BOM), F.expr("substring(value, 2)")).otherwise(F.col("value"))
-    return raw.select("path", line.alias("line"))
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))

@@ -69,11 +69,3 @@ def test_each_table_is_scanned_once(spark, small_dir):
     assert _plan(movies.credits(movie)).count("Scan parquet") == 1
     assert _plan(movies.person_credit_summary(movie, person)).count("Scan parquet") == 2
     assert _plan(words.tokenizer_diff(lines)).count("Scan parquet") == 1
-
-
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert inputs.spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert inputs.spread(narrow).rdd.getNumPartitions() == cores

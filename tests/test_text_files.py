@@ -90,3 +90,16 @@ def test_command_line_runs_a_job(spark, small_dir, scratch):
     assert main(["top_words", small_dir, "--output", out]) == 0
     saved = spark.read.parquet(out)
     assert saved.columns == ["rank", "word", "n"] and saved.count() == 100
+
+
+def test_byte_order_marks_inside_text_are_kept(spark, scratch):
+    """A made-up file with a mark at its start and marks before words further down."""
+    import os
+
+    from lexicell.plans.text import count_text_folder
+
+    os.mkdir(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w", encoding="utf-8") as out:
+        out.write("\ufeffsol\n\ufeffmare sol\n")
+    counts = count_text_folder(spark, f"{scratch}/in", f"{scratch}/out", "space")
+    assert {r["word"]: r["n"] for r in counts.collect()} == {"sol": 2, "\ufeffmare": 1}

@@ -50,6 +50,7 @@ WORD_SCHEMA = "bucket long, part int, words binary, counts binary"
 COUNT_SCHEMA = "bucket long, part int, counts binary, new_words long, new_tokens long"
 RUN_SCHEMA = "cell int, lot int, runs binary, counts binary"
 CELL_SCHEMA = "cell int, lot int, totals binary"
+TUNED_SCHEMA = "seen long, weights binary, refined binary"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, known_score double, score double"
 
 
@@ -169,18 +170,24 @@ def fit_bytes(docs: DataFrame, grouped, groups: int) -> Mixer:
             own.adapt(run)
             seen += len(run)
         if seen:
-            yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [own.weights.tobytes()], "refined": [own.refined.tobytes()]}, schema=arrow_schema("seen long, weights binary, refined binary"))
+            yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [own.weights.tobytes()], "refined": [own.refined.tobytes()]}, schema=arrow_schema(TUNED_SCHEMA))
+
+    def average(table: pa.Table) -> pa.Table:
+        seen = table["seen"].to_numpy()
+        row = {"seen": int(seen.sum())}
+        for name in ("weights", "refined"):
+            row[name] = (sum(n * np.frombuffer(x.as_py()) for n, x in zip(seen, table[name])) / seen.sum()).tobytes()
+        return pa.Table.from_pylist([row], schema=arrow_schema(TUNED_SCHEMA))
 
     crc = F.crc32(F.col("doc_id").cast("string"))
     tuning = docs.where((crc % FOLDS != FOLD) & (F.floor(crc / FOLDS) % TUNING == 0)).select("text")
-    total, weights, refined = 0, 0.0, 0.0
-    for row in tuning.mapInArrow(adapt, "seen long, weights binary, refined binary").toLocalIterator():
-        total += row["seen"]
-        weights = weights + row["seen"] * np.frombuffer(row["weights"])
-        refined = refined + row["seen"] * np.frombuffer(row["refined"])
-    if total:
-        mixer.weights = (weights / total).reshape(mixer.weights.shape)
-        mixer.refined = (refined / total).reshape(mixer.refined.shape)
+    tuned = tuning.mapInArrow(adapt, TUNED_SCHEMA)
+    # Tasks adapt side by side; at most FAN_IN averages reach the driver.
+    few = tuned.groupBy(F.spark_partition_id() % FAN_IN).applyInArrow(average, TUNED_SCHEMA).toArrow()
+    if len(few):
+        mean = average(few).to_pylist()[0]
+        mixer.weights = np.frombuffer(mean["weights"]).reshape(mixer.weights.shape)
+        mixer.refined = np.frombuffer(mean["refined"]).reshape(mixer.refined.shape)
     return mixer
 
 

@@ -98,7 +98,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, f
             yield pa.RecordBatch.from_pydict({"label": [k], "n": [sizes[k]], "counts": [counts[k].tobytes()]}, schema=arrow_schema("label int, n long, counts binary"))
 
     counts, sizes = np.ones((2, slots)), np.ones(2)
-    for row in sample.mapInArrow(count, "label int, n long, counts binary").toLocalIterator():
+    # Two tables of a fixed size from each of the sample's few partitions, counted side by side.
+    for row in sample.mapInArrow(count, "label int, n long, counts binary").toArrow().to_pylist():
         counts[row["label"]] += np.frombuffer(row["counts"], dtype=np.int32)
         sizes[row["label"]] += row["n"]
     ratio = np.log(counts[1] / sizes[1]) - np.log(counts[0] / sizes[0])

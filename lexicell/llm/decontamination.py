@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicell.llm.textarrays import arrow_schema, gram_hashes, lower_ascii, text_buffer, text_slices, word_hashes, word_spans
+from lexicell.llm.textarrays import arrow_schema, distinct, gram_hashes, lower_ascii, text_buffer, text_slices, word_hashes, word_spans
 from lexicell.sources.inputs import read_table
 
 TILE = 5
@@ -129,7 +129,7 @@ def leaks_in(batch: pa.RecordBatch, block: Block, tile: int, coverage: float) ->
     place = block.places[np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())]
     doc = np.repeat(doc, hits)
     # No tile can cover an item's word that no shared run covers.
-    covered = np.unique((doc[:, None] * (len(block.words) + 1) + place[:, None] + np.arange(tile)).ravel())
+    covered = distinct(doc[:, None] * (len(block.words) + 1) + place[:, None] + np.arange(tile))
     doc, word = np.divmod(covered, len(block.words) + 1)
     item = np.searchsorted(block.begins, word, side="right") - 1
     pairs, counts = np.unique(doc * len(block.ids) + item, return_counts=True)

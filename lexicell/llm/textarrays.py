@@ -39,6 +39,14 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. Sorting is much faster here than numpy's hash-based ``unique``."""
+    values = np.sort(values, axis=None)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values, so that any of their bits can be used."""
     h = values.astype(np.uint64, copy=True)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicell.llm.labelled import SAMPLE_ROWS, held_out, labelled_sample
-from lexicell.llm.textarrays import arrow_schema, text_buffer, text_slices
+from lexicell.llm.textarrays import arrow_schema, distinct, text_buffer, text_slices
 from lexicell.sources.inputs import read_table
 from lexicell.sources.workspace import checkpoint
 
@@ -76,7 +76,7 @@ def _present(column, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(found)
         doc = np.searchsorted(begins, at, side="right") - 1
         pairs.append(doc * len(chosen) + found[at])
-    pairs = np.unique(np.concatenate(pairs))
+    pairs = distinct(np.concatenate(pairs))
     return np.divmod(pairs, len(chosen))
 
 

@@ -9,9 +9,11 @@ in all but about one of 10**8 cases. A passage that many documents share
 rarely fills three neighbouring places, so it makes no long lists.
 
 Within a list every document is compared with one hub, so the work is linear
-in the list. Only lists that still hold several components after that compare
-the members of different components. Pairs whose union sketch estimates a low
-similarity are set aside, and all others are confirmed on the full sets.
+in the list. Texts in lists that still hold several components after that meet
+once more over their rarest shingles: two sets that overlap by three quarters
+share one of the rarest quarter of either, while a passage that many documents
+share is not among those. Pairs whose union sketch estimates a low similarity
+are set aside, and all others are confirmed on the full sets.
 
 Null, empty and white-space texts have no shingles and stay alone. Equal ids
 are one node, whose sets link it to others. A row without an id is left out.
@@ -144,6 +146,24 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.select("rep").join(labels, "rep", "left").select("rep", F.coalesce("component", "rep").alias("component"))
 
 
+def rarest_shingles(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``rep, component, n, key``: the shingles over which a set of ``n`` must meet any similar one.
+
+    In any common order of all shingles, two similar sets share one of the
+    first ``n - ceil(n * percent / 100) + 1`` of either. Here the rarest come
+    first. Those in one set only meet nothing and are counted, not listed.
+    """
+    items = sets.join(members, "rep").select("rep", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    shared = items.groupBy("key").agg(
+        F.count("rep").alias("texts"), (F.min("component") < F.max("component")).alias("mixed")
+    )
+    by_rarity = F.array_sort(F.collect_list(F.struct("texts", "key", "mixed")))
+    ranked = items.join(shared.where("texts > 1"), "key").groupBy("rep", "component", "n").agg(by_rarity.alias("items"))
+    first = F.size("items") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    listed = ranked.where(first > 0).select("rep", "component", "n", F.explode(F.slice("items", 1, first)).alias("item"))
+    return listed.where("item.mixed").select("rep", "component", "n", F.col("item.key").alias("key"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -182,10 +202,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     linked = checkpoint(components(reps, edges))
     placed = listed.select("key", "rep").join(linked, "rep")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = checkpoint(placed.join(mixed.select("key"), "key"))
-    left = open_lists.select("key", F.col("rep").alias("a"), F.col("component").alias("a_component"))
-    right = open_lists.select("key", F.col("rep").alias("b"), F.col("component").alias("b_component"))
-    rest = left.join(right, "key").where("a < b and a_component <> b_component").select("a", "b")
+    members = checkpoint(placed.join(mixed.select("key"), "key").select("rep", "component").distinct())
+    rare = checkpoint(rarest_shingles(sets, members, percent))
+    left, right = (rare.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("rep", "component", "n")]) for side in "ab")
+    met = left.join(right, "key").where("a_rep < b_rep and a_component <> b_component")
+    alike = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    rest = met.where(alike).select(F.col("a_rep").alias("a"), F.col("b_rep").alias("b"))
     more = confirmed(rest)
     if not more.isEmpty():
         linked = components(reps, edges.union(more))

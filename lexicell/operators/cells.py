@@ -53,23 +53,26 @@ def _pair_in(families: list[tuple[str, str]]) -> Column:
     return F.array("table_name", "family").isin(*[F.array(F.lit(t), F.lit(f)) for t, f in families])
 
 
-def invalid_reason(families: list[tuple[str, str]]) -> Column:
+def invalid_reason(families: list[tuple[str, str]], stored: list[tuple[str, str]] | None = None) -> Column:
     """Why a write cannot be stored, or NULL when it is valid.
 
     ``null_field`` when a target field or the value is NULL, ``unknown_table``
     when the table is not declared, ``unknown_family`` when the family is not
-    declared for that table. Comparisons are exact.
+    declared for that table. With ``stored``, the families that the tables
+    really have, ``missing_family`` when a declared family has no column there.
+    Comparisons are exact.
     """
     tables = sorted({t for t, _ in families})
     any_null = F.lit(False)
     for c in WRITE_FIELDS:
         any_null = any_null | F.col(c).isNull()
     table_known = F.col("table_name").isin(*tables) if tables else F.lit(False)
-    return (
+    reason = (
         F.when(any_null, F.lit("null_field"))
         .when(~table_known, F.lit("unknown_table"))
         .when(~_pair_in(families), F.lit("unknown_family"))
     )
+    return reason if stored is None else reason.when(~_pair_in(stored), F.lit("missing_family"))
 
 
 def valid_writes(writes: DataFrame, families: list[tuple[str, str]]) -> DataFrame:
@@ -77,13 +80,15 @@ def valid_writes(writes: DataFrame, families: list[tuple[str, str]]) -> DataFram
     return writes.where(invalid_reason(families).isNull())
 
 
-def quarantine(writes: DataFrame, families: list[tuple[str, str]]) -> DataFrame:
-    """One row per distinct invalid write: ``write_id, reason``.
+def quarantine(
+    writes: DataFrame, families: list[tuple[str, str]], stored: list[tuple[str, str]] | None = None
+) -> DataFrame:
+    """One row per distinct write that cannot be stored: ``write_id, reason``.
 
     Replays share a write_id and are equal, so de-duplicating the two small
     columns suffices.
     """
-    reason = invalid_reason(families)
+    reason = invalid_reason(families, stored)
     return writes.select("write_id", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 

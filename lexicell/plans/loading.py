@@ -139,23 +139,24 @@ def stage_winners(writes: DataFrame, families: list[tuple[str, str]], folder: st
     return writes.sparkSession.read.parquet(folder)
 
 
+def stored_families(spark: SparkSession, database: str, families: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The ``(table, family)`` pairs of the declared tables as stored; missing tables are created first."""
+    catalog.create_tables(spark, database, families)
+    tables = sorted({t for t, _ in families})
+    return [(t, f) for t in tables for f in catalog.table_families(spark, database, t)]
+
+
 def apply_winning_cells(
-    spark: SparkSession,
-    database: str,
-    winners: DataFrame,
-    tables: list[str],
-    families: list[tuple[str, str]],
-    folder: str,
+    spark: SparkSession, database: str, winners: DataFrame, stored: list[tuple[str, str]], folder: str
 ) -> None:
-    """Upsert winning cells into ``tables``: replace or add cells, keep the rest.
+    """Upsert winning cells into the tables of ``stored``: replace or add cells, keep the rest.
 
-    Missing tables are created with their declared families first. Cells of
-    families a table lacks are not stored. Intermediate rows are staged below
-    ``folder``.
+    ``stored`` lists the families that the tables have; quarantining with the
+    same list reports the cells of all others. Intermediate rows are staged
+    below ``folder``.
     """
-    for table in tables:
-        catalog.create_table(spark, database, table, cells.families_of(families, table))
-        table_families = catalog.table_families(spark, database, table)
+    for table in sorted({t for t, _ in stored}):
+        table_families = [f for t, f in stored if t == table]
         new_rows = cells.rows_from_cells(winners.where(F.col("table_name") == table), table_families)
         catalog.upsert_wide_table(spark, database, table, new_rows, folder)
 
@@ -166,18 +167,17 @@ def apply_cell_writes(
     writes: DataFrame,
     families: list[tuple[str, str]],
     folder: str,
-    tables=CATALOG_TABLES,
 ) -> DataFrame:
-    """Apply a batch of cell writes to the catalogue tables.
+    """Apply a batch of cell writes to every declared table.
 
-    Invalid writes are saved under ``folder/quarantine`` and the winners under
-    ``folder/winners``; returns the quarantined writes.
+    Writes that cannot be stored are saved with their reason under
+    ``folder/quarantine`` and the winners under ``folder/winners``; returns the
+    quarantined writes.
     """
-    bad = save_result(cells.quarantine(writes, families), f"{folder}/quarantine")
+    stored = stored_families(spark, database, families)
+    bad = save_result(cells.quarantine(writes, families, stored), f"{folder}/quarantine")
     winners = stage_winners(writes, families, f"{folder}/winners")
-    declared = {t for t, _ in families}
-    targets = [t for t in tables if t in declared]
-    apply_winning_cells(spark, database, winners, targets, families, f"{folder}/tables")
+    apply_winning_cells(spark, database, winners, stored, f"{folder}/tables")
     return bad
 
 
@@ -205,14 +205,12 @@ def load_into(
 ) -> DataFrame:
     """Create the declared tables that are missing and load a batch of cell writes.
 
-    Returns every stored cell of the catalogue tables afterwards. Loading the
+    Returns every stored cell of the declared tables afterwards. Loading the
     same batch again leaves the tables as they are.
     """
     families = cells.declared_families(column_families)
-    catalog.create_tables(spark, database, families)
     apply_cell_writes(spark, database, writes, families, folder)
-    tables = [t for t in CATALOG_TABLES if catalog.table_exists(spark, database, t)]
-    return catalog.table_cells(spark, database, tables)
+    return catalog.table_cells(spark, database, sorted({t for t, _ in families}))
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +242,7 @@ def apply_movie_patches(
     spark: SparkSession, database: str, patches: DataFrame, folder: str, table: str = "movie"
 ) -> None:
     """Merge multi-family patches into ``table``; the highest patch id wins per cell."""
+    catalog.finish_replacement(spark, database, table)
     families = catalog.table_families(spark, database, table)
     catalog.upsert_wide_table(spark, database, table, patch_rows(patches, families), folder)
 

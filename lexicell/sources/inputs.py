@@ -15,6 +15,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def arriving_files(data_dir: str, name: str) -> str:
+    """A pattern for streaming table ``name``, be it one file or a folder of part files.
+
+    Spark streams a plain path only if it is a folder; a pattern may match either.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir``, optionally projected to ``columns``."""
     df = spark.read.parquet(table_path(data_dir, name))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicell.operators import cells
-from lexicell.plans.loading import apply_winning_cells
+from lexicell.plans.loading import apply_winning_cells, stored_families
 from lexicell.sources import catalog
 
 VERSION_COLUMNS = ["table_name", "row_key", "family", "qualifier", "value", "version"]
@@ -70,21 +70,19 @@ def cell_write_sink(
     database: str,
     families: list[tuple[str, str]],
     work_folder: str,
-    tables=("person", "movie"),
     versions_table: str = "cell_versions",
 ):
-    """A ``foreachBatch`` sink applying cell writes; invalid writes go to ``work_folder``."""
-    declared = {t for t, _ in families}
-    targets = [t for t in tables if t in declared]
+    """A ``foreachBatch`` sink applying cell writes; those that cannot be stored go to ``work_folder``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work_folder}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        _stage(cells.quarantine(batch, families), f"{folder}/quarantine")
+        stored = stored_families(spark, database, families)
+        _stage(cells.quarantine(batch, families, stored), f"{folder}/quarantine")
         winners = _stage(
             cells.latest_cells(batch, families).withColumnRenamed("seq", "version"), f"{folder}/winners"
         )
         effective = _stage(newer_than_stored(spark, database, versions_table, winners), f"{folder}/effective")
-        apply_winning_cells(spark, database, effective, targets, families, f"{folder}/tables")
+        apply_winning_cells(spark, database, effective, stored, f"{folder}/tables")
         record_versions(spark, database, versions_table, effective, f"{folder}/versions")
 
     return apply
@@ -97,6 +95,7 @@ def patch_sink(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         folder = f"{work_folder}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        catalog.finish_replacement(spark, database, table)
         families = catalog.table_families(spark, database, table)
         latest = cells.latest_patch_cells(batch, families).select(
             F.lit(table).alias("table_name"),
@@ -116,18 +115,12 @@ def patch_sink(
     return apply
 
 
-def parquet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_pattern=None):
-    """A streaming read of the Parquet files arriving at ``source``.
+def parquet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None):
+    """A streaming read of the Parquet files arriving at ``source``, a folder or a path pattern.
 
-    ``file_pattern`` keeps only files whose names match it (for a folder
-    that holds other tables too); the schema is taken from the files present.
+    The schema is taken from the files present.
     """
-    batch = spark.read
-    reader = spark.readStream
-    if file_pattern:
-        batch = batch.option("pathGlobFilter", file_pattern)
-        reader = reader.option("pathGlobFilter", file_pattern)
-    reader = reader.schema(batch.parquet(source).schema)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -140,10 +133,9 @@ def start_stream(
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_pattern: str | None = None,
 ):
     """Stream the Parquet files at ``source`` into ``sink`` with a checkpoint."""
-    stream = parquet_stream(spark, source, max_files_per_trigger, file_pattern)
+    stream = parquet_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)

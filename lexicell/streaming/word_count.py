@@ -40,7 +40,6 @@ def start_word_count_stream(
     work_folder: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_pattern: str | None = None,
 ):
     """Start counting the ``line`` column of Parquet files arriving at ``source``.
 
@@ -49,7 +48,7 @@ def start_word_count_stream(
     """
     from lexicell.streaming.upserts import parquet_stream
 
-    lines = parquet_stream(spark, source, max_files_per_trigger, file_pattern).select("line")
+    lines = parquet_stream(spark, source, max_files_per_trigger).select("line")
     counts = count_words(lines, "regex")
     writer = (
         counts.writeStream.outputMode("update")

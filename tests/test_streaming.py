@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexicell.operators import cells, words
-from lexicell.plans import loading
+from lexicell.plans import loading, streams
 from lexicell.sources import catalog, inputs
 from lexicell.streaming import upserts
 from lexicell.streaming.word_count import start_word_count_stream
@@ -97,3 +97,19 @@ def test_patch_stream_matches_batch_merge(spark, small_dir, scratch):
     loading.apply_movie_patches(spark, ref, patches, os.path.join(scratch, "ref"))
     want = {r["row_key"]: tuple(r)[1:] for r in catalog.read(spark, ref, "movie").collect()}
     assert got == want
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+    for name in ("text_lines", "cell_writes", "movie_patches", "movie", "person", "column_families"):
+        table = inputs.read_table(spark, small_dir, name)
+        table.repartition(3).write.parquet(inputs.table_path(scratch, name))
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    counted = words.count_words(inputs.text_lines(spark, small_dir), "regex")
+    assert rows(streams.streaming_word_count(spark, scratch, max_files=2)) == rows(counted)
+    assert rows(streams.streaming_cell_upsert(spark, scratch, max_files=2)) == rows(loading.upsert_cells(spark, small_dir))
+    patched = streams.streaming_patch_upsert(spark, scratch, max_files=2)
+    merged = loading.upsert_movie_patches(spark, small_dir)
+    assert {r["row_key"]: tuple(r)[1:] for r in patched.collect()} == {r["row_key"]: tuple(r)[1:] for r in merged.collect()}

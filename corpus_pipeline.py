@@ -30,11 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the byte strings that earlier documents hold; documents with nothing left go."""
-    cut = suffix_dedup.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text")
+    row = ["doc_id", "text_sha256"]
+    cut = suffix_dedup.remove_repeats(docs).where("n_removed > 0").select(*row, "kept_text").dropDuplicates(row)
     text = F.coalesce("kept_text", "text")
     columns = [{"text": text, "n_chars": F.length(text).cast("long")}.get(c, F.col(c)).alias(c) for c in docs.columns]
     left = F.col("kept_text").isNull() | (F.length(F.trim("kept_text")) > 0)
-    return docs.join(cut, "doc_id", "left").where(left).select(columns)
+    return docs.withColumn("text_sha256", F.sha2("text", 256)).join(cut, row, "left").where(left).select(columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -221,9 +221,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents without the near-duplicates of one with a smaller id, with all their columns."""
+    """The documents without the near-duplicates of one with a smaller id, with all their columns.
+
+    Of rows that repeat a document's id and text one stays.
+    """
     kept = near_duplicates(docs, percent).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ BUCKETS_PER_GROUP = 4
 STRETCH_SCHEMA = "bucket long, part int, docs binary, starts binary, counts binary, lots binary, text binary"
 SPAN_SCHEMA = "part int, starts binary, counts binary"
 RESULT_SCHEMA = (
-    "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
+    "doc_id long, text_sha256 string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 )
 
 
@@ -117,7 +117,8 @@ def equal_neighbours(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndar
 def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Each document without the ``width``-byte strings that documents with smaller ids hold.
 
-    Columns: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
+    Columns: ``doc_id``, ``text_sha256`` (of the text as it came, to tell rows
+    with the same id apart), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``kept_sha256`` and ``kept_text``. Where a removal splits a
     multi-byte character, ``kept_text`` drops the broken rest of it;
     ``kept_sha256`` is taken of the remaining bytes as they are.
@@ -141,7 +142,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
         size = count + width - 1
         first = windows.fold_stretches(data, start, size)
         # A stretch that an earlier document of this group holds too goes whole, whatever others hold.
-        repeated = doc[first] != doc
+        repeated = ids[doc[first]] != ids[doc]
         part = key[0].as_py()
 
         lot = (hashes & np.uint64(255)).astype(np.uint8)
@@ -238,6 +239,7 @@ def _kept(ids, data, offsets, removed) -> pa.Table:
     return pa.table(
         {
             "doc_id": pa.array(ids, pa.int64()),
+            "text_sha256": pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])], pa.string()),
             "n_bytes": pa.array(np.diff(offsets)),
             "n_removed": pa.array(np.diff(before[offsets])),
             "n_spans": pa.array(np.diff(spans[offsets])),
@@ -250,4 +252,4 @@ def _kept(ids, data, offsets, removed) -> pa.Table:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier documents hold."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return remove_repeats(docs).drop("kept_text")
+    return remove_repeats(docs).drop("text_sha256", "kept_text")

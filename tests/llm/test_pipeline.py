@@ -31,3 +31,21 @@ def test_stages(spark, scratch):
     assert {r.doc_id for r in docs.collect()} == set(range(206)) - gone
     assert docs.where("doc_id = 202").first().text.strip() == texts[202].removesuffix(shared).strip()
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(206)) - gone
+
+
+def test_repeated_rows(spark, scratch):
+    """Made-up documents: one in two equal rows, and one id with two texts that share a passage with an earlier document."""
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    shared, ends = prose(20), [prose(60), prose(60)]
+    rows = [(1, prose(60)), (2, prose(60) + " " + shared), *[(3, end + " " + shared) for end in ends], (4, None), (4, None)]
+    rows += [rows[0], *[(i, prose(30) + " Grobnik" * (i % 2)) for i in range(10, 60)]]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    labels = [(i, 1, int(i >= 10 and i % 2)) for i in [1, 2, 3, *range(10, 60)]]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(scratch + "/labels.parquet")
+    spark.createDataFrame([(1, prose(40))], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+    left = sorted((r.doc_id, (r.text or "").strip()) for r in docs.where("doc_id < 10").collect())
+    assert left == sorted([rows[0], rows[1], *[(3, end) for end in ends], (4, "")])

@@ -49,3 +49,10 @@ def test_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_with_the_same_id_keep_their_text(spark):
+    text = " ".join(str(n * n) for n in range(40))
+    df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    left = sorted((r.doc_id, r.kept_text) for r in remove_repeats(df).collect())
+    assert left == [(1, text), (1, text), (2, "")]

@@ -4,8 +4,9 @@ A word goes when a window of ``width`` consecutive words that covers it also
 starts anywhere else, in the same document or another.
 :mod:`lexicell.llm.windows` finds the anchors of windows that may repeat. An
 anchor whose surroundings are the same wherever it occurs settles itself: all
-its windows repeat. The stretches around the other shared anchors are dealt
-to reference shards by anchor. Each shard builds a suffix automaton of its
+its windows repeat. Windows whose anchor has very many different surroundings
+are counted by prints of their whole content. The stretches around the other
+shared anchors are dealt to reference shards by anchor. Each shard builds a suffix automaton of its
 stretches and streams them through it again for matching statistics: how long
 a match ends at each word, and how often the last ``width`` words occur.
 
@@ -43,9 +44,9 @@ GRAM = 8
 GROUP_BYTES = 8 << 20
 
 ANCHOR_SCHEMA = "bucket long, part int, anchors binary, around binary"
-SHARED_SCHEMA = "part int, anchors binary, settled binary"
+SHARED_SCHEMA = "part int, anchors binary, kinds binary"
 STRETCH_SCHEMA = "bucket long, part int, starts binary, counts binary, copies binary, lots binary, words binary"
-SPAN_SCHEMA = "part int, starts binary, counts binary"
+COMPARED, SETTLED, HOT = range(3)
 RESULT_SCHEMA = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
 
 
@@ -128,7 +129,7 @@ def _stretch_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Return to each group its anchors that occur again, and whether their surroundings never differ."""
+    """Return to each group its anchors that occur again, and whether their surroundings never differ or very often."""
     rows = [np.frombuffer(x, dtype=np.uint64) for x in table["anchors"].to_pylist()]
     packed, around = np.concatenate(rows), read_longs(table["around"], np.uint64)
     key = packed >> np.uint64(1)
@@ -136,22 +137,29 @@ def _shared(table: pa.Table) -> pa.Table:
     begins, ends = runs_of_equal(key[order])
     again = np.add.reduceat((packed[order] & np.uint64(1)).astype(np.int64) + 1, begins) > 1
     alike = np.minimum.reduceat(around[order], begins) == np.maximum.reduceat(around[order], begins)
-    shared, settled = np.zeros(len(key), dtype=bool), np.zeros(len(key), dtype=bool)
+    kind = np.where(alike, SETTLED, np.where(ends - begins >= windows.HOT, HOT, COMPARED))
+    shared, kinds = np.zeros(len(key), dtype=bool), np.zeros(len(key), dtype=np.uint8)
     shared[order] = np.repeat(again, ends - begins)
-    settled[order] = np.repeat(alike, ends - begins)
+    kinds[order] = np.repeat(kind, ends - begins)
     out, at = [], 0
     for part, row in zip(table["part"].to_pylist(), rows):
         mine = at + np.flatnonzero(shared[at : at + len(row)])
         at += len(row)
         if len(mine):
-            out.append({"part": part, "anchors": key[mine].tobytes(), "settled": settled[mine].tobytes()})
+            out.append({"part": part, "anchors": key[mine].tobytes(), "kinds": kinds[mine].tobytes()})
     return pa.Table.from_pylist(out, schema=arrow_schema(SHARED_SCHEMA))
 
 
+def _repeated_prints(table: pa.Table) -> pa.Table:
+    """Windows whose print came from several groups, returned to them."""
+    order, _, sizes = windows.equal_prints(read_longs(table["words"], np.uint64).reshape(-1, 2))
+    again = np.zeros(len(order), dtype=bool)
+    again[order] = np.repeat(sizes > 1, sizes)
+    return windows.returned_windows(table, read_longs(table["starts"]), again)
+
+
 def _repeats(table: pa.Table, width: int) -> pa.Table:
     """Windows of single stretches that the shard holds at least twice, returned to their groups."""
-    if table["bucket"][0].as_py() < 0:
-        return table.select(["part", "starts", "counts"])
     starts, counts, copies = (read_longs(table[c]) for c in ("starts", "counts", "copies"))
     lots, words = read_longs(table["lots"], np.uint8), read_longs(table["words"], np.uint64)
     row = np.repeat(np.arange(len(table)), [len(x) for x in table["lots"].to_pylist()])
@@ -174,7 +182,7 @@ def _repeats(table: pa.Table, width: int) -> pa.Table:
         if positions:
             first, count = windows.runs_of(np.sort(np.array(positions, dtype=np.int64)))
             out.append({"part": part, "starts": longs(first), "counts": longs(count)})
-    return pa.Table.from_pylist(out, schema=arrow_schema(SPAN_SCHEMA))
+    return pa.Table.from_pylist(out, schema=arrow_schema(windows.SPAN_SCHEMA))
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -201,7 +209,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
         key, around = key[order], around[order]
         begins, ends = runs_of_equal(key ^ mix(around))
         packed, around = (key[begins] << np.uint64(1)) | (ends - begins > 1), around[begins]
-        order, present, cuts = split_by_bucket(packed, groups)
+        # Anchors are the smallest of many hashes; mixing deals them evenly.
+        order, present, cuts = split_by_bucket(mix(packed >> np.uint64(1)), groups)
         packed, around = packed[order], around[order]
         part = table["part"][0].as_py()
         out = [
@@ -210,29 +219,51 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
         ]
         return pa.Table.from_pylist(out, schema=arrow_schema(ANCHOR_SCHEMA))
 
+    def printed(part: int, words: np.ndarray, at: np.ndarray) -> list[dict]:
+        """One of each different window by its print, and those that this group holds several times."""
+        prints = windows.window_prints(words, at, width)
+        order, begins, sizes = windows.equal_prints(prints)
+        first, count = windows.runs_of(np.sort(at[order[np.repeat(sizes > 1, sizes)]]))
+        out = [{"bucket": -1 - part, "part": part, "starts": longs(first), "counts": longs(count)}]
+        one = order[begins]
+        by, present, cuts = split_by_bucket(prints[one, 0], groups)
+        for bucket, a, b in zip(present, cuts, cuts[1:]):
+            mine = one[by[a:b]]
+            out.append({"bucket": groups + int(bucket), "part": part, "starts": longs(at[mine]), "words": prints[mine].tobytes()})
+        return out
+
+    def repeats(table: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        if bucket < 0:
+            return table.select(["part", "starts", "counts"])
+        return _repeated_prints(table) if bucket >= groups else _repeats(table, width)
+
     def stretches(key, table: pa.Table, shared: pa.Table) -> pa.Table:
         out, part = [], key[0].as_py()
         *_, offsets, words = read(table)
         start, count, hashes, _ = windows.anchor_runs(words, offsets, width, gram)
-        known, settled = read_longs(shared["anchors"], np.uint64), read_longs(shared["settled"], bool)
+        known, kinds = read_longs(shared["anchors"], np.uint64), read_longs(shared["kinds"], np.uint8)
         if len(known) and len(hashes):
             known, at = np.unique(known, return_index=True)
-            settled = settled[at]
+            kinds = kinds[at]
             mine = hashes >> np.uint64(1)
             at = np.minimum(np.searchsorted(known, mine), len(known) - 1)
             match = known[at] == mine
-            certain = match & settled[at]
+            certain = match & (kinds[at] == SETTLED)
             if certain.any():
                 out.append({"bucket": -1 - part, "part": part, "starts": longs(start[certain]), "counts": longs(count[certain])})
             chosen = np.flatnonzero(match & ~certain)
-            start, count, hashes = start[chosen], count[chosen], hashes[chosen]
+            start, count, hashes, hot = start[chosen], count[chosen], hashes[chosen], kinds[at[chosen]] == HOT
             first = windows.fold_stretches(words, start, count + width - 1)
             copies = np.bincount(first, minlength=len(first))
             several = copies[first] > 1
             if several.any():
                 out.append({"bucket": -1 - part, "part": part, "starts": longs(start[several]), "counts": longs(count[several])})
-            keep = np.flatnonzero(copies)
-            order, present, cuts = split_by_bucket(hashes[keep], groups)
+            spread = (copies > 0) & hot
+            if spread.any():
+                out += printed(part, words, windows.windows_in(start[spread], count[spread]))
+            keep = np.flatnonzero((copies > 0) & ~hot)
+            order, present, cuts = split_by_bucket(mix(hashes[keep]), groups)
             keep = keep[order]
             lots = (hashes & np.uint64(255)).astype(np.uint8)
             for bucket, a, b in zip(present, cuts, cuts[1:]):
@@ -259,7 +290,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
     found = grouped.applyInArrow(anchors, ANCHOR_SCHEMA)
     shared = found.groupBy("bucket").applyInArrow(_shared, SHARED_SCHEMA)
     cut_out = grouped.cogroup(shared.groupBy("part")).applyInArrow(stretches, STRETCH_SCHEMA)
-    spans = cut_out.groupBy("bucket").applyInArrow(lambda table: _repeats(table, width), SPAN_SCHEMA)
+    spans = cut_out.groupBy("bucket").applyInArrow(repeats, windows.SPAN_SCHEMA)
     return grouped.cogroup(spans.groupBy("part")).applyInArrow(cut, RESULT_SCHEMA)
 
 

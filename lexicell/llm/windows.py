@@ -13,7 +13,10 @@ neighbouring windows mostly share one. Two exchanges follow:
    exact matcher sees all windows with that anchor together.
 
 Folding means that a passage held by a third of all documents arrives once
-per group of documents, never once per document.
+per group of documents, never once per document. A short common line inside
+different texts does not fold. Where an anchor has ``HOT`` or more different
+surroundings, its windows meet by a 128-bit print of their whole content
+instead, so different surroundings spread over all buckets.
 """
 
 from __future__ import annotations
@@ -25,9 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicell.llm.textarrays import gram_hashes, split_by_bucket
+from lexicell.llm.textarrays import arrow_schema, gram_hashes, longs, mix, split_by_bucket
 
 CHUNK = 1 << 17
+HOT = 255
+SPAN_SCHEMA = "part int, starts binary, counts binary"
 _POSITION_BITS = np.uint64(20)
 
 
@@ -156,6 +161,43 @@ def fold_stretches(units: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     return np.where(same, first, np.arange(len(starts)))
 
 
+def windows_in(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first unit of every window in the given runs."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def window_prints(units: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Two independent 64-bit hashes of each window ``units[at:at + width]``, side by side."""
+    prints = np.zeros((2, len(at)), dtype=np.uint64)
+    for k in range(width):
+        unit = units[at + k].astype(np.uint64) + np.uint64(1)
+        prints[0] = prints[0] * np.uint64(0xD6E8FEB86659FD93) + unit
+        prints[1] = (prints[1] ^ unit) * np.uint64(0x9E3779B97F4A7C15)
+        prints[1] ^= prints[1] >> np.uint64(32)
+    return np.stack([mix(prints[0]), prints[1]], axis=1)
+
+
+def equal_prints(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal prints together, where each run of them begins, and its size."""
+    order = np.lexsort((prints[:, 1], prints[:, 0]))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (prints[order[1:]] != prints[order[:-1]]).any(axis=1)
+    begins = np.flatnonzero(new)
+    return order, begins, np.diff(np.append(begins, len(order)))
+
+
+def returned_windows(table: pa.Table, starts: np.ndarray, marked: np.ndarray) -> pa.Table:
+    """The marked ones of the windows that ``table`` lists in ``starts``, as runs for their groups."""
+    out, at = [], 0
+    for part, row in zip(table["part"].to_pylist(), table["starts"].to_pylist()):
+        end = at + len(row) // 8
+        first, count = runs_of(np.sort(starts[at:end][marked[at:end]]))
+        if len(first):
+            out.append({"part": part, "starts": longs(first), "counts": longs(count)})
+        at = end
+    return pa.Table.from_pylist(out, schema=arrow_schema(SPAN_SCHEMA))
+
+
 def runs_of(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ascending integers as runs of consecutive ones: ``(starts, counts)``."""
     if not len(positions):

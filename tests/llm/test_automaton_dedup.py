@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
+from lexicell.llm import automaton_dedup, windows
 from lexicell.llm.automaton_dedup import remove_repeats
 
 
@@ -46,3 +49,21 @@ def test_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_common_line_spreads_over_automata(spark, monkeypatch):
+    """Made-up texts around one line; some hold more of each other than that."""
+    rng = random.Random(6)
+    prose = lambda n: " ".join(str(rng.randrange(10**5)) for _ in range(n))
+    line, more = prose(20), [prose(12) for _ in range(100)]
+    docs = [(i, f"{prose(20)} {rng.choice(more)} {line} {rng.choice(more)} {prose(20)}") for i in range(1500)]
+    inner, most = automaton_dedup._repeats, 2 * windows.HOT
+
+    def bounded(table, width):
+        lots = np.frombuffer(b"".join(table["lots"].to_pylist()), np.uint8)
+        assert np.bincount(lots).max() < most
+        return inner(table, width)
+
+    monkeypatch.setattr(automaton_dedup, "_repeats", bounded)
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in rows) == brute_force(docs, 35)

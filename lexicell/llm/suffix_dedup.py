@@ -6,7 +6,8 @@ that can be equal together in one bucket. Each bucket then builds a suffix
 array in two stages: only suffixes smaller than their successor are sorted
 directly, the others are induced by scanning the buckets of first bytes in
 ascending order. Adjacent suffixes whose common prefix reaches ``width`` bytes
-are equal strings, and the smallest document id among them decides.
+are equal strings, and the smallest document id among them decides. Strings
+around an anchor with very many surroundings meet by 128-bit prints instead.
 
 Documents with a null or empty text have nothing to remove. Of equal
 documents the one with the smallest id stays whole. Repeats inside a single
@@ -28,6 +29,7 @@ from lexicell.llm import windows
 from lexicell.llm.textarrays import (
     arrow_schema,
     longs,
+    mix,
     read_longs,
     runs_of_equal,
     sorted_texts,
@@ -43,7 +45,6 @@ ARRAY_BYTES = 2 << 20
 BUCKETS_PER_GROUP = 4
 
 STRETCH_SCHEMA = "bucket long, part int, docs binary, starts binary, counts binary, lots binary, text binary"
-SPAN_SCHEMA = "part int, starts binary, counts binary"
 RESULT_SCHEMA = (
     "doc_id long, text_sha256 string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 )
@@ -127,6 +128,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
     groups = windows.group_count(docs, group_bytes)
     texts = windows.grouped_texts(docs.where(F.col("doc_id").isNotNull()), groups)
     grouped = texts.groupBy("part")
+    buckets = BUCKETS_PER_GROUP * groups
 
     def anchors(table: pa.Table) -> pa.Table:
         _, data, offsets = sorted_texts(table)
@@ -137,7 +139,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
         out = {name: [] for name in ("bucket", "part", "docs", "starts", "counts", "lots", "text")}
         ids, data, offsets = sorted_texts(table)
         start, count, hashes, doc = windows.anchor_runs(data, offsets, width, gram)
-        chosen = windows.runs_with_shared_anchors(hashes, shared)
+        chosen, hot = windows.runs_with_shared_anchors(hashes, shared)
         start, count, hashes, doc = start[chosen], count[chosen], hashes[chosen], doc[chosen]
         size = count + width - 1
         first = windows.fold_stretches(data, start, size)
@@ -153,8 +155,20 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
 
         if repeated.any():
             add(-1 - part, ids[doc[repeated]], start[repeated], count[repeated])
-        keep = np.flatnonzero(~repeated)
-        order, present, begins = split_by_bucket(hashes[keep], BUCKETS_PER_GROUP * groups)
+        spread = hot & ~repeated
+        if spread.any():
+            at, owner = windows.windows_in(start[spread], count[spread]), np.repeat(ids[doc[spread]], count[spread])
+            prints = windows.window_prints(data, at, width)
+            later = _held_earlier(prints, owner)
+            gone, windows_gone = windows.runs_of(at[later])
+            add(-1 - part, [], gone, windows_gone)
+            at, owner, prints = at[~later], owner[~later], prints[~later]
+            order, present, begins = split_by_bucket(prints[:, 0], buckets)
+            for bucket, a, b in zip(present, begins, begins[1:]):
+                mine = order[a:b]
+                add(buckets + int(bucket), owner[mine], at[mine], [], text=prints[mine].tobytes())
+        keep = np.flatnonzero(~repeated & ~hot)
+        order, present, begins = split_by_bucket(mix(hashes[keep]), buckets)
         keep = keep[order]
         for bucket, a, b in zip(present, begins, begins[1:]):
             rows = keep[a:b]
@@ -164,8 +178,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
         return pa.table(out, schema=arrow_schema(STRETCH_SCHEMA))
 
     def repeats(table: pa.Table) -> pa.Table:
-        if table["bucket"][0].as_py() < 0:
+        bucket = table["bucket"][0].as_py()
+        if bucket < 0:
             return table.select(["part", "starts", "counts"])
+        if bucket >= buckets:
+            later = _held_earlier(read_longs(table["text"], np.uint64).reshape(-1, 2), read_longs(table["docs"]))
+            return windows.returned_windows(table, read_longs(table["starts"]), later)
         return _repeats_in_bucket(table, width)
 
     def cut(key, table: pa.Table, spans: pa.Table) -> pa.Table:
@@ -176,10 +194,18 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
     found = grouped.applyInArrow(anchors, windows.ANCHOR_SCHEMA)
     shared = found.groupBy("bucket").applyInArrow(windows.shared_anchors, windows.SHARED_SCHEMA)
     cut_out = grouped.cogroup(shared.groupBy("part")).applyInArrow(stretches, STRETCH_SCHEMA)
-    spans = cut_out.groupBy("bucket").applyInArrow(repeats, SPAN_SCHEMA)
+    spans = cut_out.groupBy("bucket").applyInArrow(repeats, windows.SPAN_SCHEMA)
     return grouped.cogroup(spans.groupBy("part")).applyInArrow(cut, RESULT_SCHEMA)
 
 
+def _held_earlier(prints: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which windows have the print of one in a document with a smaller id."""
+    order, begins, sizes = windows.equal_prints(prints)
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = docs[order] > np.repeat(np.minimum.reduceat(docs[order], begins), sizes)
+    return later
+
+
 def _repeats_in_bucket(table: pa.Table, width: int) -> pa.Table:
     """The windows of one bucket that a smaller document id holds too, as runs per group.
 
@@ -205,7 +231,7 @@ def _repeats_in_bucket(table: pa.Table, width: int) -> pa.Table:
     for a, b in zip(*runs_of_equal(row[stretch])):
         at = stretch[a:b]
         out.append({"part": parts[row[at[0]]], "starts": longs(starts[at] + first[a:b]), "counts": longs(count[a:b])})
-    return pa.Table.from_pylist(out, schema=arrow_schema(SPAN_SCHEMA))
+    return pa.Table.from_pylist(out, schema=arrow_schema(windows.SPAN_SCHEMA))
 
 
 def _repeats_among(texts, begins, counts, docs, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ neighbouring windows mostly share one. Two exchanges follow:
 
 Folding means that a passage held by a third of all documents arrives once
 per group of documents, never once per document. A short common line inside
-different texts does not fold. Where an anchor has ``HOT`` or more different
+different texts does not fold. Where an anchor has ``HOT`` or more
 surroundings, its windows meet by a 128-bit print of their whole content
 instead, so different surroundings spread over all buckets.
 """
@@ -28,12 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicell.llm.textarrays import arrow_schema, gram_hashes, longs, mix, split_by_bucket
+from lexicell.llm.textarrays import arrow_schema, gram_hashes, longs, mix, runs_of_equal, split_by_bucket
 
 CHUNK = 1 << 17
 HOT = 255
 SPAN_SCHEMA = "part int, starts binary, counts binary"
 _POSITION_BITS = np.uint64(20)
+_TIMES_BITS = np.uint64(8)
 
 
 def group_count(docs: DataFrame, group_bytes: int) -> int:
@@ -86,14 +87,15 @@ def anchor_runs(units: np.ndarray, offsets: np.ndarray, width: int, gram: int) -
 
 
 def anchor_rows(part: int, hashes: np.ndarray, buckets: int) -> pa.Table:
-    """A group's distinct anchors by bucket; the lowest bit says whether the group holds it twice."""
-    key = np.sort(hashes >> np.uint64(1))
+    """A group's distinct anchors by bucket; the lowest byte says how often the group holds it, up to ``HOT``."""
+    key = np.sort(hashes >> _TIMES_BITS)
     first = np.ones(len(key), dtype=bool)
     first[1:] = key[1:] != key[:-1]
     at = np.flatnonzero(first)
-    twice = (np.diff(np.append(at, len(key))) > 1).astype(np.uint64)
-    packed = (key[at] << np.uint64(1)) | twice
-    order, present, begins = split_by_bucket(packed, buckets)
+    times = np.minimum(np.diff(np.append(at, len(key))), HOT).astype(np.uint64)
+    packed = (key[at] << _TIMES_BITS) | times
+    # Anchors are the smallest of many hashes; mixing deals them evenly.
+    order, present, begins = split_by_bucket(mix(key[at]), buckets)
     packed = packed[order]
     return pa.table(
         {
@@ -108,18 +110,19 @@ ANCHOR_SCHEMA = "bucket long, part int, anchors binary"
 
 
 def shared_anchors(table: pa.Table) -> pa.Table:
-    """Of the anchors sent to one bucket, return to each group those that occur more than once."""
+    """Of the anchors sent to one bucket, return to each group those that occur more than once.
+
+    The lowest bit says whether an anchor occurs ``HOT`` times or more.
+    """
     rows = [np.frombuffer(x, dtype=np.uint64) for x in table["anchors"].to_pylist()]
     packed = np.concatenate(rows)
-    key = packed >> np.uint64(1)
+    key, times = packed >> _TIMES_BITS, (packed & np.uint64(HOT)).astype(np.int64)
     order = np.argsort(key)
-    ordered = key[order]
-    again = (packed[order] & np.uint64(1)).astype(bool)
-    same = ordered[1:] == ordered[:-1]
-    again[1:] |= same
-    again[:-1] |= same
-    shared = np.zeros(len(key), dtype=bool)
-    shared[order] = again
+    begins, ends = runs_of_equal(key[order])
+    total = np.zeros(len(key), dtype=np.int64)
+    total[order] = np.repeat(np.add.reduceat(times[order], begins), ends - begins)
+    shared = total > 1
+    key = (key << _TIMES_BITS) | (total >= HOT)
     ends = np.cumsum([len(r) for r in rows])
     found = [key[e - len(r) : e][shared[e - len(r) : e]].tobytes() for r, e in zip(rows, ends)]
     keep = pa.array([i for i, x in enumerate(found) if x], pa.int64())
@@ -129,15 +132,16 @@ def shared_anchors(table: pa.Table) -> pa.Table:
 SHARED_SCHEMA = "part int, anchors binary"
 
 
-def runs_with_shared_anchors(hashes: np.ndarray, table: pa.Table) -> np.ndarray:
-    """Indexes of the runs whose anchor is among those returned to this group."""
+def runs_with_shared_anchors(hashes: np.ndarray, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the runs whose anchor is among those returned to this group, and whether it is a hot one."""
     known = [np.frombuffer(x, dtype=np.uint64) for x in table["anchors"].to_pylist()]
     if not known or not len(hashes):
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
     known = np.sort(np.concatenate(known))
-    key = hashes >> np.uint64(1)
-    at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-    return np.flatnonzero(known[at] == key)
+    anchors, key = known >> _TIMES_BITS, hashes >> _TIMES_BITS
+    at = np.minimum(np.searchsorted(anchors, key), len(known) - 1)
+    chosen = np.flatnonzero(anchors[at] == key)
+    return chosen, (known[at[chosen]] & np.uint64(1)).astype(bool)
 
 
 def fold_stretches(units: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

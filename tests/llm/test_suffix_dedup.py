@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+
+from lexicell.llm import suffix_dedup, windows
 from lexicell.llm.suffix_dedup import remove_repeats
 
 
@@ -56,3 +59,28 @@ def test_rows_with_the_same_id_keep_their_text(spark):
     df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     left = sorted((r.doc_id, r.kept_text) for r in remove_repeats(df).collect())
     assert left == [(1, text), (1, text), (2, "")]
+
+
+def test_common_line_spreads_over_suffix_arrays(spark, monkeypatch):
+    """Made-up texts around one line; some hold more of each other than that."""
+    rng = random.Random(6)
+    prose = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    line, more = prose(30), [prose(15) for _ in range(100)]
+    docs = [(i, prose(40) + rng.choice(more) + line + rng.choice(more) + prose(40)) for i in range(1500)]
+    inner, most = suffix_dedup._repeats_in_bucket, 2 * windows.HOT
+
+    def bounded(table, width):
+        lots = np.frombuffer(b"".join(table["lots"].to_pylist()), np.uint8)
+        assert np.bincount(lots).max() < most
+        return inner(table, width)
+
+    monkeypatch.setattr(suffix_dedup, "_repeats_in_bucket", bounded)
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == brute_force(docs, 50)
+
+
+def test_anchors_are_dealt_evenly():
+    data = np.random.default_rng(7).integers(97, 123, 200000, dtype=np.uint8)
+    _, _, hashes, _ = windows.anchor_runs(data, np.array([0, len(data)]), 50, 16)
+    sizes = [len(x.as_py()) for x in windows.anchor_rows(0, hashes, 32)["anchors"]]
+    assert len(sizes) == 32 and max(sizes) < 2 * min(sizes)

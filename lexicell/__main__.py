@@ -13,13 +13,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lexicell.plans import catalog, loading, streams, text
+from lexicell.plans import catalog, changes, loading, stored, streams, text
 
 
 def jobs() -> dict:
     """Every job taking ``(spark, data_dir)``, by name."""
     found = {}
-    for module in (text, catalog, loading, streams):
+    for module in (text, catalog, loading, changes, stored, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):

@@ -32,6 +32,9 @@ REGEX_WS = r"[ \t\n\x0B\f\r]"
 # Token characters of the delimiter rule: anything but space, tab, LF, CR, FF.
 DELIMS_TOKEN = r"[^ \t\n\r\f]+"
 
+# Words as people read them: letters of any script with their marks, and decimal digits.
+LETTER_WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
 RULES = ("regex", "delims", "space")
 
 
@@ -118,3 +121,8 @@ def utf16_length(word: Column | str) -> Column:
 def code_points(word: Column | str) -> Column:
     """The Unicode code points of ``word`` as one-character strings."""
     return F.regexp_extract_all(_col(word), F.lit("(?s)."), 0)
+
+
+def letter_words(text: Column | str) -> Column:
+    """The lower-cased runs of letters, combining marks and decimal digits in ``text``."""
+    return F.transform(F.regexp_extract_all(_col(text), F.lit(LETTER_WORD), 0), F.lower)

@@ -91,3 +91,29 @@ def separation_degrees(movies: DataFrame, source: str = "1") -> DataFrame:
             return reached.select("person_id", F.col("degree").cast("int").alias("degree"))
         reached = grown
         degree += 1
+
+
+def actor_influence(movies: DataFrame, rounds: int = 20, follow: float = 0.85) -> DataFrame:
+    """How central each actor is among those who share movies: ``person_id, n_movies, score``.
+
+    Scores start equal. In each round every actor splits its score over its
+    movies and every movie splits what it got over its cast; ``follow`` of that
+    and an equal share of the rest make the new score. Scores always sum to 1.
+    Both splits are sums that tasks combine before the shuffle, so neither an
+    actor with very many movies nor a huge cast gathers in one task.
+    """
+    edges = acted_in(movies).where(F.col("person_id").isNotNull())
+    sizes = edges.groupBy("row_key").agg(F.count(F.lit(1)).alias("cast_size"))
+    edges = checkpoint(edges.join(sizes, "row_key"))
+    degrees = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_movies"))
+    scores = checkpoint(degrees)
+    equal = 1.0 / max(1, scores.count())
+    scores = scores.withColumn("score", F.lit(equal))
+    for _ in range(rounds):
+        given = edges.join(scores.select("person_id", (F.col("score") / F.col("n_movies")).alias("part")), "person_id")
+        shares = given.groupBy("row_key").agg((F.sum("part") / F.first("cast_size")).alias("share"))
+        received = edges.select("row_key", "person_id").join(shares, "row_key").groupBy("person_id")
+        received = received.agg(F.count(F.lit(1)).alias("n_movies"), F.sum("share").alias("received"))
+        score = F.lit((1 - follow) * equal) + F.lit(follow) * F.col("received")
+        scores = checkpoint(received.select("person_id", "n_movies", score.alias("score")))
+    return scores

@@ -256,6 +256,57 @@ def person_profiles(people: DataFrame) -> DataFrame:
     )
 
 
+def credit_facts(movies: DataFrame, people: DataFrame) -> DataFrame:
+    """One typed row per role and per directing credit, with the movie's and the person's properties.
+
+    Missing properties and ids without a stored person give NULLs, never a lost row.
+    """
+    entries = F.concat(
+        F.transform(
+            F.map_entries("actors"),
+            lambda e: F.struct(F.lit("actors").alias("family"), e["key"].alias("qualifier"), e["value"].alias("person_id")),
+        ),
+        F.transform(
+            F.map_keys("directors"),
+            lambda k: F.struct(F.lit("directors").alias("family"), k.alias("qualifier"), k.alias("person_id")),
+        ),
+    )
+    roles = movies.select(
+        "row_key",
+        prop("m_properties", "m_name").alias("m_name"),
+        normalise_genre(prop("m_properties", "genre")).alias("genre"),
+        usable_runtime(prop("m_properties", "runtime")).alias("runtime"),
+        parse_dmy(prop("m_properties", "first_night")).alias("release_date"),
+        F.inline(entries),
+    )
+    known = people.select(
+        F.col("row_key").alias("person_id"),
+        prop("p_properties", "person_name").alias("person_name"),
+        prop("p_properties", "sex").alias("sex"),
+        parse_dmy(prop("p_properties", "born")).alias("born_date"),
+    )
+    return roles.join(known, "person_id", "left").select(
+        "row_key", "family", "qualifier", "person_id", "m_name", "genre", "runtime", "release_date",
+        "person_name", "sex", "born_date",
+    )
+
+
+def current_director_names(movies: DataFrame, people: DataFrame) -> DataFrame:
+    """Director names in movies that differ from the stored person's: ``row_key, directors``.
+
+    Each map holds only the entries to change. A person's name counts unless it
+    is missing, blank or a date that was written over the name.
+    """
+    name = prop("p_properties", "person_name")
+    usable = people.where(name.rlike(r"[^\s\p{Z}]") & parse_dmy(name).isNull())
+    names = usable.select(F.col("row_key").alias("person_id"), name.alias("person_name"))
+    directed = movies.select("row_key", F.explode("directors").alias("person_id", "director_name"))
+    stale = directed.join(names, "person_id").where(~F.col("director_name").eqNullSafe(F.col("person_name")))
+    return stale.groupBy("row_key").agg(
+        F.map_from_entries(F.collect_set(F.struct("person_id", "person_name"))).alias("directors")
+    )
+
+
 def project_cells(movies: DataFrame, qualifiers=STANDARD_PROPERTIES, family: str = "m_properties") -> DataFrame:
     """The row key and the named cells of one family as columns."""
     return movies.select("row_key", *[prop(family, q).alias(q) for q in qualifiers])

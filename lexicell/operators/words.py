@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexicell.functions.tokens import code_points, explode_tokens, token_array
+from lexicell.functions.tokens import code_points, explode_tokens, letter_words, token_array
 
 
 def tokenize(lines: DataFrame, rule: str = "regex", keep=("path", "offset"), line_col: str = "line") -> DataFrame:
@@ -117,3 +117,23 @@ def file_text_stats(lines: DataFrame) -> DataFrame:
         F.sum("tokens").cast("bigint").alias("n_tokens"),
         F.max("chars").cast("bigint").alias("max_line_chars"),
     )
+
+
+def characteristic_words(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per file, the ``k`` words that best set it apart: ``path, rank, word, n, n_files, score``.
+
+    A word scores its occurrences in the file times the logarithm of how many
+    times fewer files hold it than there are. Scores are rounded to 6 decimals
+    and ties go to the smaller word. Copies of a line count once. The rank cut
+    is applied inside each task before the files' words meet.
+    """
+    distinct_lines = lines.select("path", "offset", "line").dropDuplicates(["path", "offset"])
+    words = distinct_lines.select("path", F.explode(letter_words("line")).alias("word"))
+    counts = words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    total = lines.select("path").distinct().count()
+    score = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("n_files")), 6)
+    scored = counts.join(files.where(F.col("n_files") < total), "word").withColumn("score", score).where("score > 0")
+    best = Window.partitionBy("path").orderBy(F.col("score").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("path", "rank", "word", "n", "n_files", "score")

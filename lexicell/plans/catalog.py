@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexicell.operators import cells, genres, graph, movies, sketches
-from lexicell.plans.saving import save_with_report
+from lexicell.plans.saving import save_result, save_with_report
 from lexicell.sources import inputs
 from lexicell.sources.workspace import run_folder
 
@@ -204,6 +204,17 @@ PROPERTY_COVERAGE_SQL = (
 )
 
 
+CREDIT_FACTS_SQL = f"""
+WITH c AS (SELECT row_key, 'actors' AS family, unnest(map_keys(actors)) AS qualifier, unnest(map_values(actors)) AS person_id
+  FROM movie UNION ALL SELECT row_key, 'directors', unnest(map_keys(directors)), unnest(map_keys(directors)) FROM movie)
+SELECT c.row_key, family, qualifier, person_id, m_properties['m_name'] AS m_name, {_GENRE} AS genre,
+  CASE WHEN regexp_full_match(m_properties['runtime'], '[0-9]+') THEN TRY_CAST(m_properties['runtime'] AS BIGINT) END AS runtime,
+  {_DMY.format(x="m_properties['first_night']")} AS release_date, p_properties['person_name'] AS person_name,
+  p_properties['sex'] AS sex, {_DMY.format(x="p_properties['born']")} AS born_date
+FROM c JOIN movie ON movie.row_key = c.row_key LEFT JOIN person ON person.row_key = c.person_id
+"""
+
+
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.movies(spark, data_dir)
 
@@ -391,3 +402,14 @@ def approx_distinct_actors_per_genre(spark: SparkSession, data_dir: str) -> Data
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted genre of every movie, trained on the movies whose genre is known."""
     return genres.classify_genres(_movies(spark, data_dir))
+
+
+def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each actor is in the network of shared movies."""
+    return graph.actor_influence(_movies(spark, data_dir))
+
+
+def credit_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every credit with its movie's and person's properties as typed columns, saved as Parquet to ``output``."""
+    facts = movies.credit_facts(_movies(spark, data_dir), _people(spark, data_dir))
+    return save_result(facts, output or run_folder(spark, "credit_facts") + "/facts")

@@ -27,20 +27,20 @@ from lexicell.sources.workspace import run_folder
 CATALOG_TABLES = ("person", "movie")
 MOVIE_FAMILIES = ["m_properties", "actors", "directors"]
 
-_VALID = (
+VALID_WRITE = (
     "table_name IS NOT NULL AND row_key IS NOT NULL AND family IS NOT NULL AND qualifier IS NOT NULL "
     "AND value IS NOT NULL AND (table_name, family) IN (SELECT (table_name, family) FROM column_families)"
 )
 
 LATEST_CELLS_SQL = (
     f"SELECT table_name, row_key, family, qualifier, arg_max(value, (seq, value)) AS value, max(seq) AS seq "
-    f"FROM cell_writes WHERE {_VALID} GROUP BY ALL"
+    f"FROM cell_writes WHERE {VALID_WRITE} GROUP BY ALL"
 )
 
 CELL_VERSION_COUNTS_SQL = (
     "SELECT table_name, row_key, family, qualifier, CAST(count(DISTINCT write_id) AS BIGINT) AS n_writes, "
     "CAST(count(DISTINCT value) AS BIGINT) AS n_values, min(seq) AS first_seq, max(seq) AS last_seq "
-    f"FROM cell_writes WHERE {_VALID} GROUP BY ALL"
+    f"FROM cell_writes WHERE {VALID_WRITE} GROUP BY ALL"
 )
 
 QUARANTINE_BAD_CELLS_SQL = (

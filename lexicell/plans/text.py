@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicell.operators import lengths, sketches, words
+from lexicell.operators import lengths, mentions, sketches, words
 from lexicell.plans.saving import save_result, save_with_report
 from lexicell.sources import inputs, text_files
 from lexicell.sources.sinks import write_kv, write_lines
@@ -143,6 +143,32 @@ TEXT_SCAN_SQL = (
     "SELECT file_id, CAST(i AS INT) AS line_no, ls[i] AS line FROM s, LATERAL (SELECT unnest(range(1, len(ls) + 1)) AS i) p"
 )
 
+# Lower-cased runs of letters, marks and digits; ``l`` holds every line once.
+_DISTINCT_LINES = 'l AS (SELECT DISTINCT path, "offset", line FROM text_lines)'
+_TITLE = "m_properties['m_name']"
+_LETTER_WORDS = "list_transform(regexp_extract_all({text}, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'), lambda w: lower(w))"
+
+TITLE_MENTIONS_SQL = (
+    f"WITH {_DISTINCT_LINES}, w AS (SELECT path, {_LETTER_WORDS.format(text='line')} AS ws FROM l), "
+    f"t AS (SELECT array_to_string({_LETTER_WORDS.format(text=_TITLE)}, ' ') "
+    "AS title, count(*) AS n_movies FROM movie GROUP BY 1 HAVING title <> ''), "
+    "sizes AS (SELECT DISTINCT len(string_split(title, ' ')) AS k FROM t), "
+    "p AS (SELECT path, array_to_string(ws[i:i + k - 1], ' ') AS title FROM "
+    "(SELECT path, ws, k, unnest(range(1, len(ws) - k + 2)) AS i FROM w, sizes WHERE len(ws) >= k)) "
+    "SELECT title, n_movies, count(*) AS n_mentions, count(DISTINCT path) AS n_files FROM p JOIN t USING (title) "
+    "GROUP BY title, n_movies"
+)
+
+CHARACTERISTIC_WORDS_SQL = (
+    f"WITH {_DISTINCT_LINES}, c AS (SELECT path, word, count(*) AS n FROM "
+    f"(SELECT path, unnest({_LETTER_WORDS.format(text='line')}) AS word FROM l) GROUP BY ALL), "
+    "f AS (SELECT word, count(*) AS n_files FROM c GROUP BY word), "
+    "s AS (SELECT path, word, n, n_files, round(n * ln((SELECT count(DISTINCT path) FROM l) / n_files), 6) AS score "
+    "FROM c JOIN f USING (word)), "
+    "r AS (SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INT) AS rank, "
+    "word, n, n_files, score FROM s WHERE score > 0) SELECT * FROM r WHERE rank <= 10"
+)
+
 WORD_COUNT_FILES_SQL = (
     "SELECT word, CAST(count(*) AS BIGINT) AS n FROM "
     f"(SELECT unnest({REGEX_TOKENS}) AS word FROM ({TEXT_SCAN_SQL})) GROUP BY word"
@@ -231,7 +257,7 @@ def char_counts_to(spark: SparkSession, input_path: str, threshold: int, output_
     """
     lines = spark.read.parquet(input_path).select("line")
     frequent = words.frequent_words(words.count_words(lines, "space"), threshold)
-    chars = save_result(words.char_counts(frequent), output_path + "_counts")
+    chars = save_result(words.char_counts(frequent), run_folder(spark, "frequent_word_chars") + "/result")
     write_lines(words.char_count_line(chars), "line", output_path)
     return chars
 
@@ -335,3 +361,13 @@ def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words making up at least 0.1% of all regex tokens, found with a frequent-items sketch."""
     return sketches.heavy_words(_lines(spark, data_dir), share=0.001)
 
+
+
+def title_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie titles that the text lines mention, and how often."""
+    return mentions.title_mentions(_lines(spark, data_dir), inputs.movies(spark, data_dir))
+
+
+def characteristic_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file, the ten words that best set it apart from the others."""
+    return words.characteristic_words(_lines(spark, data_dir))

@@ -34,9 +34,10 @@ def write_kv(df: DataFrame, key: str, value: str, path: str, mode: str = "overwr
 
 
 def write_lines(df: DataFrame, line: str | Column, path: str, mode: str = "overwrite", order_by=None) -> None:
-    """Write one text line per row from column ``line``, optionally sorted first."""
-    out = df.orderBy(*order_by) if order_by else df
+    """Write one text line per row from column ``line``, optionally sorted first. NULL gives no line."""
     col = F.col(line) if isinstance(line, str) else line
+    df = df.where(col.isNotNull())
+    out = df.orderBy(*order_by) if order_by else df
     out.select(col.cast("string").alias("value")).write.mode(_check_mode(mode)).text(path)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ END_TOKEN = 1
 GROUP_PIECES = 50_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 KNOWN_WORDS = 1_000_000
+NEW_WORDS = 4096
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long, closed boolean"
@@ -66,6 +67,12 @@ class WordTokens:
         self.known = np.insert(self.known, at, hashes)
         self.place = np.insert(self.place, at, place)
 
+    def _learn_in_steps(self, hashes: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode new words a few at a time; what the tokenizer returns for each takes far more room than its ids."""
+        for step in range(0, len(hashes), NEW_WORDS):
+            part = slice(step, step + NEW_WORDS)
+            self._learn(hashes[part], [raw[a:b].decode() for a, b in zip(starts[part].tolist(), ends[part].tolist())])
+
     def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column of texts, and where each text's ids begin."""
         data, offsets = text_buffer(column)
@@ -78,8 +85,7 @@ class WordTokens:
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != distinct[inside]
         if new.any():
-            raw = data.tobytes()
-            self._learn(distinct[new], [raw[starts[i] : ends[i]].decode() for i in first[new]])
+            self._learn_in_steps(distinct[new], data.tobytes(), starts[first[new]], ends[first[new]])
         place = self.place[np.searchsorted(self.known, distinct)][word]
         sizes = self.begins[place + 1] - self.begins[place]
         total = np.append(0, np.cumsum(sizes))
@@ -87,6 +93,12 @@ class WordTokens:
         return ids, total[word_offsets]
 
 
+@lru_cache(maxsize=1)
+def known_tokens(definition: str) -> WordTokens:
+    """The tokens that this Python worker has learned; its next task goes on with them."""
+    return WordTokens(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of every piece of every document.
 
@@ -97,7 +109,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         definition = docs.sparkSession.sparkContext.broadcast(source.read())
 
     def pieces(batches):
-        tokens = WordTokens(definition.value)
+        tokens = known_tokens(definition.value)
         for batch in text_slices(batches):
             ids, begins = tokens.encode(batch.column("text"))
             ids = np.insert(ids, begins[1:], end_token).astype("<u4").tobytes()
@@ -189,19 +201,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 
     waiting, done, turn = checkpoint(pieces), [], 0
     count = waiting.count()
+    last = False
     while True:
         groups = max(1, math.ceil(count / group_pieces))
+        last |= groups == 1
         group = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)).cast("long")
         packed = waiting.withColumn("group", group).groupBy("group")
-        packed = checkpoint(packed.applyInArrow(packer(turn, groups == 1), PACKED_SCHEMA))
+        packed = checkpoint(packed.applyInArrow(packer(turn, last), PACKED_SCHEMA))
         done.append(packed.where("closed").drop("closed"))
-        if groups == 1:
+        if last:
             return reduce(DataFrame.union, done)
         waiting = packed.where("not closed").select("doc_id", "piece", "start", "length", "ids_crc32")
         before, count, turn = count, waiting.count(), turn + 1
-        if count > before // 2:
-            # Pieces that fit nowhere better: larger groups, so that the exchange still comes to an end.
-            group_pieces *= 2
+        # When most pieces found no better place, one more exchange is all that is worth its cost.
+        last = count > before // 2
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -30,10 +30,12 @@ from lexicell.llm.textarrays import (
     arrow_schema,
     longs,
     mix,
+    packed_columns,
     read_longs,
     runs_of_equal,
     sorted_texts,
     split_by_bucket,
+    unpacked_columns,
 )
 from lexicell.sources.inputs import read_table
 
@@ -44,6 +46,8 @@ GROUP_BYTES = 8 << 20
 ARRAY_BYTES = 2 << 20
 BUCKETS_PER_GROUP = 4
 
+# Columns of packed numbers that ascend within a row.
+ASCENDING = ["docs", "starts"]
 STRETCH_SCHEMA = "bucket long, part int, docs binary, starts binary, counts binary, lots binary, text binary"
 RESULT_SCHEMA = (
     "doc_id long, text_sha256 string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
@@ -175,9 +179,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, group_bytes: int = GROUP
             within = np.arange(size[rows].sum()) - np.repeat(np.cumsum(size[rows]) - size[rows], size[rows])
             text = data[np.repeat(start[rows], size[rows]) + within].tobytes()
             add(int(bucket), ids[doc[rows]], start[rows], count[rows], lot[rows].tobytes(), text)
-        return pa.table(out, schema=arrow_schema(STRETCH_SCHEMA))
+        return packed_columns(pa.table(out, schema=arrow_schema(STRETCH_SCHEMA)), ASCENDING, ["counts", "text"])
 
     def repeats(table: pa.Table) -> pa.Table:
+        table = unpacked_columns(table, ASCENDING, ["counts", "text"])
         bucket = table["bucket"][0].as_py()
         if bucket < 0:
             return table.select(["part", "starts", "counts"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 SPACE_BYTES = (9, 10, 11, 12, 13, 32)
 
@@ -161,6 +162,30 @@ def read_longs(column, dtype=np.int64) -> np.ndarray:
     return np.concatenate(rows) if rows else np.zeros(0, dtype=dtype)
 
 
+def packed_columns(table: pa.Table, numbers: list[str], others: list[str]) -> pa.Table:
+    """``table`` with the values of binary columns compressed, so that less of them travels.
+
+    Those of ``numbers`` hold packed 64-bit integers, of which the steps from
+    one to the next are kept.
+    """
+    pack = zstandard.ZstdCompressor(level=1).compress
+    steps = lambda x: np.diff(np.frombuffer(x, dtype=np.int64), prepend=0).tobytes()
+    for name in [*numbers, *others]:
+        values = [pack(steps(x) if name in numbers else x) for x in table[name].to_pylist()]
+        table = table.set_column(table.schema.get_field_index(name), name, pa.array(values, pa.binary()))
+    return table
+
+
+def unpacked_columns(table: pa.Table, numbers: list[str], others: list[str]) -> pa.Table:
+    """The table that :func:`packed_columns` was given."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    whole = lambda x: np.cumsum(np.frombuffer(unpack(x), dtype=np.int64)).tobytes()
+    for name in [*numbers, *others]:
+        values = [whole(x) if name in numbers else unpack(x) for x in table[name].to_pylist()]
+        table = table.set_column(table.schema.get_field_index(name), name, pa.array(values, pa.binary()))
+    return table
+
+
 def runs_of_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal neighbours begins and ends."""
     if not len(values):

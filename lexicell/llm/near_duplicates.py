@@ -12,7 +12,8 @@ Within a list every document is compared with one hub, so the work is linear
 in the list. Texts in lists that still hold several components after that meet
 once more over their rarest shingles: two sets that overlap by three quarters
 share one of the rarest quarter of either, while a passage that many documents
-share is not among those. Pairs whose union sketch estimates a low similarity
+share is not among those. What follows the first common shingle bounds what two
+sets can share and rules out most pairs. Pairs whose union sketch estimates a low similarity
 are set aside, and all others are confirmed on the full sets.
 
 Null, empty and white-space texts have no shingles and stay alone. Equal ids
@@ -36,6 +37,7 @@ WORDS = 5
 PERCENT = 75
 SKETCH = 64
 LEAST_ESTIMATE = 0.5
+EDGES_PER_TASK = 500_000
 
 _TOP = np.uint64(1 << 63)
 
@@ -127,19 +129,21 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``rep, component``: the smallest node that each node reaches over ``edges`` (``a, b``).
 
     Every round takes the smallest label among the neighbours, then the label
-    of that label, until nothing changes.
+    of that label, until nothing changes. The number of tasks follows that of
+    the edges, which are mostly far fewer than the documents.
     """
     both = checkpoint(edges.select("a", "b").union(edges.select("b", "a")).distinct())
-    labels = checkpoint(both.select(F.col("a").alias("rep")).distinct().withColumn("component", F.col("rep")))
+    tasks = both.count() // EDGES_PER_TASK + 1
+    labels = checkpoint(both.select(F.col("a").alias("rep")).distinct().withColumn("component", F.col("rep")).coalesce(tasks))
+    both = both.coalesce(tasks)
     while True:
-        near = both.join(labels, both.b == labels.rep).groupBy("a").agg(F.min("component").alias("near"))
-        moved = labels.join(near, labels.rep == near.a).select(
+        near = both.join(labels, both.b == labels.rep).coalesce(tasks).groupBy("a").agg(F.min("component").alias("near"))
+        moved = labels.join(near, labels.rep == near.a).coalesce(tasks).select(
             "rep", F.col("component").alias("before"), F.least("component", "near").alias("component")
         )
         jump = labels.select(F.col("rep").alias("component"), F.col("component").alias("further"))
-        moved = checkpoint(
-            moved.join(jump, "component").select("rep", "before", F.least("component", "further").alias("component"))
-        )
+        moved = moved.join(jump, "component").select("rep", "before", F.least("component", "further").alias("component"))
+        moved = checkpoint(moved.coalesce(tasks))
         labels = moved.select("rep", "component")
         if moved.where("before <> component").isEmpty():
             break
@@ -147,21 +151,45 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def rarest_shingles(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``rep, component, n, key``: the shingles over which a set of ``n`` must meet any similar one.
+    """``rep, component, n, key, rank``: the shingles over which a set of ``n`` must meet any similar one.
 
     In any common order of all shingles, two similar sets share one of the
     first ``n - ceil(n * percent / 100) + 1`` of either. Here the rarest come
-    first. Those in one set only meet nothing and are counted, not listed.
+    first; ``rank`` counts from 0. Those in one set only meet nothing and are
+    counted, not listed.
     """
-    items = sets.join(members, "rep").select("rep", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    # Dealt by shingle once; counting and looking up the counts both use that.
+    items = sets.join(members, "rep").select("rep", "component", F.explode("shingles").alias("key")).repartition("key")
     shared = items.groupBy("key").agg(
         F.count("rep").alias("texts"), (F.min("component") < F.max("component")).alias("mixed")
     )
     by_rarity = F.array_sort(F.collect_list(F.struct("texts", "key", "mixed")))
-    ranked = items.join(shared.where("texts > 1"), "key").groupBy("rep", "component", "n").agg(by_rarity.alias("items"))
-    first = F.size("items") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    listed = ranked.where(first > 0).select("rep", "component", "n", F.explode(F.slice("items", 1, first)).alias("item"))
-    return listed.where("item.mixed").select("rep", "component", "n", F.col("item.key").alias("key"))
+    ranked = items.join(shared.where("texts > 1"), "key").groupBy("rep").agg(by_rarity.alias("items"))
+    ranked = ranked.join(members, "rep").join(sets.select("rep", F.size("shingles").alias("n")), "rep")
+    alone = F.col("n") - F.size("items")
+    listed = ranked.select("rep", "component", "n", alone.alias("alone"), F.posexplode("items").alias("at", "item"))
+    rank = F.col("alone") + F.col("at")
+    near = listed.where(rank <= F.col("n") - F.ceil(F.col("n") * percent / 100)).where("item.mixed")
+    return near.select("rep", "component", "n", F.col("item.key").alias("key"), rank.alias("rank"))
+
+
+def meetings(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that may still be similar, from lists of :func:`rarest_shingles`.
+
+    Each list is compared with its members outside its largest component only.
+    Two sets share no more than what follows their first common shingle in
+    either, which rules out most of those that were edited too much.
+    """
+    sizes = rare.groupBy("key", "component").agg(F.count("rep").alias("members"))
+    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
+    columns = ("rep", "component", "n", "rank")
+    left, right = (rare.select("key", *[F.col(c).alias(f"{side}_{c}") for c in columns]) for side in "ab")
+    outside = left.join(largest, "key").where("a_component <> largest").drop("largest")
+    # Of a + b shingles in all, similar sets share percent / (100 + percent).
+    shareable = F.least(F.col("a_n") - F.col("a_rank"), F.col("b_n") - F.col("b_rank"))
+    enough = (100 + percent) * shareable >= percent * (F.col("a_n") + F.col("b_n"))
+    met = outside.join(right, "key").where((F.col("a_component") != F.col("b_component")) & enough)
+    return met.select(F.least("a_rep", "b_rep").alias("a"), F.greatest("a_rep", "b_rep").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
@@ -203,12 +231,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     placed = listed.select("key", "rep").join(linked, "rep")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = checkpoint(placed.join(mixed.select("key"), "key").select("rep", "component").distinct())
-    rare = checkpoint(rarest_shingles(sets, members, percent))
-    left, right = (rare.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("rep", "component", "n")]) for side in "ab")
-    met = left.join(right, "key").where("a_rep < b_rep and a_component <> b_component")
-    alike = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
-    rest = met.where(alike).select(F.col("a_rep").alias("a"), F.col("b_rep").alias("b"))
-    more = confirmed(rest)
+    more = confirmed(meetings(checkpoint(rarest_shingles(sets, members, percent)), percent))
     if not more.isEmpty():
         linked = components(reps, edges.union(more))
 

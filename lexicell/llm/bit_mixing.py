@@ -48,11 +48,22 @@ def context_hash(runs: np.ndarray, order: int) -> np.ndarray:
     return mix(context + np.uint64(order << 48))
 
 
-def slots(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The slot of a context and the bits chosen so far; all slots of a context are in one segment."""
-    low = (context + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+_NODE = np.uint64(0x9E3779B97F4A7C15 * 0xD6E8FEB86659FD93 & (1 << 64) - 1)
+
+
+def slot_parts(context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What all slots of a context have in common: their segment, and the start of the hash inside it."""
     segment = (context >> np.uint64(64 - SEGMENT_BITS)) << np.uint64(SLOT_BITS - SEGMENT_BITS)
-    return (segment | (low >> np.uint64(64 - SLOT_BITS + SEGMENT_BITS))).astype(np.int64)
+    return segment, context * np.uint64(0xD6E8FEB86659FD93)
+
+
+def slots(parts: tuple[np.ndarray, np.ndarray], node: np.ndarray) -> np.ndarray:
+    """The slot of a context and the bits chosen so far; all slots of a context are in one segment."""
+    segment, start = parts
+    low = start + node.view(np.uint64) * _NODE
+    low >>= np.uint64(64 - SLOT_BITS + SEGMENT_BITS)
+    low |= segment
+    return low.view(np.int64)
 
 
 def bits_of(runs: np.ndarray):
@@ -65,7 +76,7 @@ def bits_of(runs: np.ndarray):
 def segment_counts(runs: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
     """How often 0 and 1 followed in each slot of a segment, for runs whose contexts fall into it."""
     total = np.zeros((2, SEGMENT_SLOTS))
-    context = context_hash(runs, order)
+    context = slot_parts(context_hash(runs, order))
     for node, bit in bits_of(runs):
         slot = slots(context, node) & (SEGMENT_SLOTS - 1)
         for value in (0, 1):
@@ -94,21 +105,24 @@ class Mixer:
         self.stretched[order - 1, at] = stretched
         self.known[order - 1, at] = known
 
-    def _inputs(self, contexts: list[np.ndarray], node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = np.ones((ORDERS + 1, len(node)))
-        longest, sure = np.zeros(len(node), dtype=np.int64), np.zeros(len(node), dtype=np.int64)
+    def gates(self) -> np.ndarray:
+        """Per order and slot the weights it asks for: more for longer contexts, then for better known ones."""
+        sure = np.minimum((self.known - np.minimum(self.known, 1)) // 2, 3)
+        return np.where(self.known > 0, 4 * np.arange(1, ORDERS + 1, dtype=np.uint8)[:, None] + sure, 0).astype(np.uint8)
+
+    def _inputs(self, gates: np.ndarray, contexts: list[tuple], node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs = np.ones((ORDERS + 1, len(node)), dtype=np.float32)
+        gate = np.zeros(len(node), dtype=np.uint8)
         for k, context in enumerate(contexts):
             slot = slots(context, node)
-            inputs[k] = self.stretched[k][slot]
-            known = self.known[k][slot]
-            longest = np.where(known > 0, k + 1, longest)
-            sure = np.where(known > 0, np.minimum((known - 1) // 2, 3), sure)
-        return inputs, longest * 4 + sure
+            inputs[k] = self.stretched[k].take(slot)
+            np.maximum(gate, gates[k].take(slot), out=gate)
+        return inputs, gate.astype(np.int64)
 
     def _mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        score = np.zeros(len(gate))
-        for k in range(ORDERS + 1):
-            score += self.weights[:, k][gate] * inputs[k]
+        score = np.zeros(len(gate), dtype=np.float32)
+        for k, weights in enumerate(self.weights.T.astype(np.float32)):
+            score += weights.take(gate) * inputs[k]
         return np.clip(score, -7.99, 7.99)
 
     def _refine(self, node: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,22 +130,34 @@ class Mixer:
         plain = 1 / (1 + np.exp(-score))
         return 0.5 * (plain + self.refined[node, step]), step
 
-    def log10_probability(self, runs: np.ndarray) -> np.ndarray:
-        """Log10 of the probability of each run's last byte after the bytes before it."""
-        contexts = [context_hash(runs, k) for k in range(1, ORDERS + 1)]
-        total = np.zeros(len(runs))
-        for node, bit in bits_of(runs):
-            p, _ = self._refine(node, self._mixed(*self._inputs(contexts, node)))
-            total += np.log10(np.where(bit == 1, p, 1 - p))
+    def log10_probability(self, runs: np.ndarray, gates: np.ndarray | None = None, step: int = 1 << 16) -> np.ndarray:
+        """Log10 of the probability of each run's last byte after the bytes before it.
+
+        Runs that share a context and the bits chosen so far are answered
+        once, if they are neighbours. ``step`` keeps the arrays in the
+        processor's cache.
+        """
+        total, gates = np.zeros(len(runs)), self.gates() if gates is None else gates
+        for start in range(0, len(runs), step):
+            part = runs[start : start + step]
+            contexts = [slot_parts(context_hash(part, k)) for k in range(1, ORDERS + 1)]
+            for place, (node, bit) in enumerate(bits_of(part)):
+                known = part >> np.uint64(8 - place)
+                new = np.append(True, known[1:] != known[:-1])
+                node = node[new]
+                p, _ = self._refine(node, self._mixed(*self._inputs(gates, [(a[new], b[new]) for a, b in contexts], node)))
+                p = np.log10(np.stack([1 - p, p]))
+                total[start : start + step] += p[bit, np.cumsum(new) - 1]
         return total
 
     def adapt(self, runs: np.ndarray, batch: int = 4096, rate: float = 0.02) -> None:
         """Adjust the weights and the refinement online, over runs in the order of the text."""
+        gates = self.gates()
         for start in range(0, len(runs), batch):
             part = runs[start : start + batch]
-            contexts = [context_hash(part, k) for k in range(1, ORDERS + 1)]
+            contexts = [slot_parts(context_hash(part, k)) for k in range(1, ORDERS + 1)]
             for node, bit in bits_of(part):
-                inputs, gate = self._inputs(contexts, node)
+                inputs, gate = self._inputs(gates, contexts, node)
                 score = self._mixed(inputs, gate)
                 error = bit - 1 / (1 + np.exp(-score))
                 seen = np.bincount(gate, minlength=GATES) + 16

@@ -5,9 +5,10 @@ words and one end per document. Groups of documents send the distinct words
 they hold to hash buckets, which return the training counts, so neither the
 vocabulary nor the corpus passes through one place.
 
-The byte model of :mod:`lexicell.llm.bit_mixing` takes its counts from all
-training documents but one in ``TUNING``; on those its weights adapt. Its
-tables have a fixed size and are broadcast. Its score covers the text's bytes
+The byte model of :mod:`lexicell.llm.bit_mixing` adapts its weights on one
+training document in ``TUNING``, with counts taken from the others; then the
+counts of all training documents replace those. Its tables have a fixed size
+and are broadcast. Its score covers the text's bytes
 as they are and its end.
 
 A null text counts as an empty one, which is just an end. Rows that repeat are
@@ -21,6 +22,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +44,18 @@ from lexicell.sources.workspace import checkpoint
 
 FOLDS, FOLD = 7, 2
 TUNING = 16
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
+COUNTED_BYTES = 6 << 20
+# Text whose runs of bytes are scored at a time.
+SCORED_BYTES = 3 << 20
 FAN_IN = 32
 END = np.uint64(0x5851F42D4C957F2D)
 
 WORD_SCHEMA = "bucket long, part int, words binary, counts binary"
 COUNT_SCHEMA = "bucket long, part int, counts binary, new_words long, new_tokens long"
-RUN_SCHEMA = "cell int, lot int, runs binary, counts binary"
+RUN_SCHEMA = "cell int, lot int, tunes boolean, runs binary, counts binary"
 CELL_SCHEMA = "cell int, lot int, totals binary"
+PREDICTION_SCHEMA = "cell int, whole boolean, stretched binary, known binary"
 TUNED_SCHEMA = "seen long, weights binary, refined binary"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, known_score double, score double"
 
@@ -108,33 +114,46 @@ def word_counts(grouped, groups: int) -> DataFrame:
     return grouped.applyInArrow(words, WORD_SCHEMA).groupBy("bucket").applyInArrow(add_up, COUNT_SCHEMA)
 
 
-def fit_bytes(docs: DataFrame, grouped, groups: int) -> Mixer:
+def _runs_by_cell(column, lot: int, tunes: bool) -> list[dict]:
+    """How often each run of bytes occurs, by order and by the segment of its context."""
+    run, count = np.unique(byte_runs(column)[0], return_counts=True)
+    rows = []
+    for order in range(ORDERS, 0, -1):
+        # Runs that agree in their last bytes are one for the shorter contexts.
+        run = run & np.uint64((1 << (8 * (order + 1))) - 1)
+        if order < ORDERS:
+            run, place = np.unique(run, return_inverse=True)
+            count = np.bincount(place, count, len(run))
+        by, present, cuts = split_by_bucket(context_hash(run, order), 1 << SEGMENT_BITS)
+        for segment, a, b in zip(present, cuts, cuts[1:]):
+            cell, mine = (order - 1 << SEGMENT_BITS) + int(segment), by[a:b]
+            counts = count[mine].astype(np.int32).tobytes()
+            rows.append({"cell": cell, "lot": lot, "tunes": tunes, "runs": run[mine].tobytes(), "counts": counts})
+    return rows
+
+
+def fit_bytes(docs: DataFrame, groups: int) -> Mixer:
     """The byte model of the training documents."""
+    lots = max(1, groups // FAN_IN)
 
-    def runs(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
-        table = table.filter(pa.array(_trains(ids) & ~_tunes(ids)))
-        run, count = np.unique(byte_runs(table["text"])[0], return_counts=True)
-        rows, lot = [], int(zlib.crc32(str(ids[0]).encode()) % max(1, groups // FAN_IN))
-        for order in range(1, ORDERS + 1):
-            short = run & np.uint64((1 << (8 * (order + 1))) - 1)
-            if order < ORDERS:
-                short, place = np.unique(short, return_inverse=True)
-                counts = np.bincount(place, count, len(short))
-            else:
-                counts = count
-            by, present, cuts = split_by_bucket(context_hash(short, order), 1 << SEGMENT_BITS)
-            for segment, a, b in zip(present, cuts, cuts[1:]):
-                cell = (order - 1 << SEGMENT_BITS) + int(segment)
-                mine = by[a:b]
-                rows.append({"cell": cell, "lot": lot, "runs": short[mine].tobytes(), "counts": counts[mine].astype(np.int32).tobytes()})
-        return pa.Table.from_pylist(rows, schema=arrow_schema(RUN_SCHEMA))
+    def runs(batches):
+        for batch in text_slices(batches, COUNTED_BYTES):
+            ids = batch.column("doc_id").to_numpy()
+            lot, tunes = int(zlib.crc32(str(ids[0]).encode()) % lots), _tunes(ids)
+            for chosen in (False, True):
+                column = batch.filter(pa.array(tunes == chosen)).column("text")
+                if len(column):
+                    yield pa.RecordBatch.from_pylist(_runs_by_cell(column, lot, chosen), schema=arrow_schema(RUN_SCHEMA))
 
     def cells(table: pa.Table) -> pa.Table:
+        """Totals of a segment without the tuning documents, and with them."""
         cell, lot = table["cell"][0].as_py(), table["lot"][0].as_py()
-        runs, counts = read_longs(table["runs"], np.uint64), read_longs(table["counts"], np.int32)
-        run, place = np.unique(runs, return_inverse=True)
-        totals = segment_counts(run, np.bincount(place, counts), (cell >> SEGMENT_BITS) + 1)
+        totals = np.zeros((2, 2, SEGMENT_SLOTS))
+        for chosen in (False, True):
+            part = table.filter(pc.equal(table["tunes"], chosen))
+            run, place = np.unique(read_longs(part["runs"], np.uint64), return_inverse=True)
+            found = segment_counts(run, np.bincount(place, read_longs(part["counts"], np.int32)), (cell >> SEGMENT_BITS) + 1)
+            totals[int(chosen) :] += found
         return pa.Table.from_pylist([{"cell": cell, "lot": lot, "totals": totals.tobytes()}], schema=arrow_schema(CELL_SCHEMA))
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -142,26 +161,29 @@ def fit_bytes(docs: DataFrame, grouped, groups: int) -> Mixer:
         row = {"cell": table["cell"][0].as_py(), "lot": table["lot"][0].as_py(), "totals": totals.tobytes()}
         return pa.Table.from_pylist([row], schema=arrow_schema(CELL_SCHEMA))
 
-    tables = grouped.applyInArrow(runs, RUN_SCHEMA).groupBy("cell", "lot").applyInArrow(cells, CELL_SCHEMA)
-    lots = max(1, groups // FAN_IN)
+    crc = F.crc32(F.col("doc_id").cast("string"))
+    training = docs.where(crc % FOLDS != FOLD)
+    tables = training.mapInArrow(runs, RUN_SCHEMA).groupBy("cell", "lot").applyInArrow(cells, CELL_SCHEMA)
     while lots > 1:
         lots = -(-lots // FAN_IN)
         tables = tables.withColumn("lot", F.col("lot") % lots).groupBy("cell", "lot").applyInArrow(add_up, CELL_SCHEMA)
 
     def predict(batches):
         for batch in batches:
-            found = [predictions(np.frombuffer(x).reshape(2, SEGMENT_SLOTS)) for x in batch.column("totals").to_pylist()]
-            columns = {"cell": batch.column("cell")}
-            columns |= {name: pa.array([x[k].tobytes() for x in found], pa.binary()) for k, name in enumerate(("stretched", "known"))}
-            yield pa.RecordBatch.from_pydict(columns)
+            for cell, totals in zip(batch.column("cell").to_pylist(), batch.column("totals").to_pylist()):
+                for whole, counts in enumerate(np.frombuffer(totals).reshape(2, 2, SEGMENT_SLOTS)):
+                    stretched, known = predictions(counts)
+                    row = {"cell": cell, "whole": bool(whole), "stretched": stretched.tobytes(), "known": known.tobytes()}
+                    yield pa.RecordBatch.from_pylist([row], schema=arrow_schema(PREDICTION_SCHEMA))
 
-    mixer = Mixer()
+    partial, mixer = Mixer(), Mixer()
     # A fixed number of cells of a fixed size.
-    for row in tables.mapInArrow(predict, "cell int, stretched binary, known binary").toArrow().to_pylist():
+    for row in tables.mapInArrow(predict, PREDICTION_SCHEMA).toArrow().to_pylist():
         order, segment = divmod(row["cell"], 1 << SEGMENT_BITS)
-        mixer.learn_segment(order + 1, segment, np.frombuffer(row["stretched"], np.float16), np.frombuffer(row["known"], np.uint8))
+        found = np.frombuffer(row["stretched"], np.float16), np.frombuffer(row["known"], np.uint8)
+        (mixer if row["whole"] else partial).learn_segment(order + 1, segment, *found)
 
-    shared = docs.sparkSession.sparkContext.broadcast(mixer)
+    shared = docs.sparkSession.sparkContext.broadcast(partial)
 
     def adapt(batches):
         own, seen = Mixer(shared.value.stretched, shared.value.known), 0
@@ -179,8 +201,7 @@ def fit_bytes(docs: DataFrame, grouped, groups: int) -> Mixer:
             row[name] = (sum(n * np.frombuffer(x.as_py()) for n, x in zip(seen, table[name])) / seen.sum()).tobytes()
         return pa.Table.from_pylist([row], schema=arrow_schema(TUNED_SCHEMA))
 
-    crc = F.crc32(F.col("doc_id").cast("string"))
-    tuning = docs.where((crc % FOLDS != FOLD) & (F.floor(crc / FOLDS) % TUNING == 0)).select("text")
+    tuning = training.where(F.floor(crc / FOLDS) % TUNING == 0).select("text")
     tuned = tuning.mapInArrow(adapt, TUNED_SCHEMA)
     # Tasks adapt side by side; at most FAN_IN averages reach the driver.
     few = tuned.groupBy(F.spark_partition_id() % FAN_IN).applyInArrow(average, TUNED_SCHEMA).toArrow()
@@ -191,6 +212,32 @@ def fit_bytes(docs: DataFrame, grouped, groups: int) -> Mixer:
     return mixer
 
 
+def _byte_scores(mixer: Mixer, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The byte model's score of each text; every distinct run of bytes is answered once.
+
+    A run of six bytes and the number of its text share 64 bits, so that one
+    plain sort brings equal runs together.
+    """
+    scores, first, count, gates = [], 0, len(offsets) - 1, mixer.gates()
+    while first < count:
+        last = int(np.searchsorted(offsets, offsets[first] + SCORED_BYTES, side="right")) - 1
+        last = min(max(last, first + 1), first + (1 << 16), count)
+        edges, first = offsets[first : last + 1], last
+        part = np.ascontiguousarray(data[edges[0] : edges[-1]])
+        places = pa.py_buffer(edges.astype(np.int64) - edges[0])
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, places, pa.py_buffer(part)])
+        run, begins = byte_runs(texts)
+        run <<= np.uint64(16)
+        run |= np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(begins))
+        run.sort()
+        owner = (run & np.uint64(0xFFFF)).astype(np.int64)
+        run >>= np.uint64(16)
+        new = np.append(True, run[1:] != run[:-1])
+        found = mixer.log10_probability(run[new], gates)[np.cumsum(new) - 1]
+        scores.append(np.bincount(owner, found, len(texts)))
+    return np.concatenate(scores)
+
+
 def score_texts(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Both models' log10 probabilities of every document.
 
@@ -203,7 +250,7 @@ def score_texts(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     grouped = windows.grouped_texts(docs, groups).groupBy("part")
     counts = checkpoint(word_counts(grouped, groups))
     vocabulary, tokens = counts.agg(F.sum("new_words"), F.sum("new_tokens")).first()
-    mixer = docs.sparkSession.sparkContext.broadcast(fit_bytes(docs, grouped, groups))
+    mixer = docs.sparkSession.sparkContext.broadcast(fit_bytes(docs, groups))
 
     def score(key, table, known):
         ids, data, offsets = sorted_texts(table)
@@ -213,15 +260,13 @@ def score_texts(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
         count[order] = read_longs(known.sort_by("bucket")["counts"])
         count = count[place]
         add = lambda values, at: np.diff(np.append(0, np.cumsum(values))[at])
-        run, ends = byte_runs(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]))
-        run, at = np.unique(run, return_inverse=True)
         return pa.table(
             {
                 "doc_id": ids,
                 "n_tokens": np.diff(begins),
                 "n_known": add(count > 0, begins),
                 "known_score": np.add.reduceat(np.log10(count + 1.0), begins[:-1]),
-                "score": np.add.reduceat(mixer.value.log10_probability(run)[at], ends[:-1]),
+                "score": _byte_scores(mixer.value, data, offsets),
             }
         )
 

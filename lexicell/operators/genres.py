@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 
 from lexicell.functions.values import normalise_genre
 
-NUM_FEATURES = 1 << 18
+MAX_FEATURES = 1 << 18
 # Upper bound on the fitted model (genres x features doubles), which is
 # broadcast to every task that predicts.
 MAX_MODEL_BYTES = 512 << 20
@@ -45,19 +45,22 @@ def known_genre(features: DataFrame) -> DataFrame:
     return features.where(F.col("genre").isNotNull() & (F.col("genre") != ""))
 
 
-def train_genre_model(features: DataFrame, smoothing: float = 1.0) -> PipelineModel:
+def feature_count(n_genres: int, max_bytes: int = MAX_MODEL_BYTES) -> int:
+    """The most features, a power of two, that keep a model of ``n_genres`` within ``max_bytes``."""
+    fitting = max(1, max_bytes // (8 * max(1, n_genres)))
+    return min(MAX_FEATURES, 1 << (fitting.bit_length() - 1))
+
+
+def train_genre_model(features: DataFrame, smoothing: float = 1.0, max_bytes: int = MAX_MODEL_BYTES) -> PipelineModel:
     """Fit hashing, label indexing and naive Bayes on movies with a known genre.
 
-    Fails before fitting when the number of genres would make the model
-    larger than ``MAX_MODEL_BYTES``.
+    With very many genres, tokens share more features, so the model never
+    outgrows ``max_bytes``.
     """
-    max_genres = MAX_MODEL_BYTES // (NUM_FEATURES * 8)
-    n_genres = known_genre(features).select("genre").distinct().limit(max_genres + 1).count()
-    if n_genres > max_genres:
-        raise ValueError(f"more than {max_genres} distinct genres; merge genres or lower NUM_FEATURES")
+    n_features = feature_count(known_genre(features).select("genre").distinct().count(), max_bytes)
     stages = [
         StringIndexer(inputCol="genre", outputCol="label"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ]
     return Pipeline(stages=stages).fit(known_genre(features))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicell.functions.tokens import utf16_length
+from lexicell.sources.workspace import checkpoint
 
 
 def with_length(counts: DataFrame) -> DataFrame:
@@ -20,6 +21,9 @@ def with_length(counts: DataFrame) -> DataFrame:
 
 # Code points of the word prefix that splits one length into chunks.
 CHUNK_PREFIX = 2
+# What stands before every word of a report, and the size of one part of a report.
+SEPARATOR = " ; "
+PART_CHARS = 1 << 20
 
 
 def _chunks(counts: DataFrame) -> DataFrame:
@@ -55,7 +59,7 @@ def length_groups(counts: DataFrame) -> DataFrame:
 
 def _repeat_words(words):
     return F.array_join(
-        F.transform(words, lambda w: F.repeat(F.concat(F.lit(" ; "), w["word"]), w["n"].cast("int"))), ""
+        F.transform(words, lambda w: F.repeat(F.concat(F.lit(SEPARATOR), w["word"]), w["n"].cast("int"))), ""
     )
 
 
@@ -80,30 +84,43 @@ def length_report(counts: DataFrame, combined: bool = False) -> DataFrame:
     return groups.select("length", "n", report.alias("report"))
 
 
-def length_report_lines(counts: DataFrame) -> DataFrame:
+def length_report_lines(counts: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """The length reports split into ordered parts of bounded size: ``length, part, text``.
 
-    Each (length, prefix chunk) renders its own text; joining the ``text`` of a
-    length in ``part`` order gives exactly the report of
-    :func:`length_report`, whose ``' - - - '`` total ends the last part. Part
-    numbers and totals are computed on chunk keys and counts only, so no
-    task ever holds a whole report.
+    Joining the ``text`` of a length in ``part`` order gives exactly the report
+    of :func:`length_report`, whose ``' - - - '`` total ends the last part.
+    All words of a length take the same room, so a word's place among the
+    length's occurrences decides its part, and a frequent word spreads over
+    several. A part has at most ``part_chars`` UTF-16 units before the total,
+    or one word if that alone is longer.
+
+    Places come from running sums inside ranges of the sorted words plus the
+    sums of the ranges before, so no task ever holds a whole length.
     """
-    chunks = _chunks(counts)
-    bodies = chunks.select("length", "chunk", _repeat_words(F.col("words")).alias("body"))
-    per_length = Window.partitionBy("length")
-    keys = chunks.select(
-        "length",
-        "chunk",
-        F.row_number().over(per_length.orderBy("chunk")).cast("int").alias("part"),
-        F.count(F.lit(1)).over(per_length).alias("parts"),
-        F.sum("n").over(per_length).cast("bigint").alias("total"),
+    ranged = with_length(counts).repartitionByRange("length", "word")
+    ranged = checkpoint(ranged.withColumn("range", F.spark_partition_id()))
+    ranges = ranged.groupBy("length", "range").agg(F.sum("n").alias("range_n"))
+    by_length = Window.partitionBy("length")
+    earlier = F.sum("range_n").over(by_length.orderBy("range")) - F.col("range_n")
+    ranges = ranges.select("length", "range", earlier.alias("earlier"), F.sum("range_n").over(by_length).alias("total"))
+    inside = F.sum("n").over(Window.partitionBy("length", "range").orderBy("word")) - F.col("n")
+    room = F.greatest(F.lit(1), F.floor(F.lit(part_chars) / (F.col("length") + len(SEPARATOR))))
+    placed = ranged.withColumn("inside", inside).join(ranges, ["length", "range"]).select(
+        "length", "word", "n", "total", room.alias("room"), (F.col("earlier") + F.col("inside")).alias("start")
+    )
+    first, last = F.expr("start div room"), F.expr("(start + n - 1) div room")
+    spread = placed.withColumn("part", F.explode(F.sequence(first, last)))
+    here = F.least(F.expr("start + n"), F.expr("(part + 1) * room")) - F.greatest(F.expr("start"), F.expr("part * room"))
+    pieces = spread.select(
+        "length", "part", "room", "total", "word", F.repeat(F.concat(F.lit(SEPARATOR), "word"), here.cast("int")).alias("text")
+    )
+    parts = pieces.groupBy("length", "part", "room", "total").agg(
+        F.sort_array(F.collect_list(F.struct("word", "text"))).alias("texts")
     )
-    joined = bodies.join(keys, ["length", "chunk"])
-    text = F.when(
-        F.col("part") == F.col("parts"), F.concat(F.col("body"), F.lit(" - - - "), F.col("total").cast("string"))
-    ).otherwise(F.col("body"))
-    return joined.select("length", "part", text.alias("text"))
+    body = F.array_join(F.transform("texts", lambda t: t["text"]), "")
+    ending = F.when(F.expr("part = (total - 1) div room"), F.concat(F.lit(" - - - "), F.col("total").cast("string")))
+    text = F.concat(body, F.coalesce(ending, F.lit("")))
+    return parts.select("length", (F.col("part") + 1).cast("int").alias("part"), text.alias("text"))
 
 
 def top_words_per_length(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -374,3 +374,38 @@ def movie_json(movies: DataFrame) -> DataFrame:
         ).alias("movie")
     )
     return movies.select("row_key", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
+
+
+MOVIE_DOCUMENT = (
+    "movie struct<id: string, m_name: string, first_night: string, genre: string, runtime: string, "
+    "roles: array<struct<role: string, actor: string>>, directors: array<struct<id: string, name: string>>>"
+)
+
+
+def _map_of(pairs: Column, key: str, value: str) -> Column:
+    """A map from complete ``(key, value)`` pairs; of pairs with equal keys the last counts."""
+    whole = F.filter(pairs, lambda p: p[key].isNotNull() & p[value].isNotNull())
+    keys = F.reverse(F.transform(whole, lambda p: p[key]))
+    last = F.filter(whole, lambda p, i: F.array_position(keys, p[key]) == F.size(keys) - i)
+    unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), whole).otherwise(last)
+    return F.map_from_entries(F.transform(unique, lambda p: F.struct(p[key], p[value])))
+
+
+def parse_movie_json(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """Movie documents as :func:`movie_json` writes them, read back: ``line, row_key, m_properties, actors, directors``.
+
+    Standard properties that are null have no cell, and a role or director
+    with a null in either field is left out. A line that is no such document,
+    one without an id, roles or directors, has a NULL ``row_key`` and no maps.
+    """
+    doc = F.from_json(line_col, MOVIE_DOCUMENT)["movie"]
+    parsed = lines.select(F.col(line_col).alias("line"), doc.alias("doc"))
+    complete = F.col("doc.id").isNotNull() & F.col("doc.roles").isNotNull() & F.col("doc.directors").isNotNull()
+    properties = F.array(*[F.struct(F.lit(q).alias("k"), F.col(f"doc.{q}").alias("v")) for q in STANDARD_PROPERTIES])
+    fields = {
+        "row_key": F.col("doc.id"),
+        "m_properties": F.map_from_entries(F.filter(properties, lambda p: p["v"].isNotNull())),
+        "actors": _map_of(F.col("doc.roles"), "role", "actor"),
+        "directors": _map_of(F.col("doc.directors"), "id", "name"),
+    }
+    return parsed.select("line", *[F.when(complete, value).alias(name) for name, value in fields.items()])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicell.functions.tokens import code_points, explode_tokens, letter_words, token_array
+from lexicell.sources.workspace import checkpoint
 
 
 def tokenize(lines: DataFrame, rule: str = "regex", keep=("path", "offset"), line_col: str = "line") -> DataFrame:
@@ -137,3 +138,34 @@ def characteristic_words(lines: DataFrame, k: int = 10) -> DataFrame:
     best = Window.partitionBy("path").orderBy(F.col("score").desc(), "word")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("path", "rank", "word", "n", "n_files", "score")
+
+
+def letter_word_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of each lower-cased word of letters, marks and digits: ``word, n``. Copies of a line count once."""
+    distinct_lines = lines.select("path", "offset", "line").dropDuplicates(["path", "offset"])
+    words = distinct_lines.select(F.explode(letter_words("line")).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def collocations(lines: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of neighbouring words that occur at least ``threshold`` times: ``first, second, n, n_first, n_second, lift``.
+
+    ``n_first`` and ``n_second`` count all pairs with that first or second
+    word. ``lift`` is how many times more often the two meet than they would
+    if second words were dealt by chance. Copies of a line count once. Words
+    are totalled from pair counts, so a very common word never gathers its
+    occurrences in one place.
+    """
+    distinct_lines = lines.select("path", "offset", "line").dropDuplicates(["path", "offset"])
+    words = distinct_lines.select(letter_words("line").alias("words")).where(F.size("words") > 1)
+    neighbours = F.arrays_zip(
+        F.slice("words", 1, F.size("words") - 1).alias("first"), F.slice("words", 2, F.size("words") - 1).alias("second")
+    )
+    pairs = words.select(F.inline(neighbours)).toDF("first", "second")
+    counts = checkpoint(pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") >= threshold)
+    for side in ("first", "second"):
+        found = found.join(counts.groupBy(side).agg(F.sum("n").alias(f"n_{side}")), side)
+    lift = F.col("n").cast("double") * F.lit(float(total)) / (F.col("n_first").cast("double") * F.col("n_second"))
+    return found.select("first", "second", "n", "n_first", "n_second", lift.alias("lift"))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from lexicell.operators import movies
 from lexicell.plans.catalog import ACTOR_DIRECTORS_SQL, FILMOGRAPHY_SQL, SELF_DIRECTED_ROLES_SQL
 from lexicell.plans.loading import BULK_LOAD_MOVIES_SQL, load_into, new_catalog
-from lexicell.plans.saving import save_with_report
+from lexicell.plans.saving import save_result, save_with_report
 from lexicell.sources import catalog, inputs
+from lexicell.sources.sinks import write_lines
 from lexicell.sources.workspace import run_folder
 
 # What each report computes from movie rows, its text column and the order of its lines.
@@ -96,3 +97,17 @@ def refresh_director_names(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.attach_table(spark, database, "movie", inputs.table_path(data_dir, "movie"))
     refresh_names(spark, database, inputs.people(spark, data_dir), f"{folder}/stage")
     return catalog.read(spark, database, "movie")
+
+
+def import_movie_json(spark: SparkSession, location: str, database: str, folder: str, table: str = "movie") -> DataFrame:
+    """Replace a stored movie table with the exported JSON documents at ``location``; returns the new table.
+
+    Lines that are no movie documents are set aside as text under
+    ``folder/rejected``. Everything is parsed and staged below ``folder``
+    before the table changes, so a failed import keeps the old one.
+    """
+    parsed = save_result(movies.parse_movie_json(spark.read.text(location)), f"{folder}/parsed")
+    write_lines(parsed.where("row_key IS NULL"), "line", f"{folder}/rejected")
+    rows = parsed.where("row_key IS NOT NULL").drop("line")
+    catalog.replace_table(spark, database, table, rows, stage_folder=f"{folder}/stage")
+    return catalog.read(spark, database, table)

@@ -8,10 +8,12 @@ tables; the tests compare the jobs with them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicell.operators import lengths, mentions, sketches, words
+from lexicell.operators import lengths, mentions, sketches, spelling, words
 from lexicell.plans.saving import save_result, save_with_report
 from lexicell.sources import inputs, text_files
 from lexicell.sources.sinks import write_kv, write_lines
@@ -78,13 +80,16 @@ WORDS_BY_LENGTH_COMBINED_SQL = (
     "SELECT length, n, ' ; ' || report || ' - - - 1' AS report FROM (" + WORDS_BY_LENGTH_SQL + ")"
 )
 
+# Occurrence k of a length, counted from 0 in word order, is in part k // room.
 WORDS_BY_LENGTH_LINES_SQL = (
-    f"WITH c AS (SELECT word, n, {UTF16_LENGTH} AS length, substring(word, 1, 2) AS chunk FROM ({WORD_COUNT_SQL})), "
-    "b AS (SELECT length, chunk, sum(n) AS n, string_agg(repeat(' ; ' || word, CAST(n AS INT)), '' ORDER BY word) AS body "
-    "FROM c GROUP BY length, chunk), "
-    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY length ORDER BY chunk) AS INT) AS part, "
-    "count(*) OVER (PARTITION BY length) AS parts, CAST(sum(n) OVER (PARTITION BY length) AS BIGINT) AS total FROM b) "
-    "SELECT length, part, CASE WHEN part = parts THEN body || ' - - - ' || CAST(total AS VARCHAR) ELSE body END AS text FROM r"
+    f"WITH c AS (SELECT word, n, {UTF16_LENGTH} AS length FROM ({WORD_COUNT_SQL})), "
+    f"p AS (SELECT *, greatest(1, {lengths.PART_CHARS} // (length + 3)) AS room, sum(n) OVER (PARTITION BY length) AS total, "
+    "sum(n) OVER (PARTITION BY length ORDER BY word) - n AS start FROM c), "
+    "s AS (SELECT *, unnest(range(CAST(start // room AS BIGINT), CAST((start + n - 1) // room + 1 AS BIGINT))) AS part FROM p), "
+    "t AS (SELECT length, part, room, total, string_agg(repeat(' ; ' || word, "
+    "CAST(least(start + n, (part + 1) * room) - greatest(start, part * room) AS INT)), '' ORDER BY word) AS body "
+    "FROM s GROUP BY ALL) SELECT length, CAST(part + 1 AS INT) AS part, body || CASE WHEN part = (total - 1) // room "
+    "THEN ' - - - ' || CAST(CAST(total AS BIGINT) AS VARCHAR) ELSE '' END AS text FROM t"
 )
 
 LENGTH_GROUPS_SQL = (
@@ -159,6 +164,29 @@ TITLE_MENTIONS_SQL = (
     "GROUP BY title, n_movies"
 )
 
+COLLOCATIONS_SQL = (
+    f"WITH {_DISTINCT_LINES}, w AS (SELECT {_LETTER_WORDS.format(text='line')} AS ws FROM l), "
+    "p AS (SELECT ws[i] AS first, ws[i + 1] AS second FROM (SELECT ws, unnest(range(1, len(ws))) AS i FROM w)), "
+    "c AS (SELECT first, second, count(*) AS n FROM p GROUP BY ALL), "
+    "t AS (SELECT *, CAST(sum(n) OVER (PARTITION BY first) AS BIGINT) AS n_first, "
+    "CAST(sum(n) OVER (PARTITION BY second) AS BIGINT) AS n_second, sum(n) OVER () AS pairs FROM c) "
+    "SELECT first, second, n, n_first, n_second, CAST(n AS DOUBLE) * pairs / (CAST(n_first AS DOUBLE) * n_second) AS lift "
+    f"FROM t WHERE n >= {FREQUENT_THRESHOLD}"
+)
+
+# Words without one character, with its place: equal ones differ by a replacement there.
+SPELLING_SUGGESTIONS_SQL = (
+    f"WITH {_DISTINCT_LINES}, c AS (SELECT word, count(*) AS n FROM "
+    f"(SELECT unnest({_LETTER_WORDS.format(text='line')}) AS word FROM l) GROUP BY word), "
+    "d AS (SELECT word, n, i, word[:i - 1] || word[i + 1:] AS rest FROM "
+    "(SELECT word, n, unnest(range(1, length(word) + 1)) AS i FROM c)), "
+    "e AS (SELECT a.word, a.n, b.word AS other, b.n AS other_n FROM d a JOIN d b ON a.i = b.i AND a.rest = b.rest "
+    "UNION ALL SELECT d.word, d.n, c.word, c.n FROM d JOIN c ON d.rest = c.word "
+    "UNION ALL SELECT c.word, c.n, d.word, d.n FROM d JOIN c ON d.rest = c.word) "
+    "SELECT word, n, other AS suggestion, other_n AS n_suggestion FROM e WHERE other_n >= 10 * n "
+    "QUALIFY row_number() OVER (PARTITION BY word ORDER BY other_n DESC, other) = 1"
+)
+
 CHARACTERISTIC_WORDS_SQL = (
     f"WITH {_DISTINCT_LINES}, c AS (SELECT path, word, count(*) AS n FROM "
     f"(SELECT path, unnest({_LETTER_WORDS.format(text='line')}) AS word FROM l) GROUP BY ALL), "
@@ -225,6 +253,32 @@ def count_text_folder(
     return counts
 
 
+def report_text_folder(spark: SparkSession, input_folder: str, output: str, threshold: int = FREQUENT_THRESHOLD) -> DataFrame:
+    """The three word reports on a folder of plain text files: ``report, item, n``.
+
+    ``word_count`` counts regex tokens, ``words_by_length`` their occurrences
+    per length, and ``frequent_word_chars`` the characters of the distinct
+    space-token words seen at least ``threshold`` times. Each is also saved
+    below ``output`` in the text form of its own job, replacing earlier output.
+    """
+    folder = run_folder(spark, "text_folder_reports")
+    lines = text_files.read_text_folder(spark, input_folder)
+    counts = save_result(words.count_words(lines, "regex"), f"{folder}/words")
+    frequent = words.frequent_words(words.count_words(lines, "space"), threshold)
+    chars = save_result(words.char_counts(frequent), f"{folder}/chars")
+    write_kv(counts, "word", "n", f"{output}/word_count")
+    write_kv(lengths.length_report(counts), "length", "report", f"{output}/words_by_length")
+    write_lines(words.char_count_line(chars), "line", f"{output}/frequent_word_chars")
+    by_length = lengths.with_length(counts).groupBy("length").agg(F.sum("n").alias("n"))
+    reports = {
+        "word_count": counts.select("word", "n"),
+        "words_by_length": by_length.select(F.col("length").cast("string"), "n"),
+        "frequent_word_chars": chars.select("ch", "n"),
+    }
+    named = [rows.toDF("item", "n").select(F.lit(name).alias("report"), "item", "n") for name, rows in reports.items()]
+    return reduce(DataFrame.union, named)
+
+
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space-token counts over all lines."""
     return words.count_words(_lines(spark, data_dir), "space")
@@ -362,7 +416,6 @@ def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_words(_lines(spark, data_dir), share=0.001)
 
 
-
 def title_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie titles that the text lines mention, and how often."""
     return mentions.title_mentions(_lines(spark, data_dir), inputs.movies(spark, data_dir))
@@ -371,3 +424,13 @@ def title_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def characteristic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, the ten words that best set it apart from the others."""
     return words.characteristic_words(_lines(spark, data_dir))
+
+
+def collocations(spark: SparkSession, data_dir: str, threshold: int = FREQUENT_THRESHOLD) -> DataFrame:
+    """Neighbouring words seen at least ``threshold`` times, and how much more often than by chance."""
+    return words.collocations(_lines(spark, data_dir), threshold)
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
+    """Words one edit away from a word at least ``factor`` times as frequent, with that word."""
+    return spelling.suggestions(words.letter_word_counts(_lines(spark, data_dir)), factor)

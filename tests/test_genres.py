@@ -45,3 +45,13 @@ def test_every_movie_gets_a_prediction(spark):
     assert out.count() == 200
     assert out.where(F.col("predicted_genre").isNull()).count() == 0
     assert set(r["predicted_genre"] for r in out.collect()) <= set(GENRES)
+
+
+def test_any_number_of_genres(spark):
+    """Made-up movies with more genres than a full-width model of this size could hold."""
+    rows = [(f"{i}m", {"m_name": f"title{i % 40}", "genre": f"genre{i % 40}"}, {}, {}) for i in range(200)]
+    limit = 40 * 8 * 4096
+    assert genres.feature_count(40, limit) == 4096 and genres.feature_count(1 << 40, limit) == 1
+    features = genres.genre_features(movies_df(spark, rows))
+    model = genres.train_genre_model(features, max_bytes=limit)
+    assert genres.predict_genres(model, features).where("genre = predicted_genre").count() > 180

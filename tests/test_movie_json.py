@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lexicell.plans import catalog
+from lexicell.plans.loading import new_catalog
+from lexicell.plans.stored import import_movie_json
 from lexicell.sources import inputs
 
 JSON_ID = re.compile(r"[ \t\n\x0b\x0c\r]*(-?[0-9]+)[ \t\n\x0b\x0c\r]*")
@@ -49,3 +51,22 @@ def test_export_matches_python_rendering(spark, folder, request):
     want = {r["row_key"]: render(r) for r in rows}
     got = {r["row_key"]: r["json"] for r in catalog.movie_json_export(spark, data_dir).collect()}
     assert got == want
+
+
+def test_import_keeps_documents_and_sets_others_aside(spark, scratch):
+    """Made-up lines: a repeated role, nulls, ids beyond 32 bits, and text that is no movie document."""
+    good = (
+        '{"movie":{"id":"1m","m_name":" A \\"b\\"\\n","first_night":null,"genre":"","runtime":"9","roles":'
+        '[{"role":"x","actor":1},{"role":"y","actor":null},{"role":"x","actor":12345678901}],"directors":[{"id":-7,"name":"N"},{"id":8,"name":null}]}}'
+    )
+    empty = '{"movie":{"id":"2m","m_name":null,"first_night":null,"genre":null,"runtime":null,"roles":[],"directors":[]}}'
+    bad = ["", "nonsense", "{}", '{"movie":5}', '{"movie":{"m_name":"no id","roles":[],"directors":[]}}', good[:-20]]
+    spark.createDataFrame([(x,) for x in [bad[1], good, *bad, empty]], "value string").write.text(f"{scratch}/docs")
+    database, folder = new_catalog(spark, "import_test")
+    rows = {r.row_key: r[1:] for r in import_movie_json(spark, f"{scratch}/docs", database, folder).collect()}
+    first = {"m_name": ' A "b"\n', "genre": "", "runtime": "9"}
+    assert rows == {"1m": (first, {"x": "12345678901"}, {"-7": "N"}), "2m": ({}, {}, {})}
+    assert sorted(r.value for r in spark.read.text(f"{folder}/rejected").collect()) == sorted([bad[1], *bad])
+    with pytest.raises(Exception):
+        import_movie_json(spark, f"{scratch}/absent", database, f"{folder}/again")
+    assert spark.table(f"{database}.movie").count() == 2

@@ -174,8 +174,17 @@ def test_report_lines_join_to_the_report(spark):
     lines = _lines_df(spark, ["aa ab aa", "", "ab c aa", "ba bb x\U0001F600"])
     counts = words.count_words(lines, "regex")
     whole = {r["length"]: r["report"] for r in lengths.length_report(counts).collect()}
-    parts = {}
-    for r in lengths.length_report_lines(counts).orderBy("length", "part").collect():
-        parts.setdefault(r["length"], []).append(r["text"])
-    assert {k: "".join(v) for k, v in parts.items()} == whole
-    assert len(parts[2]) == 4
+    for limit in (1, 12, 1 << 20):
+        parts = {}
+        for r in lengths.length_report_lines(counts, limit).orderBy("length", "part").collect():
+            assert r["part"] == len(parts.setdefault(r["length"], [])) + 1
+            parts[r["length"]].append(r["text"])
+        assert {k: "".join(v) for k, v in parts.items()} == whole
+        assert len(parts[2]) == {1: 7, 12: 4}.get(limit, 1)
+
+
+def test_report_parts_of_one_very_frequent_word(spark):
+    counts = spark.createDataFrame([("sol", 100_000), ("via", 1)], "word string, n long")
+    parts = lengths.length_report_lines(counts, 6_000).orderBy("part").collect()
+    assert len(parts) == 101 and max(len(r["text"]) for r in parts) <= 6_000
+    assert "".join(r["text"] for r in parts) == " ; sol" * 100_000 + " ; via - - - 100001"

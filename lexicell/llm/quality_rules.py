@@ -105,7 +105,7 @@ def quality_report(docs: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -> D
         F.col("line_chars") > 0,
         F.greatest(F.length("kept_text") - F.size(F.split("kept_text", "\n")) + 1, F.lit(0)) / F.col("line_chars"),
     ).otherwise(F.lit(0.0))
-    return measured.select(
+    report = F.struct(
         "doc_id",
         "n_words",
         "word_chars",
@@ -117,6 +117,9 @@ def quality_report(docs: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -> D
         share.alias("kept_share"),
         "kept_text",
     )
+    # A filter on the result stops at this generator; moved below it, it would repeat every expression above.
+    # The outer form is needed: for the plain one Spark adds such a filter itself.
+    return measured.select(F.array(report).alias("report")).select(F.inline_outer("report"))
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

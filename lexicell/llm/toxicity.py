@@ -2,9 +2,10 @@
 
 A text is the set of its byte n-grams in lower case. Each n-gram's feature
 value is its log-count ratio between toxic and other documents, and a logistic
-regression over these values gives the score. Only the n-grams that speak most
-clearly for toxicity have a weight: a text without any of them, such as an
-empty one, scores lowest, and scoring a corpus is one table lookup per byte.
+regression over these values gives the score. Every n-gram whose ratio stands
+out from chance has a weight, whether it speaks for toxicity or against it, so
+the model grows with what the sample shows. Scoring a corpus is one table
+lookup per byte.
 
 The model is fitted on a bounded sample of labelled documents
 (``labelled.SAMPLE_ROWS`` unless given) and sees no id, language or source. A
@@ -31,7 +32,7 @@ from lexicell.sources.workspace import checkpoint
 THRESHOLD = 0.3
 SIZES = (4, 5, 6)
 SLOT_BITS = 20
-FEATURES = 2000
+LEAST_CLARITY = 3.0
 EMPTY_SHARE = 20
 
 # Letters in lower case; digits alike; other ASCII characters as a space.
@@ -80,8 +81,12 @@ def _present(column, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(pairs, len(chosen))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, features: int = FEATURES) -> Model:
-    """Fit the classifier on at most ``limit`` labelled documents."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, least_clarity: float = LEAST_CLARITY) -> Model:
+    """Fit the classifier on at most ``limit`` labelled documents.
+
+    An n-gram gets a weight if its log-count ratio is at least
+    ``least_clarity`` standard errors away from zero, on either side.
+    """
     slots = 1 << SLOT_BITS
     sample = checkpoint(labelled_sample(docs, labels, "toxic", limit).coalesce(8))
 
@@ -104,8 +109,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, f
         sizes[row["label"]] += row["n"]
     ratio = np.log(counts[1] / sizes[1]) - np.log(counts[0] / sizes[0])
     clarity = ratio / np.sqrt(1 / counts[0] + 1 / counts[1])
-    best = np.argsort(-clarity, kind="stable")[:features]
-    best = best[clarity[best] > 0]
+    best = np.flatnonzero(np.abs(clarity) >= least_clarity)
     chosen = np.zeros(slots, dtype=np.int32)
     chosen[best] = np.arange(1, len(best) + 1)
 

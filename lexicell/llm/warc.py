@@ -28,7 +28,8 @@ from lexicell.sources.inputs import read_table
 from lexicell.sources.workspace import checkpoint, run_folder
 
 LEAST_SHARED = 100
-RECORDS_PER_ARCHIVE = 5_000
+# Payloads of up to so many bytes go into archives of at most so many records; larger ones have one each.
+ARCHIVES = {1 << 16: 5_000, 1 << 24: 20}
 RANGE_CAPTURES = 200_000
 CRAWL_START = 1_767_225_600
 BREAK = "\r\n"
@@ -40,8 +41,12 @@ CAPTURE_SCHEMA = (
 ORDER = ("url_key", "captured_at", "page_id", "archive", "offset")
 
 
-def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write one WARC record per page below ``folder``, equal payloads only once."""
+def write_archives(pages: DataFrame, folder: str, archives: dict[int, int] = ARCHIVES) -> None:
+    """Write one WARC record per page below ``folder``, equal payloads only once.
+
+    Records of similar size share archives, which keeps every archive small
+    enough to be read whole, unless a single page is larger.
+    """
     html = F.coalesce("html", F.lit(""))
     if "captured_at" in pages.columns:
         time = F.to_utc_timestamp("captured_at", F.current_timezone())
@@ -80,8 +85,15 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         line("Content-Length", F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))),
         F.lit(BREAK),
     )
-    records = joined.select(F.concat(header, http, F.when(revisit, "").otherwise(F.col("html"))))
-    records.write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
+    record = F.concat(header, http, F.when(revisit, "").otherwise(F.col("html")))
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    below = -1
+    for limit, records in [*archives.items(), (largest, 1)]:
+        if below < largest or below < 0:
+            rows = joined.where((F.col("size") > below) & (F.col("size") <= limit)).select(record)
+            writer = rows.write.mode("errorifexists" if below < 0 else "append")
+            writer.option("lineSep", BREAK * 2).option("maxRecordsPerFile", records).text(folder)
+        below = limit
 
 
 def url_key(url: str) -> str:

@@ -16,7 +16,7 @@ def test_stages(spark, scratch):
     texts = [t + " Grobnik " + prose(9) if i in toxic else t for i, t in enumerate(texts)]
     item, shared = prose(40), prose(30)
     texts += [texts[1] + " end", prose(60) + " " + shared, prose(60) + " " + shared, prose(9) + " " + item, None, ""]
-    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    columns = "doc_id long, text string, kept_text string, text_sha256 string, n_chars long"
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], columns)
     docs.write.parquet(scratch + "/documents.parquet")
     labels = [(i, 1, int(i in toxic)) for i in range(180)]
@@ -29,6 +29,7 @@ def test_stages(spark, scratch):
         assert {r.doc_id for r in docs.where("text is null or text = ''").collect()} == {204, 205}, name
         assert docs.columns == [c.split()[0] for c in columns.split(", ")]
     assert {r.doc_id for r in docs.collect()} == set(range(206)) - gone
+    assert docs.where("kept_text = 'en' AND text_sha256 = 's'").count() == docs.count()
     assert docs.where("doc_id = 202").first().text.strip() == texts[202].removesuffix(shared).strip()
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(206)) - gone
 

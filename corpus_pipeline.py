@@ -32,10 +32,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Cut the byte strings that earlier documents hold; documents with nothing left go."""
     row = ["doc_id", "text_sha256"]
     cut = suffix_dedup.remove_repeats(docs).where("n_removed > 0").select(*row, "kept_text").dropDuplicates(row)
-    text = F.coalesce("kept_text", "text")
-    columns = [{"text": text, "n_chars": F.length(text).cast("long")}.get(c, F.col(c)).alias(c) for c in docs.columns]
+    # Inside a struct, columns of any name stay apart from those of the cuts.
+    whole = docs.select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.struct("*").alias("document"))
+    text = F.coalesce("kept_text", F.col("document")["text"])
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    columns = [changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns]
     left = F.col("kept_text").isNull() | (F.length(F.trim("kept_text")) > 0)
-    return docs.withColumn("text_sha256", F.sha2("text", 256)).join(cut, row, "left").where(left).select(columns)
+    return whole.join(cut, row, "left").where(left).select(columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexicell.operators import cells, genres, graph, movies, sketches
+from lexicell.operators import cells, genres, graph, movies, similar, sketches
 from lexicell.plans.saving import save_result, save_with_report
 from lexicell.sources import inputs
 from lexicell.sources.workspace import run_folder
@@ -384,6 +384,23 @@ def co_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.co_star_pairs(_movies(spark, data_dir))
 
 
+SIMILAR_MOVIES_SQL = (
+    f"WITH p AS (SELECT DISTINCT row_key, person_id FROM ({_CREDITS}) WHERE person_id IS NOT NULL), "
+    "n AS (SELECT row_key, count(*) AS n FROM p GROUP BY 1), "
+    "s AS (SELECT x.row_key, y.row_key AS similar_key, count(*) AS n_shared "
+    "FROM p x JOIN p y ON x.person_id = y.person_id AND x.row_key <> y.row_key GROUP BY 1, 2), "
+    "r AS (SELECT s.*, n_shared / (a.n + b.n - n_shared) AS score "
+    "FROM s JOIN n a ON a.row_key = s.row_key JOIN n b ON b.row_key = similar_key) "
+    "SELECT row_key, CAST(row_number() OVER (PARTITION BY row_key ORDER BY score DESC, similar_key) AS INTEGER) AS rank, "
+    "similar_key, n_shared, score FROM r QUALIFY rank <= 10"
+)
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie the ten others most like it by the people who made them."""
+    return similar.similar_movies(_movies(spark, data_dir))
+
+
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the co-star graph."""
     return graph.costar_components(_movies(spark, data_dir))

@@ -1,170 +1,139 @@
-"""A byte model that mixes the bit predictions of several hashed contexts.
+"""A byte model that mixes the bit predictions of several contexts.
 
 A byte is eight binary choices. For each, the last one to five bytes and the
-bits chosen so far are hashed to a slot that holds how often a 1 followed in
-training. The predictions meet in the logistic domain, with weights gated by
-how much the longer contexts know, and a final table refines the result. Both
-are adapted online. What the model says about a byte depends on that byte and
-the five before it alone, so each distinct run of six bytes is scored once.
+bits chosen so far tell how often a 1 followed in training. The predictions
+meet in the logistic domain, with weights gated by how much the longer
+contexts know, and a final table refines the result. Both are adapted online.
+
+What the model says about a byte depends on that byte and the five before it
+alone. So it works on distinct runs of six bytes with their counts: runs whose
+last two context bytes agree are kept together in ascending order, and hold
+every count that the longer contexts need.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 
-from lexicell.llm.textarrays import mix, text_buffer
+from lexicell.llm.textarrays import mix
 
 ORDERS = 5
-SLOT_BITS = 21
-SEGMENT_BITS = 5
-SEGMENT_SLOTS = 1 << (SLOT_BITS - SEGMENT_BITS)
-GATES = (ORDERS + 1) * 4
+GATES = 8 * (ORDERS + 1) * 4
 STEPS = 33
+PAIRS = 1 << 16
 
 _START_WEIGHTS = np.append(np.linspace(0.1, 0.5, ORDERS), 0.0)
 
 
-def byte_runs(column) -> tuple[np.ndarray, np.ndarray]:
-    """The run of six bytes that ends at each byte of each text or at its end, and where each text begins.
+def byte_runs(data: np.ndarray, offsets: np.ndarray, step: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The run of six bytes that ends at each byte of each text or at its end, and the number of its text.
 
-    Zero bytes stand before a text and for its end.
+    Zero bytes stand before a text and for its end. ``step`` places are read at
+    a time.
     """
-    data, offsets = text_buffer(column)
     spaced = np.insert(data, np.repeat(offsets, ORDERS), 0)
     begins = offsets + ORDERS * np.arange(len(offsets))
-    runs = np.zeros(len(spaced) - ORDERS, dtype=np.uint64)
-    for k in range(ORDERS + 1):
-        runs = (runs << np.uint64(8)) | spaced[k : k + len(runs)]
-    sizes = np.diff(offsets) + 1
-    total = np.append(0, np.cumsum(sizes))
-    return runs[np.repeat(begins[:-1] - total[:-1], sizes) + np.arange(total[-1])], total
-
-
-def context_hash(runs: np.ndarray, order: int) -> np.ndarray:
-    """A hash of the last ``order`` bytes before the final one."""
-    context = (runs >> np.uint64(8)) & np.uint64((1 << (8 * order)) - 1)
-    return mix(context + np.uint64(order << 48))
-
-
-_NODE = np.uint64(0x9E3779B97F4A7C15 * 0xD6E8FEB86659FD93 & (1 << 64) - 1)
-
-
-def slot_parts(context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What all slots of a context have in common: their segment, and the start of the hash inside it."""
-    segment = (context >> np.uint64(64 - SEGMENT_BITS)) << np.uint64(SLOT_BITS - SEGMENT_BITS)
-    return segment, context * np.uint64(0xD6E8FEB86659FD93)
-
-
-def slots(parts: tuple[np.ndarray, np.ndarray], node: np.ndarray) -> np.ndarray:
-    """The slot of a context and the bits chosen so far; all slots of a context are in one segment."""
-    segment, start = parts
-    low = start + node.view(np.uint64) * _NODE
-    low >>= np.uint64(64 - SLOT_BITS + SEGMENT_BITS)
-    low |= segment
-    return low.view(np.int64)
-
-
-def bits_of(runs: np.ndarray):
-    """For each of the eight choices: the bits chosen before it, and the bit."""
-    symbol = (runs & np.uint64(255)).astype(np.int64)
+    ends = begins[:-1] + np.diff(offsets)
+    for start in range(0, len(spaced) - ORDERS, step):
+        part = spaced[start : start + step + ORDERS]
+        runs = np.zeros(len(part) - ORDERS, dtype=np.uint64)
+        for k in range(ORDERS + 1):
+            runs = (runs << np.uint64(8)) | part[k : k + len(runs)]
+        first, last = np.searchsorted(begins, [start + 1, start + len(runs)])
+        owner = np.zeros(len(runs), dtype=np.int64)
+        owner[begins[first:last] - start] = 1
+        owner = first - 1 + np.cumsum(owner)
+        inside = np.arange(start, start + len(runs)) <= ends[owner]
+        yield runs[inside], owner[inside]
+
+
+def pair_hash(runs: np.ndarray) -> np.ndarray:
+    """A hash of the two bytes before the final one."""
+    return mix((runs >> np.uint64(8)) & np.uint64(0xFFFF))
+
+
+def followers(runs: np.ndarray, counts: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the eight choices of each run: how often a 0 and a 1 followed its last ``order`` bytes."""
+    key = runs & np.uint64((1 << (8 * (order + 1))) - 1)
+    by = np.argsort(key)
+    key, counts = key[by], counts[by].astype(np.float64)
     for place in range(7, -1, -1):
-        yield (1 << (7 - place)) | (symbol >> (place + 1)), (symbol >> place) & 1
+        chosen = key >> np.uint64(place + 1)
+        new = np.append(True, chosen[1:] != chosen[:-1])
+        starts = np.flatnonzero(new)
+        total = np.add.reduceat(counts, starts)
+        ones = np.add.reduceat(counts * ((key >> np.uint64(place)) & np.uint64(1)), starts)
+        group = np.empty(len(by), dtype=np.int64)
+        group[by] = np.cumsum(new) - 1
+        yield (total - ones)[group], ones[group]
 
 
-def segment_counts(runs: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
-    """How often 0 and 1 followed in each slot of a segment, for runs whose contexts fall into it."""
-    total = np.zeros((2, SEGMENT_SLOTS))
-    context = slot_parts(context_hash(runs, order))
-    for node, bit in bits_of(runs):
-        slot = slots(context, node) & (SEGMENT_SLOTS - 1)
-        for value in (0, 1):
-            total[value] += np.bincount(slot[bit == value], counts[bit == value], SEGMENT_SLOTS)
-    return total
+def choices(runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of the eight choices: the bits before it, the bit, the log-odds of all contexts and the gate.
 
-
-def predictions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds of a 1 and a coarse count for each slot of a segment."""
-    stretched = np.log((counts[1] + 0.05) / (counts[0] + 0.05)).astype(np.float16)
-    return stretched, np.ceil(np.log2(counts.sum(axis=0) + 1)).astype(np.uint8)
+    ``pairs`` holds how often each pair of bytes occurs in all of the text.
+    """
+    single = followers(np.arange(PAIRS, dtype=np.uint64), pairs, 1)
+    longer = [followers(runs, counts, order) for order in range(2, ORDERS + 1)]
+    pair = (runs & np.uint64(PAIRS - 1)).astype(np.int64)
+    symbol = pair & 255
+    for place, (zeros, ones) in zip(range(7, -1, -1), single):
+        inputs = np.ones((ORDERS + 1, len(runs)), dtype=np.float32)
+        gate = np.zeros(len(runs), dtype=np.int64)
+        for k, (no, yes) in enumerate([(zeros[pair], ones[pair]), *map(next, longer)]):
+            inputs[k] = np.log((yes + 0.05) / (no + 0.05))
+            seen = no + yes
+            sure = np.minimum(np.log2(seen + 1).astype(np.int64) // 2, 3)
+            gate = np.where(seen > 0, 4 * (k + 1) + sure, gate)
+        yield (1 << (7 - place)) | (symbol >> (place + 1)), (symbol >> place) & 1, inputs, gate + place * (GATES // 8)
 
 
 @dataclass
 class Mixer:
-    """``stretched`` holds a log-odds prediction and ``known`` a coarse count per order and slot."""
+    """``weights`` per gate and context, and what the mixed prediction came to per bits before it and step."""
 
-    stretched: np.ndarray = field(default_factory=lambda: np.zeros((ORDERS, 1 << SLOT_BITS), dtype=np.float16))
-    known: np.ndarray = field(default_factory=lambda: np.zeros((ORDERS, 1 << SLOT_BITS), dtype=np.uint8))
     weights: np.ndarray = field(default_factory=lambda: np.tile(_START_WEIGHTS, (GATES, 1)))
     refined: np.ndarray = field(default_factory=lambda: np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (256, 1)))
 
-    def learn_segment(self, order: int, segment: int, stretched: np.ndarray, known: np.ndarray) -> None:
-        """Set the slots of one segment, as :func:`predictions` gives them."""
-        at = slice(segment * SEGMENT_SLOTS, (segment + 1) * SEGMENT_SLOTS)
-        self.stretched[order - 1, at] = stretched
-        self.known[order - 1, at] = known
-
-    def gates(self) -> np.ndarray:
-        """Per order and slot the weights it asks for: more for longer contexts, then for better known ones."""
-        sure = np.minimum((self.known - np.minimum(self.known, 1)) // 2, 3)
-        return np.where(self.known > 0, 4 * np.arange(1, ORDERS + 1, dtype=np.uint8)[:, None] + sure, 0).astype(np.uint8)
-
-    def _inputs(self, gates: np.ndarray, contexts: list[tuple], node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = np.ones((ORDERS + 1, len(node)), dtype=np.float32)
-        gate = np.zeros(len(node), dtype=np.uint8)
-        for k, context in enumerate(contexts):
-            slot = slots(context, node)
-            inputs[k] = self.stretched[k].take(slot)
-            np.maximum(gate, gates[k].take(slot), out=gate)
-        return inputs, gate.astype(np.int64)
-
     def _mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        score = np.zeros(len(gate), dtype=np.float32)
-        for k, weights in enumerate(self.weights.T.astype(np.float32)):
-            score += weights.take(gate) * inputs[k]
-        return np.clip(score, -7.99, 7.99)
+        return np.clip(np.einsum("nk,kn->n", self.weights[gate], inputs), -7.99, 7.99)
 
     def _refine(self, node: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         step = np.rint((score + 8) * (STEPS - 1) / 16).astype(np.int64)
-        plain = 1 / (1 + np.exp(-score))
-        return 0.5 * (plain + self.refined[node, step]), step
+        return 0.5 * (1 / (1 + np.exp(-score)) + self.refined[node, step]), node * STEPS + step
+
+    def log10_probability(self, runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Log10 of the probability of each run's last byte after the bytes before it."""
+        total = np.zeros(len(runs))
+        for node, bit, inputs, gate in choices(runs, counts, pairs):
+            p, _ = self._refine(node, self._mixed(inputs, gate))
+            total += np.log10(np.where(bit == 1, p, 1 - p))
+        return total
 
-    def log10_probability(self, runs: np.ndarray, gates: np.ndarray | None = None, step: int = 1 << 16) -> np.ndarray:
-        """Log10 of the probability of each run's last byte after the bytes before it.
+    def adapt(self, runs, tuning, counts, pairs, batch: int = 2048, rate: float = 0.2) -> tuple[np.ndarray, np.ndarray]:
+        """Adjust weights and refinement online to runs that occur ``tuning`` times outside ``counts``.
 
-        Runs that share a context and the bits chosen so far are answered
-        once, if they are neighbours. ``step`` keeps the arrays in the
-        processor's cache.
+        Returns how much each gate and each cell of the refinement has seen.
         """
-        total, gates = np.zeros(len(runs)), self.gates() if gates is None else gates
-        for start in range(0, len(runs), step):
-            part = runs[start : start + step]
-            contexts = [slot_parts(context_hash(part, k)) for k in range(1, ORDERS + 1)]
-            for place, (node, bit) in enumerate(bits_of(part)):
-                known = part >> np.uint64(8 - place)
-                new = np.append(True, known[1:] != known[:-1])
-                node = node[new]
-                p, _ = self._refine(node, self._mixed(*self._inputs(gates, [(a[new], b[new]) for a, b in contexts], node)))
-                p = np.log10(np.stack([1 - p, p]))
-                total[start : start + step] += p[bit, np.cumsum(new) - 1]
-        return total
-
-    def adapt(self, runs: np.ndarray, batch: int = 4096, rate: float = 0.02) -> None:
-        """Adjust the weights and the refinement online, over runs in the order of the text."""
-        gates = self.gates()
-        for start in range(0, len(runs), batch):
-            part = runs[start : start + batch]
-            contexts = [slot_parts(context_hash(part, k)) for k in range(1, ORDERS + 1)]
-            for node, bit in bits_of(part):
-                inputs, gate = self._inputs(gates, contexts, node)
-                score = self._mixed(inputs, gate)
-                error = bit - 1 / (1 + np.exp(-score))
-                seen = np.bincount(gate, minlength=GATES) + 16
+        chosen = np.flatnonzero(tuning)
+        chosen = chosen[np.argsort(mix(runs[chosen]))]
+        gates_seen, cells_seen = np.zeros(GATES), np.zeros(256 * STEPS)
+        for node, bit, inputs, gate in choices(runs, counts, pairs) if len(chosen) else ():
+            for start in range(0, len(chosen), batch):
+                at = chosen[start : start + batch]
+                weight, x, g = tuning[at].astype(np.float64), inputs[:, at], gate[at]
+                score = self._mixed(x, g)
+                p = 1 / (1 + np.exp(-score))
                 for k in range(ORDERS + 1):
-                    self.weights[:, k] += rate * np.bincount(gate, error * inputs[k], GATES) / seen
-                _, step = self._refine(node, score)
-                cell = node * STEPS + step
-                count = np.bincount(cell, minlength=256 * STEPS).reshape(256, STEPS)
-                ones = np.bincount(cell, bit, 256 * STEPS).reshape(256, STEPS)
-                self.refined += (ones - count * self.refined) / (count + 50)
+                    slope = np.bincount(g, weight * (bit[at] - p) * x[k], GATES)
+                    bend = np.bincount(g, weight * p * (1 - p) * x[k] ** 2, GATES)
+                    self.weights[:, k] += rate * slope / (bend + 8)
+                gates_seen += np.bincount(g, weight, GATES)
+                _, cell = self._refine(node[at], score)
+                count, ones = (np.bincount(cell, w, 256 * STEPS) for w in (weight, weight * bit[at]))
+                cells_seen += count
+                self.refined += ((ones - count * self.refined.ravel()) / (count + 50)).reshape(256, STEPS)
+        return gates_seen, cells_seen

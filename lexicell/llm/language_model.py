@@ -5,11 +5,12 @@ words and one end per document. Groups of documents send the distinct words
 they hold to hash buckets, which return the training counts, so neither the
 vocabulary nor the corpus passes through one place.
 
-The byte model of :mod:`lexicell.llm.bit_mixing` adapts its weights on one
-training document in ``TUNING``, with counts taken from the others; then the
-counts of all training documents replace those. Its tables have a fixed size
-and are broadcast. Its score covers the text's bytes
-as they are and its end.
+The byte model of :mod:`lexicell.llm.bit_mixing` works the same way: groups
+send their distinct runs of six bytes to cells, which add them up, and get the
+runs' log-probabilities back. What it knows grows with the corpus and is never
+in one place. Its weights adapt on one training document in ``TUNING``, with
+counts taken from the others; the scores use the counts of all. Its score covers
+the text's bytes as they are and its end.
 
 A null text counts as an empty one, which is just an end. Rows that repeat are
 counted and scored once each. A row without an id is left out. Columns other
@@ -27,15 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicell.llm import windows
-from lexicell.llm.bit_mixing import ORDERS, SEGMENT_BITS, SEGMENT_SLOTS, Mixer, byte_runs, context_hash, predictions, segment_counts
+from lexicell.llm.bit_mixing import PAIRS, Mixer, byte_runs, pair_hash
 from lexicell.llm.labelled import held_out
 from lexicell.llm.textarrays import (
     arrow_schema,
     lower_ascii,
+    packed_columns,
     read_longs,
+    runs_of_equal,
     sorted_texts,
     split_by_bucket,
-    text_slices,
+    unpacked_columns,
     word_hashes,
     word_spans,
 )
@@ -45,18 +48,19 @@ from lexicell.sources.workspace import checkpoint
 FOLDS, FOLD = 7, 2
 TUNING = 16
 GROUP_BYTES = 4 << 20
-COUNTED_BYTES = 6 << 20
-# Text whose runs of bytes are scored at a time.
-SCORED_BYTES = 3 << 20
-FAN_IN = 32
+# Runs of bytes are dealt to this many cells; a cell answers this many groups of documents at a time.
+CELLS = 128
+GROUPS_PER_LOT = 512
+ROUNDS = 2
 END = np.uint64(0x5851F42D4C957F2D)
 
-WORD_SCHEMA = "bucket long, part int, words binary, counts binary"
-COUNT_SCHEMA = "bucket long, part int, counts binary, new_words long, new_tokens long"
-RUN_SCHEMA = "cell int, lot int, tunes boolean, runs binary, counts binary"
-CELL_SCHEMA = "cell int, lot int, totals binary"
-PREDICTION_SCHEMA = "cell int, whole boolean, stretched binary, known binary"
-TUNED_SCHEMA = "seen long, weights binary, refined binary"
+ASKED_SCHEMA = "runs boolean, bucket long, part int, items binary, counts binary, tuning binary"
+COUNT_SCHEMA = "bucket long, part int, found binary, new_words long, new_tokens long"
+CELL_SCHEMA = "bucket long, items binary, counts binary, tuning binary"
+PAIR_SCHEMA = "pair long, counts long, tuning long"
+TUNED_SCHEMA = "weights binary, gates binary, refined binary, cells binary"
+PRICED_SCHEMA = "bucket long, lot long, items binary, prices binary"
+REPLY_SCHEMA = "bucket long, part int, found binary"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, known_score double, score double"
 
 
@@ -78,164 +82,170 @@ def _group_words(ids, data, offsets):
     return distinct, place, begins
 
 
-def word_counts(grouped, groups: int) -> DataFrame:
-    """Per group and bucket, the training counts of the group's words in ascending order of their hashes."""
-
-    def words(table: pa.Table) -> pa.Table:
+def _group_runs(data, offsets, kinds) -> tuple[np.ndarray, np.ndarray]:
+    """A group's distinct runs of bytes, and how often each occurs in documents of kind 1 and 2."""
+    keys, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    for runs, owner in byte_runs(data, offsets):
+        key = np.sort((runs << np.uint64(2)) | kinds[owner])
+        begins, ends = runs_of_equal(key)
+        keys.append(key[begins])
+        counts.append(ends - begins)
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    run, place = np.unique(keys >> np.uint64(2), return_inverse=True)
+    kind = keys & np.uint64(3)
+    return run, np.stack([np.bincount(place, counts * (kind == k), len(run)).astype(np.int64) for k in (1, 2)])
+
+
+def _run_sums(data, offsets, run, value) -> np.ndarray:
+    """For each text the sum of the values of its runs of bytes; ``run`` is sorted and holds them all."""
+    sums = np.zeros(len(offsets) - 1)
+    for runs, owner in byte_runs(data, offsets):
+        # A run takes 48 bits and the slice has fewer than 2**16 texts, so one sort brings equal runs together.
+        key = np.sort((runs << np.uint64(16)) | (owner - owner[0]).astype(np.uint64))
+        begins, ends = runs_of_equal(key >> np.uint64(16))
+        found = value[np.searchsorted(run, key[begins] >> np.uint64(16))]
+        part = np.bincount((key & np.uint64(0xFFFF)).astype(np.int64), np.repeat(found, ends - begins))
+        sums[owner[0] : owner[0] + len(part)] += part
+    return sums
+
+
+def asked_items(grouped, groups: int) -> DataFrame:
+    """What each group of documents holds, with its counts in training: words by bucket and runs of bytes by cell."""
+
+    def ask(table: pa.Table) -> pa.Table:
         ids, data, offsets = sorted_texts(table)
+        part, train = table["part"][0].as_py(), _trains(ids)
+        rows = []
+
+        def add(runs, items, keys, buckets, counts, tuning):
+            order, present, cuts = split_by_bucket(keys, buckets)
+            for k, a, b in zip(present, cuts, cuts[1:]):
+                at = order[a:b]
+                packed = {"items": items[at].tobytes(), "counts": counts[at].tobytes(), "tuning": tuning[at].tobytes()}
+                rows.append({"runs": runs, "bucket": int(k), "part": part, **packed})
+
         distinct, place, begins = _group_words(ids, data, offsets)
-        train = np.repeat(_trains(ids), np.diff(begins))
-        counts = np.bincount(place[train], minlength=len(distinct)).astype(np.int32)
-        order, present, cuts = split_by_bucket(distinct, groups)
-        part = table["part"][0].as_py()
-        rows = [
-            {"bucket": int(k), "part": part, "words": distinct[order[a:b]].tobytes(), "counts": counts[order[a:b]].tobytes()}
-            for k, a, b in zip(present, cuts, cuts[1:])
-        ]
-        return pa.Table.from_pylist(rows, schema=arrow_schema(WORD_SCHEMA))
+        counts = np.bincount(place[np.repeat(train, np.diff(begins))], minlength=len(distinct))
+        add(False, distinct, distinct, groups, counts, np.zeros((len(distinct), 0)))
+        run, counts = _group_runs(data, offsets, np.where(train, 1 + _tunes(ids), 0).astype(np.uint64))
+        add(True, run, pair_hash(run), CELLS, *counts)
+        return packed_columns(pa.Table.from_pylist(rows, schema=arrow_schema(ASKED_SCHEMA)), ["items"], ["counts", "tuning"])
+
+    return grouped.applyInArrow(ask, ASKED_SCHEMA)
+
+
+def word_counts(asked: DataFrame) -> DataFrame:
+    """Per group and bucket, the training counts of the group's words in ascending order of their hashes."""
 
     def add_up(table: pa.Table) -> pa.Table:
-        words, counts = read_longs(table["words"], np.uint64), read_longs(table["counts"], np.int32)
+        table = unpacked_columns(table, ["items"], ["counts"])
+        words, counts = read_longs(table["items"], np.uint64), read_longs(table["counts"])
         distinct, place = np.unique(words, return_inverse=True)
         total = np.bincount(place, counts, len(distinct)).astype(np.int64)
-        ends = np.cumsum([len(x) // 8 for x in table["words"].to_pylist()])
+        ends = np.cumsum([len(x) // 8 for x in table["items"].to_pylist()])
         found = [total[place[a:b]].tobytes() for a, b in zip(np.append(0, ends), ends)]
         first = np.arange(len(found)) == 0
-        return pa.table(
+        replies = pa.table(
             {
                 "bucket": table["bucket"],
                 "part": table["part"],
-                "counts": pa.array(found, pa.binary()),
+                "found": pa.array(found, pa.binary()),
                 "new_words": first * int((total > 0).sum()),
                 "new_tokens": first * int(total.sum()),
             }
         )
+        return packed_columns(replies, [], ["found"])
 
-    return grouped.applyInArrow(words, WORD_SCHEMA).groupBy("bucket").applyInArrow(add_up, COUNT_SCHEMA)
-
-
-def _runs_by_cell(column, lot: int, tunes: bool) -> list[dict]:
-    """How often each run of bytes occurs, by order and by the segment of its context."""
-    run, count = np.unique(byte_runs(column)[0], return_counts=True)
-    rows = []
-    for order in range(ORDERS, 0, -1):
-        # Runs that agree in their last bytes are one for the shorter contexts.
-        run = run & np.uint64((1 << (8 * (order + 1))) - 1)
-        if order < ORDERS:
-            run, place = np.unique(run, return_inverse=True)
-            count = np.bincount(place, count, len(run))
-        by, present, cuts = split_by_bucket(context_hash(run, order), 1 << SEGMENT_BITS)
-        for segment, a, b in zip(present, cuts, cuts[1:]):
-            cell, mine = (order - 1 << SEGMENT_BITS) + int(segment), by[a:b]
-            counts = count[mine].astype(np.int32).tobytes()
-            rows.append({"cell": cell, "lot": lot, "tunes": tunes, "runs": run[mine].tobytes(), "counts": counts})
-    return rows
-
-
-def fit_bytes(docs: DataFrame, groups: int) -> Mixer:
-    """The byte model of the training documents."""
-    lots = max(1, groups // FAN_IN)
-
-    def runs(batches):
-        for batch in text_slices(batches, COUNTED_BYTES):
-            ids = batch.column("doc_id").to_numpy()
-            lot, tunes = int(zlib.crc32(str(ids[0]).encode()) % lots), _tunes(ids)
-            for chosen in (False, True):
-                column = batch.filter(pa.array(tunes == chosen)).column("text")
-                if len(column):
-                    yield pa.RecordBatch.from_pylist(_runs_by_cell(column, lot, chosen), schema=arrow_schema(RUN_SCHEMA))
-
-    def cells(table: pa.Table) -> pa.Table:
-        """Totals of a segment without the tuning documents, and with them."""
-        cell, lot = table["cell"][0].as_py(), table["lot"][0].as_py()
-        totals = np.zeros((2, 2, SEGMENT_SLOTS))
-        for chosen in (False, True):
-            part = table.filter(pc.equal(table["tunes"], chosen))
-            run, place = np.unique(read_longs(part["runs"], np.uint64), return_inverse=True)
-            found = segment_counts(run, np.bincount(place, read_longs(part["counts"], np.int32)), (cell >> SEGMENT_BITS) + 1)
-            totals[int(chosen) :] += found
-        return pa.Table.from_pylist([{"cell": cell, "lot": lot, "totals": totals.tobytes()}], schema=arrow_schema(CELL_SCHEMA))
+    words = asked.where("not runs").select("bucket", "part", "items", "counts")
+    return words.groupBy("bucket").applyInArrow(add_up, COUNT_SCHEMA)
 
-    def add_up(table: pa.Table) -> pa.Table:
-        totals = sum(np.frombuffer(x.as_py()) for x in table["totals"])
-        row = {"cell": table["cell"][0].as_py(), "lot": table["lot"][0].as_py(), "totals": totals.tobytes()}
-        return pa.Table.from_pylist([row], schema=arrow_schema(CELL_SCHEMA))
-
-    crc = F.crc32(F.col("doc_id").cast("string"))
-    training = docs.where(crc % FOLDS != FOLD)
-    tables = training.mapInArrow(runs, RUN_SCHEMA).groupBy("cell", "lot").applyInArrow(cells, CELL_SCHEMA)
-    while lots > 1:
-        lots = -(-lots // FAN_IN)
-        tables = tables.withColumn("lot", F.col("lot") % lots).groupBy("cell", "lot").applyInArrow(add_up, CELL_SCHEMA)
-
-    def predict(batches):
-        for batch in batches:
-            for cell, totals in zip(batch.column("cell").to_pylist(), batch.column("totals").to_pylist()):
-                for whole, counts in enumerate(np.frombuffer(totals).reshape(2, 2, SEGMENT_SLOTS)):
-                    stretched, known = predictions(counts)
-                    row = {"cell": cell, "whole": bool(whole), "stretched": stretched.tobytes(), "known": known.tobytes()}
-                    yield pa.RecordBatch.from_pylist([row], schema=arrow_schema(PREDICTION_SCHEMA))
-
-    partial, mixer = Mixer(), Mixer()
-    # A fixed number of cells of a fixed size.
-    for row in tables.mapInArrow(predict, PREDICTION_SCHEMA).toArrow().to_pylist():
-        order, segment = divmod(row["cell"], 1 << SEGMENT_BITS)
-        found = np.frombuffer(row["stretched"], np.float16), np.frombuffer(row["known"], np.uint8)
-        (mixer if row["whole"] else partial).learn_segment(order + 1, segment, *found)
-
-    shared = docs.sparkSession.sparkContext.broadcast(partial)
-
-    def adapt(batches):
-        own, seen = Mixer(shared.value.stretched, shared.value.known), 0
-        for batch in text_slices(batches, 1 << 20):
-            run, _ = byte_runs(batch.column("text"))
-            own.adapt(run)
-            seen += len(run)
-        if seen:
-            yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [own.weights.tobytes()], "refined": [own.refined.tobytes()]}, schema=arrow_schema(TUNED_SCHEMA))
-
-    def average(table: pa.Table) -> pa.Table:
-        seen = table["seen"].to_numpy()
-        row = {"seen": int(seen.sum())}
-        for name in ("weights", "refined"):
-            row[name] = (sum(n * np.frombuffer(x.as_py()) for n, x in zip(seen, table[name])) / seen.sum()).tobytes()
-        return pa.Table.from_pylist([row], schema=arrow_schema(TUNED_SCHEMA))
-
-    tuning = training.where(F.floor(crc / FOLDS) % TUNING == 0).select("text")
-    tuned = tuning.mapInArrow(adapt, TUNED_SCHEMA)
-    # Tasks adapt side by side; at most FAN_IN averages reach the driver.
-    few = tuned.groupBy(F.spark_partition_id() % FAN_IN).applyInArrow(average, TUNED_SCHEMA).toArrow()
-    if len(few):
-        mean = average(few).to_pylist()[0]
-        mixer.weights = np.frombuffer(mean["weights"]).reshape(mixer.weights.shape)
-        mixer.refined = np.frombuffer(mean["refined"]).reshape(mixer.refined.shape)
+
+def run_totals(asked: DataFrame) -> DataFrame:
+    """Per cell its distinct runs of bytes in ascending order, with their counts outside and in tuning documents."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        table = unpacked_columns(table, ["items"], ["counts", "tuning"])
+        run, place = np.unique(read_longs(table["items"], np.uint64), return_inverse=True)
+        row = {"bucket": table["bucket"][0].as_py(), "items": run.tobytes()}
+        for name in ("counts", "tuning"):
+            row[name] = np.bincount(place, read_longs(table[name]), len(run)).astype(np.int64).tobytes()
+        return packed_columns(pa.Table.from_pylist([row], schema=arrow_schema(CELL_SCHEMA)), ["items"], ["counts", "tuning"])
+
+    lots = asked.where("runs").groupBy("bucket", F.floor(F.col("part") / GROUPS_PER_LOT)).applyInArrow(merge, CELL_SCHEMA)
+    return lots.groupBy("bucket").applyInArrow(merge, CELL_SCHEMA)
+
+
+def _cells(batches):
+    """The runs, counts and tuning counts of each cell."""
+    for batch in batches:
+        for start in range(batch.num_rows):
+            table = unpacked_columns(pa.Table.from_batches([batch.slice(start, 1)]), ["items"], ["counts", "tuning"])
+            yield table["bucket"][0].as_py(), read_longs(table["items"], np.uint64), read_longs(table["counts"]), read_longs(table["tuning"])
+
+
+def pair_counts(totals: DataFrame) -> np.ndarray:
+    """How often each pair of bytes occurs outside tuning documents, and in them."""
+
+    def pairs(batches):
+        for _, run, *counts in _cells(batches):
+            pair = (run & np.uint64(PAIRS - 1)).astype(np.int64)
+            found = np.stack([np.bincount(pair, c, PAIRS).astype(np.int64) for c in counts])
+            present = np.flatnonzero(found.any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (present, *found[:, present])], schema=arrow_schema(PAIR_SCHEMA))
+
+    # At most 2**16 rows.
+    table = totals.mapInArrow(pairs, PAIR_SCHEMA).groupBy("pair").agg(F.sum("counts").alias("counts"), F.sum("tuning").alias("tuning")).toArrow()
+    found = np.zeros((2, PAIRS), dtype=np.int64)
+    found[:, table["pair"].to_numpy()] = table["counts"].to_numpy(), table["tuning"].to_numpy()
+    return found
+
+
+def fit_mixer(totals: DataFrame, pairs: np.ndarray) -> Mixer:
+    """Weights and refinement, adapted online in every cell and averaged by what each has seen, in ``ROUNDS`` turns."""
+    mixer = Mixer()
+    for _ in range(ROUNDS):
+
+        def adapt(batches, start=mixer):
+            for _, run, counts, tuning in _cells(batches):
+                own = Mixer(start.weights.copy(), start.refined.copy())
+                gates, cells = own.adapt(run, tuning, counts, pairs[0])
+                row = {"weights": own.weights, "gates": gates, "refined": own.refined, "cells": cells}
+                yield pa.RecordBatch.from_pylist([{k: v.tobytes() for k, v in row.items()}], schema=arrow_schema(TUNED_SCHEMA))
+
+        # One row of a fixed size for each of the CELLS cells.
+        rows = totals.orderBy("bucket").mapInArrow(adapt, TUNED_SCHEMA).toArrow().to_pylist()
+
+        def average(name, seen, before):
+            read = lambda row, column: np.frombuffer(row[column]).reshape(len(before), -1)
+            weight = sum(read(row, seen) for row in rows)
+            return np.where(weight > 0, sum(read(row, seen) * read(row, name) for row in rows) / np.maximum(weight, 1), before)
+
+        mixer = Mixer(average("weights", "gates", mixer.weights), average("refined", "cells", mixer.refined))
     return mixer
 
 
-def _byte_scores(mixer: Mixer, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The byte model's score of each text; every distinct run of bytes is answered once.
+def run_prices(asked: DataFrame, totals: DataFrame, groups: int) -> DataFrame:
+    """Per group and cell, the log10 probabilities of the group's runs of bytes in ascending order."""
+    pairs = pair_counts(totals)
+    mixer, lots = fit_mixer(totals, pairs), -(-groups // GROUPS_PER_LOT)
 
-    A run of six bytes and the number of its text share 64 bits, so that one
-    plain sort brings equal runs together.
-    """
-    scores, first, count, gates = [], 0, len(offsets) - 1, mixer.gates()
-    while first < count:
-        last = int(np.searchsorted(offsets, offsets[first] + SCORED_BYTES, side="right")) - 1
-        last = min(max(last, first + 1), first + (1 << 16), count)
-        edges, first = offsets[first : last + 1], last
-        part = np.ascontiguousarray(data[edges[0] : edges[-1]])
-        places = pa.py_buffer(edges.astype(np.int64) - edges[0])
-        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, places, pa.py_buffer(part)])
-        run, begins = byte_runs(texts)
-        run <<= np.uint64(16)
-        run |= np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(begins))
-        run.sort()
-        owner = (run & np.uint64(0xFFFF)).astype(np.int64)
-        run >>= np.uint64(16)
-        new = np.append(True, run[1:] != run[:-1])
-        found = mixer.log10_probability(run[new], gates)[np.cumsum(new) - 1]
-        scores.append(np.bincount(owner, found, len(texts)))
-    return np.concatenate(scores)
+    def price(batches):
+        for cell, run, counts, tuning in _cells(batches):
+            prices = mixer.log10_probability(run, counts + tuning, pairs.sum(axis=0)).astype(np.float32)
+            row = {"bucket": cell, "items": run.tobytes(), "prices": prices.tobytes()}
+            for lot in range(lots):
+                yield pa.RecordBatch.from_pylist([{**row, "lot": lot}], schema=arrow_schema(PRICED_SCHEMA))
+
+    def reply(asked: pa.Table, priced: pa.Table) -> pa.Table:
+        run, prices = read_longs(priced["items"], np.uint64), read_longs(priced["prices"], np.float32)
+        items = unpacked_columns(asked, ["items"], [])["items"].to_pylist()
+        found = [prices[np.searchsorted(run, np.frombuffer(x, np.uint64))].tobytes() for x in items]
+        return pa.table({"bucket": asked["bucket"], "part": asked["part"], "found": pa.array(found, pa.binary())})
+
+    lot = F.floor(F.col("part") / GROUPS_PER_LOT).alias("lot")
+    requests = asked.where("runs").select("bucket", lot, "part", "items").groupBy("bucket", "lot")
+    priced = totals.mapInArrow(price, PRICED_SCHEMA).groupBy("bucket", "lot")
+    return requests.cogroup(priced).applyInArrow(lambda a, b: packed_columns(reply(a, b), [], ["found"]), REPLY_SCHEMA)
 
 
 def score_texts(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -248,16 +258,24 @@ def score_texts(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     groups = windows.group_count(docs, group_bytes)
     grouped = windows.grouped_texts(docs, groups).groupBy("part")
-    counts = checkpoint(word_counts(grouped, groups))
+    asked = checkpoint(asked_items(grouped, groups))
+    counts = checkpoint(word_counts(asked))
     vocabulary, tokens = counts.agg(F.sum("new_words"), F.sum("new_tokens")).first()
-    mixer = docs.sparkSession.sparkContext.broadcast(fit_bytes(docs, groups))
+    prices = run_prices(asked, checkpoint(run_totals(asked)), groups)
+    reply = ["part", "bucket", "found"]
+    replies = counts.select(*reply, F.lit(False).alias("runs")).union(prices.select(*reply, F.lit(True)))
 
     def score(key, table, known):
         ids, data, offsets = sorted_texts(table)
+        known = unpacked_columns(known.sort_by("bucket"), [], ["found"])
         distinct, place, begins = _group_words(ids, data, offsets)
         order, _, _ = split_by_bucket(distinct, groups)
         count = np.zeros(len(distinct), dtype=np.int64)
-        count[order] = read_longs(known.sort_by("bucket")["counts"])
+        count[order] = read_longs(known.filter(pc.invert(known["runs"]))["found"])
+        run, _ = _group_runs(data, offsets, np.zeros(len(ids), dtype=np.uint64))
+        order, _, _ = split_by_bucket(pair_hash(run), CELLS)
+        price = np.zeros(len(run))
+        price[order] = read_longs(known.filter(known["runs"])["found"], np.float32)
         count = count[place]
         add = lambda values, at: np.diff(np.append(0, np.cumsum(values))[at])
         return pa.table(
@@ -266,11 +284,11 @@ def score_texts(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
                 "n_tokens": np.diff(begins),
                 "n_known": add(count > 0, begins),
                 "known_score": np.add.reduceat(np.log10(count + 1.0), begins[:-1]),
-                "score": _byte_scores(mixer.value, data, offsets),
+                "score": _run_sums(data, offsets, run, price),
             }
         )
 
-    scored = grouped.cogroup(counts.select("part", "bucket", "counts").groupBy("part")).applyInArrow(score, SCORE_SCHEMA)
+    scored = grouped.cogroup(replies.groupBy("part")).applyInArrow(score, SCORE_SCHEMA)
     all_tokens = F.lit(float((tokens or 0) + (vocabulary or 0) + 1))
     return scored.select(
         "doc_id",

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lexicell.llm.bit_mixing import Mixer
+from lexicell.llm.bit_mixing import PAIRS, Mixer, byte_runs, followers
 from lexicell.llm.language_model import score_texts
 
 
@@ -46,13 +46,47 @@ def test_scores(spark):
     assert sum(r.score for r in rows if r.held_out) > plain / 2
 
 
+def plain_followers(runs, counts, run, order, place):
+    """How often 0 and 1 came next in runs that agree in their last bytes and the bits before ``place``."""
+    span = (1 << (8 * (order + 1))) - 1
+    same = [(r >> place & 1, c) for r, c in zip(runs, counts) if (r & span) >> (place + 1) == (run & span) >> (place + 1)]
+    return tuple(sum(c for bit, c in same if bit == value) for value in (0, 1))
+
+
+def test_followers_equal_a_plain_count():
+    rng = random.Random(3)
+    runs = sorted({int.from_bytes(bytes(rng.choice(b"abq") for _ in range(6))) for _ in range(200)})
+    counts = [rng.randrange(4) for _ in runs]
+    for order in (2, 5):
+        found = followers(np.array(runs, dtype=np.uint64), np.array(counts), order)
+        for place, (zeros, ones) in zip(range(7, -1, -1), found, strict=True):
+            want = [plain_followers(runs, counts, run, order, place) for run in runs]
+            assert list(zip(zeros.tolist(), ones.tolist())) == want
+
+
+def test_runs_of_bytes():
+    """Texts of any length, cut into slices at any place."""
+    texts = [b"", b"abcdefgh", b"", b"x", b"yz" * 20]
+    data, offsets = np.frombuffer(b"".join(texts), dtype=np.uint8), np.append(0, np.cumsum([len(t) for t in texts]))
+    want = [(int.from_bytes((bytes(5) + t + b"\0")[i : i + 6]), n) for n, t in enumerate(texts) for i in range(len(t) + 1)]
+    for step in (7, 16, 1000):
+        got = [pair for runs, owner in byte_runs(data, offsets, step) for pair in zip(runs.tolist(), owner.tolist())]
+        assert got == want
+
+
 def test_probabilities_of_all_next_bytes_sum_to_one():
+    rng = np.random.default_rng(1)
     mixer = Mixer()
-    mixer.weights += np.random.default_rng(1).normal(size=mixer.weights.shape)
-    mixer.stretched[:] = 1.5
-    mixer.known[:] = 3
-    runs = (np.uint64(0x61626364) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
-    assert (10 ** mixer.log10_probability(runs)).sum() == pytest.approx(1)
+    mixer.weights += rng.normal(size=mixer.weights.shape)
+    runs = (np.uint64(0x6162636465) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
+    found = mixer.log10_probability(runs, rng.integers(0, 3, 256), rng.integers(0, 9, PAIRS))
+    assert (10**found).sum() == pytest.approx(1)
+
+
+def test_scores_do_not_depend_on_how_rows_are_split(spark):
+    df = spark.createDataFrame(invented_documents()[:150], "doc_id long, text string")
+    one, many = ({(r.doc_id, round(r.score, 6)) for r in score_texts(df.repartition(n), 20_000).collect()} for n in (1, 13))
+    assert one == many
 
 
 def test_empty_table(spark):

@@ -15,6 +15,8 @@ changes nothing.
 from __future__ import annotations
 
 import os
+import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,10 +126,14 @@ UPSERT_MOVIE_PATCHES_SQL = (
 )
 
 
-def new_catalog(spark: SparkSession, job: str) -> tuple[str, str]:
-    """A fresh database for one run of ``job``: returns ``(database, run folder)``."""
-    folder = run_folder(spark, job)
-    database = "lexicell_" + os.path.basename(folder).replace("-", "_")
+def new_catalog(spark: SparkSession, job: str, folder: str | None = None) -> tuple[str, str]:
+    """The database for a run of ``job``: returns ``(database, run folder)``.
+
+    Each run has a fresh one, unless ``folder`` names that of an earlier run to go on with.
+    """
+    folder = (folder or run_folder(spark, job)).rstrip("/")
+    name = re.sub(r"\W", "_", os.path.basename(folder), flags=re.ASCII)
+    database = f"lexicell_{name}_{zlib.crc32(folder.encode()):08x}"
     catalog.ensure_database(spark, database, f"{folder}/catalog")
     return database, folder
 

@@ -4,7 +4,9 @@ Each job streams one input table of the data folder, a single file or a folder
 of part files, keeps its checkpoint and tables in a fresh run folder, waits
 until every file present at start is processed and returns the resulting table.
 ``max_files`` bounds the files that one micro-batch takes; by default a batch
-takes all that are there.
+takes all that are there. ``folder`` names a run folder of the caller's choice: a
+later call with the same one, also after a stop, goes on from the files that the
+earlier one finished. Applications that take turns must share a metastore.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from lexicell.streaming import upserts
 from lexicell.streaming.word_count import start_word_count_stream
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def streaming_word_count(
+    spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None
+) -> DataFrame:
     """Regex-token counts kept up to date from ``text_lines`` read as a stream."""
-    database, folder = new_catalog(spark, "streaming_word_count")
+    database, folder = new_catalog(spark, "streaming_word_count", folder)
     source = inputs.arriving_files(data_dir, "text_lines")
     query = start_word_count_stream(
         spark, source, database, "word_counts", f"{folder}/checkpoint", f"{folder}/batches", max_files
@@ -29,9 +33,11 @@ def streaming_word_count(spark: SparkSession, data_dir: str, max_files: int | No
     return catalog.read(spark, database, "word_counts")
 
 
-def streaming_cell_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def streaming_cell_upsert(
+    spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None
+) -> DataFrame:
     """Cell writes applied to the stored tables as a stream; every cell afterwards."""
-    database, folder = new_catalog(spark, "streaming_cell_upsert")
+    database, folder = new_catalog(spark, "streaming_cell_upsert", folder)
     for table in CATALOG_TABLES:
         catalog.attach_table(spark, database, table, inputs.table_path(data_dir, table))
     families = cells.declared_families(inputs.column_families(spark, data_dir))
@@ -42,9 +48,11 @@ def streaming_cell_upsert(spark: SparkSession, data_dir: str, max_files: int | N
     return catalog.table_cells(spark, database, list(CATALOG_TABLES))
 
 
-def streaming_patch_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def streaming_patch_upsert(
+    spark: SparkSession, data_dir: str, max_files: int | None = None, folder: str | None = None
+) -> DataFrame:
     """Movie patches merged into the stored movie table as a stream."""
-    database, folder = new_catalog(spark, "streaming_patch_upsert")
+    database, folder = new_catalog(spark, "streaming_patch_upsert", folder)
     catalog.attach_table(spark, database, "movie", inputs.table_path(data_dir, "movie"))
     sink = upserts.patch_sink(spark, database, f"{folder}/batches")
     source = inputs.arriving_files(data_dir, "movie_patches")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -113,3 +116,40 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
     patched = streams.streaming_patch_upsert(spark, scratch, max_files=2)
     merged = loading.upsert_movie_patches(spark, small_dir)
     assert {r["row_key"]: tuple(r)[1:] for r in patched.collect()} == {r["row_key"]: tuple(r)[1:] for r in merged.collect()}
+
+
+@pytest.mark.parametrize(
+    "job, table, last_step, written",
+    [
+        (streams.streaming_word_count, "text_lines", (catalog, "upsert_table"), True),
+        (streams.streaming_cell_upsert, "cell_writes", (upserts, "record_versions"), False),
+        (streams.streaming_patch_upsert, "movie_patches", (upserts, "record_versions"), True),
+    ],
+)
+def test_a_stopped_run_goes_on_in_its_folder(spark, small_dir, scratch, monkeypatch, job, table, last_step, written):
+    """The first run stops before or after the last write of its batch; more files arrive before the next."""
+    for name in {"movie", "person", "column_families"}:
+        inputs.read_table(spark, small_dir, name).write.parquet(inputs.table_path(scratch, name))
+    rows = inputs.read_table(spark, small_dir, table)
+    halves = [rows.where(F.pmod(F.hash(*rows.columns[:2]), F.lit(2)) == half) for half in (0, 1)]
+    halves[0].write.parquet(inputs.table_path(scratch, table))
+    module, name = last_step
+    step = getattr(module, name)
+
+    def stop(*args, **kwargs):
+        if written:
+            step(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    folder = os.path.join(scratch, "run")
+    with monkeypatch.context() as patch:
+        patch.setattr(module, name, stop)
+        with pytest.raises(StreamingQueryException):
+            job(spark, scratch, folder=folder)
+    halves[1].write.mode("append").parquet(inputs.table_path(scratch, table))
+    rows = lambda df: sorted(repr([sorted(x.items()) if isinstance(x, dict) else x for x in r]) for r in df.collect())
+    got = rows(job(spark, scratch, folder=folder))
+    assert got == rows(job(spark, scratch)) and len(got) > 0
+    finished = glob.glob(f"{folder}/checkpoint/commits/[0-9]*")
+    job(spark, scratch, folder=folder)
+    assert glob.glob(f"{folder}/checkpoint/commits/[0-9]*") == finished

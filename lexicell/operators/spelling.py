@@ -9,16 +9,67 @@ that one has no suggestion there. No pairs are formed.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicell.sources.workspace import checkpoint
 
+# Prints are values of the word as a polynomial at four points, modulo this prime.
+PRIME = (1 << 31) - 1
+POINTS = (1_254_300_119, 731_905_427, 1_902_116_873, 388_470_251)
+# Characters that one task, and one step within it, takes prints of.
+TASK_CHARS = 1 << 20
+STEP_CHARS = 1 << 17
 
-def _print(*parts) -> F.Column:
-    """A 128-bit print of the joined parts."""
-    text = F.concat(*parts)
-    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(text, F.lit(1)).alias("b"))
+
+def _powers(point: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``point``."""
+    powers = np.ones(1, dtype=np.int64)
+    while len(powers) < n:
+        powers = np.concatenate([powers, powers * pow(point, len(powers), PRIME) % PRIME])
+    return powers[:n]
+
+
+def shortened_prints(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``row, at, a, b``: 124-bit prints of each word whole (``at`` 0) and without its character ``at``.
+
+    Sums up to and after each character give all prints of a word in one pass,
+    so the work grows with its length and not with the square of it.
+    """
+    sizes = np.array([len(w) for w in words])
+    ends = np.cumsum(sizes)
+    row = np.repeat(np.arange(len(words)), sizes)
+    at = np.arange(len(row)) - (ends - sizes)[row]
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    values = []
+    for point in POINTS:
+        powers = _powers(point, int(sizes.max()))
+        here = np.append(0, np.cumsum(codes * powers[at] % PRIME))
+        moved = np.append(0, np.cumsum(codes * powers[np.maximum(at - 1, 0)] % PRIME))
+        before = here[:-1] - here[ends - sizes][row]
+        after = moved[ends][row] - moved[1:]
+        values.append(np.append(here[ends] - here[ends - sizes], before + after) % PRIME)
+    a, b = (values[i] << 31 | values[i + 1] for i in (0, 2))
+    return np.append(np.arange(len(words)), row), np.append(np.zeros(len(words), dtype=np.int64), at + 1), a, b
+
+
+def _steps(ids: list[int], words: list[str]):
+    """The words in steps of about ``STEP_CHARS`` characters."""
+    start = size = 0
+    for i, word in enumerate(words):
+        size += len(word)
+        if size >= STEP_CHARS or i + 1 == len(words):
+            yield np.array(ids[start : i + 1]), words[start : i + 1]
+            start, size = i + 1, 0
+
+
+def _prints(batches):
+    for batch in batches:
+        for ids, words in _steps(batch.column("id").to_pylist(), batch.column("word").to_pylist()):
+            row, at, a, b = shortened_prints(words)
+            yield pa.RecordBatch.from_pydict({"id": ids[row], "at": at, "a": a, "b": b})
 
 
 def suggestions(counts: DataFrame, factor: float) -> DataFrame:
@@ -35,13 +86,15 @@ def suggestions(counts: DataFrame, factor: float) -> DataFrame:
         raise ValueError("factor must be above 1")
     ranked = counts.where("word <> ''").orderBy(F.col("n").desc(), "word")
     ranked = checkpoint(ranked.withColumn("id", F.monotonically_increasing_id()))
-    places = ranked.select("id", "word", F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("at"))
-    without = _print(F.expr("substring(word, 1, at - 1)"), F.expr("substring(word, at + 1)"))
-    shorter = checkpoint(places.select("id", "at", without.alias("rest")))
+    chars = ranked.agg(F.sum(F.char_length("word"))).first()[0] or 0
+    dealt = ranked.select("id", "word").repartition(1 + chars // TASK_CHARS)
+    prints = dealt.mapInArrow(_prints, "id long, at long, a long, b long")
+    prints = checkpoint(prints.select("id", "at", F.struct("a", "b").alias("rest")))
+    shorter = prints.where("at > 0")
 
     replaced = shorter.groupBy("rest", "at").agg(F.min("id").alias("best"), F.max("id").alias("last"))
     replaced = shorter.join(replaced.where("best < last").drop("last"), ["rest", "at"]).select("id", "best")
-    whole = ranked.select(F.col("id").alias("whole"), _print("word").alias("rest"))
+    whole = prints.where("at = 0").select(F.col("id").alias("whole"), "rest")
     inserted = shorter.groupBy("rest").agg(F.min("id").alias("best")).join(whole, "rest").select("whole", "best")
     deleted = shorter.join(whole, "rest").select("id", "whole")
 

@@ -53,3 +53,12 @@ def test_pairs(spark):
         got = {(r.first, r.second): (r.n, r.n_first, r.n_second, r.lift) for r in words.collocations(lines, threshold).collect()}
         assert got == {k: (n, n, n, pytest.approx(5 / n)) for k, n in kept.items()}
     assert words.collocations(lines.limit(0), 1).count() == 0
+
+
+def test_prints_of_a_word_of_a_million_characters_take_one_pass():
+    """Made-up words; the same text has the same print, however it was shortened."""
+    long = "ab" * 500_000
+    row, at, a, b = spelling.shortened_prints([long, long[1:], "xay", "xy", "x"])
+    prints = {(r, i): (x, y) for r, i, x, y in zip(*(c.tolist() for c in (row, at, a, b)))}
+    assert prints[0, 1] == prints[1, 0] and prints[2, 2] == prints[3, 0] and prints[3, 2] == prints[4, 0]
+    assert len(set(prints.values())) == len(prints) - 3

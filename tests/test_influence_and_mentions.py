@@ -49,6 +49,15 @@ def test_influence_of_a_hot_actor_and_a_huge_cast(spark):
     assert actor_influence(movies_df(spark, [])).count() == 0
 
 
+def test_mentions_of_many_titles_that_share_their_words(spark):
+    """Made-up titles of two common words each: every line holds all words but only one title."""
+    names = [f"w{i} w{j}" for i in range(40) for j in range(40) if i != j]
+    movies = movies_df(spark, [(f"{i}m", {"m_name": t}, {}, {}) for i, t in enumerate(names)])
+    line = " . x ".join(f"w{i}" for i in range(40)) + " w3"
+    lines = spark.createDataFrame([("/f", i, line) for i in range(50)], "path string, offset long, line string")
+    assert [tuple(r) for r in title_mentions(lines, movies).collect()] == [("w39 w3", 1, 50, 1)]
+
+
 def test_mentions_equal_a_plain_search_in_any_number_of_blocks(spark):
     """Made-up lines and titles: overlapping, nested, repeated and accented ones."""
     titles = ["The Salt", "salt", "the  salt the", "Été!", "É́te", "of", "Of of", "...", None, "never said", "SALT"]

@@ -17,6 +17,10 @@ from lexicell.operators.movies import acted_in
 from lexicell.sources.workspace import checkpoint
 
 
+# Links between actors and movies from which on it pays to lay them out for joins.
+MANY_LINKS = 2_000_000
+
+
 def co_star_pairs(movies: DataFrame) -> DataFrame:
     """Pairs of actors sharing a movie: ``person_a < person_b`` and ``n_movies``.
 
@@ -93,7 +97,7 @@ def separation_degrees(movies: DataFrame, source: str = "1") -> DataFrame:
         degree += 1
 
 
-def actor_influence(movies: DataFrame, rounds: int = 20, follow: float = 0.85) -> DataFrame:
+def actor_influence(movies: DataFrame, rounds: int = 20, follow: float = 0.85, many: int = MANY_LINKS) -> DataFrame:
     """How central each actor is among those who share movies: ``person_id, n_movies, score``.
 
     Scores start equal. In each round every actor splits its score over its
@@ -101,19 +105,31 @@ def actor_influence(movies: DataFrame, rounds: int = 20, follow: float = 0.85) -
     and an equal share of the rest make the new score. Scores always sum to 1.
     Both splits are sums that tasks combine before the shuffle, so neither an
     actor with very many movies nor a huge cast gathers in one task.
+
+    Actors and movies are numbered. From ``many`` links on, these are kept for
+    the whole run in two layouts, by actor and by movie. A round then moves
+    only sums between numbers; the links stay where they are.
     """
-    edges = acted_in(movies).where(F.col("person_id").isNotNull())
-    sizes = edges.groupBy("row_key").agg(F.count(F.lit(1)).alias("cast_size"))
-    edges = checkpoint(edges.join(sizes, "row_key"))
-    degrees = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_movies"))
-    scores = checkpoint(degrees)
-    equal = 1.0 / max(1, scores.count())
-    scores = scores.withColumn("score", F.lit(equal))
+    edges = checkpoint(acted_in(movies).where(F.col("person_id").isNotNull()))
+    people = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_movies"))
+    people = checkpoint(people.withColumn("person", F.monotonically_increasing_id()))
+    casts = edges.groupBy("row_key").agg(F.count(F.lit(1)).alias("cast_size"))
+    casts = checkpoint(casts.withColumn("movie", F.monotonically_increasing_id()))
+    links = checkpoint(edges.join(people, "person_id").join(casts, "row_key").select("person", "movie", "n_movies", "cast_size"))
+    # As wide as the sums arrive, so that a join with them leaves the links in place.
+    width = int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_person, by_movie = links.select("person", "movie", "n_movies"), links.select("person", "movie", "cast_size")
+    laid_out = links.count() >= many
+    if laid_out:
+        by_person, by_movie = by_person.repartition(width, "person").persist(), by_movie.repartition(width, "movie").persist()
+    equal = 1.0 / max(1, people.count())
+    scores = people.select("person", F.lit(equal).alias("score"))
     for _ in range(rounds):
-        given = edges.join(scores.select("person_id", (F.col("score") / F.col("n_movies")).alias("part")), "person_id")
-        shares = given.groupBy("row_key").agg((F.sum("part") / F.first("cast_size")).alias("share"))
-        received = edges.select("row_key", "person_id").join(shares, "row_key").groupBy("person_id")
-        received = received.agg(F.count(F.lit(1)).alias("n_movies"), F.sum("share").alias("received"))
+        given = by_person.join(scores, "person").groupBy("movie").agg(F.sum(F.col("score") / F.col("n_movies")).alias("given"))
+        received = by_movie.join(given, "movie").groupBy("person").agg(F.sum(F.col("given") / F.col("cast_size")).alias("received"))
         score = F.lit((1 - follow) * equal) + F.lit(follow) * F.col("received")
-        scores = checkpoint(received.select("person_id", "n_movies", score.alias("score")))
-    return scores
+        scores = checkpoint(received.select("person", score.alias("score")))
+    if laid_out:
+        by_person.unpersist()
+        by_movie.unpersist()
+    return people.join(scores, "person").select("person_id", "n_movies", "score")

@@ -49,6 +49,12 @@ def test_influence_of_a_hot_actor_and_a_huge_cast(spark):
     assert actor_influence(movies_df(spark, [])).count() == 0
 
 
+def test_influence_is_the_same_when_links_are_laid_out(spark, small_dir):
+    rows = inputs.movies(spark, small_dir)
+    want = {r.person_id: (r.n_movies, pytest.approx(r.score)) for r in actor_influence(rows).collect()}
+    assert {r.person_id: (r.n_movies, r.score) for r in actor_influence(rows, many=0).collect()} == want
+
+
 def test_mentions_of_many_titles_that_share_their_words(spark):
     """Made-up titles of two common words each: every line holds all words but only one title."""
     names = [f"w{i} w{j}" for i in range(40) for j in range(40) if i != j]

@@ -31,6 +31,9 @@ LEAST_SHARED = 100
 # Payloads of up to so many bytes go into archives of at most so many records; larger ones have one each.
 ARCHIVES = {1 << 16: 5_000, 1 << 24: 20}
 RANGE_CAPTURES = 200_000
+# Bits that tell which payloads may have copies, and how many of them Spark keeps in one bitmap.
+BITMAP_BITS = 1 << 27
+BLOCK_BITS = 1 << 15
 CRAWL_START = 1_767_225_600
 BREAK = "\r\n"
 
@@ -41,6 +44,24 @@ CAPTURE_SCHEMA = (
 ORDER = ("url_key", "captured_at", "page_id", "archive", "offset")
 
 
+def _with_first(pages: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``first`` from ``shared`` to pages whose digest is there, null to others.
+
+    A bitmap over hashed digests tells most pages without copies apart. They
+    stay where they are; only the others are shuffled, with their payloads.
+    The bitmap has a fixed size: the more copies, the more pages it lets through.
+    """
+    slot = F.pmod(F.xxhash64("digest"), F.lit(BITMAP_BITS))
+    block, bit = F.floor(slot / BLOCK_BITS), slot % BLOCK_BITS
+    bitmap = shared.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    told = pages.withColumn("block", block).join(F.broadcast(bitmap), "block", "left").withColumn("marked", marked)
+    told = told.select(*pages.columns, "marked")
+    alone = told.where(~F.col("marked")).withColumn("first", F.lit(None).cast("long"))
+    return told.where("marked").join(shared, "digest", "left").unionByName(alone).drop("marked")
+
+
 def write_archives(pages: DataFrame, folder: str, archives: dict[int, int] = ARCHIVES) -> None:
     """Write one WARC record per page below ``folder``, equal payloads only once.
 
@@ -61,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str, archives: dict[int, int] = ARC
         F.sha2(html, 256).alias("digest"),
     )
     copies = plain.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    joined = plain.join(copies.where("n > 1").drop("n"), "digest", "left")
+    joined = _with_first(plain, checkpoint(copies.where("n > 1").drop("n")))
     revisit = F.col("first").isNotNull() & (F.col("first") != F.col("page_id"))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}Content-Length: "), "size", F.lit(BREAK * 2)

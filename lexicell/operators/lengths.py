@@ -24,6 +24,8 @@ CHUNK_PREFIX = 2
 # What stands before every word of a report, and the size of one part of a report.
 SEPARATOR = " ; "
 PART_CHARS = 1 << 20
+# More than there are lengths with many words, so that each of those gets a task of its own.
+LENGTH_TASKS = 1000
 
 
 def _chunks(counts: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def length_groups(counts: DataFrame) -> DataFrame:
     of word. Chunks are built in parallel; the final step only concatenates
     the sorted chunk arrays of each length.
     """
-    parts = _chunks(counts)
+    parts = _chunks(counts).repartitionByRange(LENGTH_TASKS, "length")
     ordered = F.sort_array(F.collect_list(F.struct("chunk", "words")))
     return parts.groupBy("length").agg(
         F.sum("n").cast("bigint").alias("n"),
@@ -69,18 +71,19 @@ def length_report(counts: DataFrame, combined: bool = False) -> DataFrame:
     The report repeats ``' ; ' + word`` once per occurrence, in word order,
     then appends ``' - - - '`` and the total. Each chunk renders its own part
     of the report in parallel; the final step joins the parts of a length in
-    chunk order. ``combined=True`` wraps the report once more, the shape
+    chunk order, each length in a task of its own. ``combined=True`` wraps the report once more, the shape
     produced when the reducer also runs as a combiner.
     """
     parts = _chunks(counts).select("length", "chunk", "n", _repeat_words(F.col("words")).alias("body"))
+    parts = parts.repartitionByRange(LENGTH_TASKS, "length")
     ordered = F.sort_array(F.collect_list(F.struct("chunk", "body")))
     groups = parts.groupBy("length").agg(
         F.sum("n").cast("bigint").alias("n"),
-        F.array_join(F.transform(ordered, lambda p: p["body"]), "").alias("body"),
+        F.transform(ordered, lambda p: p["body"]).alias("bodies"),
     )
-    report = F.concat(F.col("body"), F.lit(" - - - "), F.col("n").cast("string"))
-    if combined:
-        report = F.concat(F.lit(" ; "), report, F.lit(" - - - 1"))
+    # Joined in one step, as every further one would copy the whole report.
+    before, after = (SEPARATOR, " - - - 1") if combined else ("", "")
+    report = F.concat_ws("", F.lit(before), "bodies", F.lit(" - - - "), F.col("n").cast("string"), F.lit(after))
     return groups.select("length", "n", report.alias("report"))
 
 

@@ -267,7 +267,7 @@ def report_text_folder(spark: SparkSession, input_folder: str, output: str, thre
     frequent = words.frequent_words(words.count_words(lines, "space"), threshold)
     chars = save_result(words.char_counts(frequent), f"{folder}/chars")
     write_kv(counts, "word", "n", f"{output}/word_count")
-    write_kv(lengths.length_report(counts), "length", "report", f"{output}/words_by_length")
+    write_kv(lengths.length_report(counts), "length", "report", f"{output}/words_by_length", in_ranges=True)
     write_lines(words.char_count_line(chars), "line", f"{output}/frequent_word_chars")
     by_length = lengths.with_length(counts).groupBy("length").agg(F.sum("n").alias("n"))
     reports = {
@@ -324,13 +324,23 @@ def frequent_word_chars(
     return char_counts_to(spark, inputs.table_path(data_dir, "text_lines"), threshold, out)
 
 
+def _save_length_report(spark: SparkSession, data_dir: str, job: str, output: str | None, combined: bool = False) -> DataFrame:
+    """Save the length reports as Parquet and as text, and return the Parquet copy.
+
+    Both are made from saved word counts, so that the reports, which may be
+    very long, are never shuffled.
+    """
+    folder = run_folder(spark, job)
+    counts = save_result(words.count_words(_lines(spark, data_dir), "regex"), f"{folder}/words")
+    report = lengths.length_report(counts, combined)
+    saved = save_result(report, f"{folder}/result")
+    write_kv(report, "length", "report", output or f"{folder}/report", in_ranges=True)
+    return saved
+
+
 def words_by_length(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One report per token length, saved as ``length<TAB>report`` by ascending length."""
-    counts = words.count_words(_lines(spark, data_dir), "regex")
-    report = lengths.length_report(counts)
-    folder = run_folder(spark, "words_by_length")
-    line = F.concat_ws("\t", F.col("length").cast("string"), F.col("report"))
-    return save_with_report(report, folder, line, order_by=["length"], report_path=output)
+    return _save_length_report(spark, data_dir, "words_by_length", output)
 
 
 def words_by_length_combined(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -21,16 +21,20 @@ def _check_mode(mode: str) -> str:
     return mode
 
 
-def write_kv(df: DataFrame, key: str, value: str, path: str, mode: str = "overwrite", sort: bool = True) -> None:
+def write_kv(
+    df: DataFrame, key: str, value: str, path: str, mode: str = "overwrite", sort: bool = True, in_ranges: bool = False
+) -> None:
     """Write ``key<TAB>value`` lines, ascending by ``key`` when ``sort`` is set.
 
     The sort uses the key column's own type, so numeric keys sort numerically
     and strings in UTF-8 byte order. ``mode='errorifexists'`` fails before
-    anything is written when ``path`` already exists.
+    anything is written when ``path`` already exists. ``in_ranges`` is for
+    rows that ``repartitionByRange`` has laid out by ``key``.
     """
-    out = df.orderBy(key) if sort else df
+    if sort:
+        df = df.sortWithinPartitions(key) if in_ranges else df.orderBy(key)
     line = F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string"))
-    out.select(line.alias("value")).write.mode(_check_mode(mode)).text(path)
+    df.select(line.alias("value")).write.mode(_check_mode(mode)).text(path)
 
 
 def write_lines(df: DataFrame, line: str | Column, path: str, mode: str = "overwrite", order_by=None) -> None:

@@ -99,3 +99,14 @@ def test_kv_round_trip_keeps_awkward_keys(spark, scratch):
     assert [line.rsplit("\t", 1)[0] for line in _lines(out)] == sorted((k for k, _ in rows), key=_key)
     with pytest.raises(Exception):
         write_kv(df, "word", "n", out, mode="errorifexists")
+
+
+@pytest.mark.parametrize("job", [text.words_by_length])
+def test_length_reports_are_not_written_together(spark, scratch, job):
+    lines = [(f"{i:0{size}}"[::-1],) for size in range(3, 9) for i in range(300)]
+    spark.createDataFrame(lines, "line string").selectExpr("'/a' path", "0L offset", "line").write.parquet(f"{scratch}/text_lines.parquet")
+    saved = job(spark, scratch, f"{scratch}/report")
+    files = [open(path, encoding="utf-8").read().splitlines() for path in sorted(glob.glob(f"{scratch}/report/part-*"))]
+    files = [found for found in files if found]
+    assert files == [[f"{r.length}\t{r.report}"] for r in saved.orderBy("length").collect()]
+    assert len(saved.inputFiles()) >= len(files) == 6

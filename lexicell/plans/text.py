@@ -350,11 +350,7 @@ def words_by_length_combined(spark: SparkSession, data_dir: str, output: str | N
     output is reduced again as a single partial result. Saved as
     ``length<TAB>report`` lines by ascending length.
     """
-    counts = words.count_words(_lines(spark, data_dir), "regex")
-    report = lengths.length_report(counts, combined=True)
-    folder = run_folder(spark, "words_by_length_combined")
-    line = F.concat_ws("\t", F.col("length").cast("string"), F.col("report"))
-    return save_with_report(report, folder, line, order_by=["length"], report_path=output)
+    return _save_length_report(spark, data_dir, "words_by_length_combined", output, combined=True)
 
 
 def words_by_length_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -101,7 +101,7 @@ def test_kv_round_trip_keeps_awkward_keys(spark, scratch):
         write_kv(df, "word", "n", out, mode="errorifexists")
 
 
-@pytest.mark.parametrize("job", [text.words_by_length])
+@pytest.mark.parametrize("job", [text.words_by_length, text.words_by_length_combined])
 def test_length_reports_are_not_written_together(spark, scratch, job):
     lines = [(f"{i:0{size}}"[::-1],) for size in range(3, 9) for i in range(300)]
     spark.createDataFrame(lines, "line string").selectExpr("'/a' path", "0L offset", "line").write.parquet(f"{scratch}/text_lines.parquet")

@@ -31,3 +31,8 @@ def sorted_lists(rows: DataFrame, key: str, value: str, alias: str, count_alias:
     if count_alias:
         aggs.append(F.sum("_rows").cast("bigint").alias(count_alias))
     return parts.groupBy(key).agg(*aggs)
+
+
+def task_count(df: DataFrame, rows: int, rows_per_task: int) -> int:
+    """How many tasks keep to ``rows_per_task``, so that a task's memory does not grow with the input."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task))

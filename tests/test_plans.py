@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from lexicell.operators import cells, movies, words
+from lexicell.operators import cells, movies, similar, words
 from lexicell.plans import catalog, loading, text
 from lexicell.sources import inputs
+from tests.catalog_data import movies_df
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -69,3 +72,11 @@ def test_each_table_is_scanned_once(spark, small_dir):
     assert _plan(movies.credits(movie)).count("Scan parquet") == 1
     assert _plan(movies.person_credit_summary(movie, person)).count("Scan parquet") == 2
     assert _plan(words.tokenizer_diff(lines)).count("Scan parquet") == 1
+
+
+def test_more_pairs_of_movies_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "TASK_PAIRS", 50)
+    for n in (30, 40):
+        made = movies_df(spark, [(f"{i}m", {}, {"A": "1"}, {}) for i in range(n)])
+        tasks = -(-(n * (n - 1) + n * 11) // 50)
+        assert re.search(rf"hashpartitioning\(row_key#\d+, {tasks}\)", _plan(similar.similar_movies(made)))

@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicell.functions.tokens import code_points, explode_tokens, letter_words, token_array
+from lexicell.operators.grouping import task_count
 from lexicell.sources.workspace import checkpoint
 
+# Lines whose words one task ranks, and how many bytes of a file are counted together.
+RANKED_LINES = 30_000
+FILE_BLOCK = 1 << 24
+
 
 def tokenize(lines: DataFrame, rule: str = "regex", keep=("path", "offset"), line_col: str = "line") -> DataFrame:
     """One row per token: the ``keep`` columns, ``pos`` and ``word``."""
@@ -125,16 +130,22 @@ def characteristic_words(lines: DataFrame, k: int = 10) -> DataFrame:
 
     A word scores its occurrences in the file times the logarithm of how many
     times fewer files hold it than there are. Scores are rounded to 6 decimals
-    and ties go to the smaller word. Copies of a line count once. The rank cut
-    is applied inside each task before the files' words meet.
+    and ties go to the smaller word. Copies of a line count once. Words are
+    counted per block of a file, then meet by word. The rank cut is applied
+    inside each task before the files' words meet. There are more tasks for
+    more lines, not larger ones.
     """
-    distinct_lines = lines.select("path", "offset", "line").dropDuplicates(["path", "offset"])
-    words = distinct_lines.select("path", F.explode(letter_words("line")).alias("word"))
-    counts = words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
-    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
-    total = lines.select("path").distinct().count()
+    total, n_lines = lines.groupBy("path").count().agg(F.count(F.lit(1)), F.sum("count")).first()
+    tasks = task_count(lines, n_lines or 0, RANKED_LINES)
+    block = F.floor(F.col("offset") / FILE_BLOCK).alias("block")
+    placed = lines.select("path", block, "offset", "line").repartition(tasks, "path", "block")
+    distinct_lines = placed.dropDuplicates(["path", "block", "offset"])
+    words = distinct_lines.select("path", "block", F.explode(letter_words("line")).alias("word"))
+    counts = words.groupBy("path", "block", "word").agg(F.count(F.lit(1)).alias("n")).drop("block")
+    counts = counts.repartition(tasks, "word").groupBy("path", "word").agg(F.sum("n").alias("n"))
+    counted = counts.withColumn("n_files", F.count(F.lit(1)).over(Window.partitionBy("word")))
     score = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("n_files")), 6)
-    scored = counts.join(files.where(F.col("n_files") < total), "word").withColumn("score", score).where("score > 0")
+    scored = counted.where(F.col("n_files") < total).withColumn("score", score).where("score > 0")
     best = Window.partitionBy("path").orderBy(F.col("score").desc(), "word")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("path", "rank", "word", "n", "n_files", "score")

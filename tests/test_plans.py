@@ -74,6 +74,13 @@ def test_each_table_is_scanned_once(spark, small_dir):
     assert _plan(words.tokenizer_diff(lines)).count("Scan parquet") == 1
 
 
+def test_more_lines_make_more_tasks_to_rank_words(spark, monkeypatch):
+    monkeypatch.setattr(words, "RANKED_LINES", 10)
+    for n in (200, 300):
+        lines = spark.createDataFrame([(f"/{i % 7}", i, f"word{i}") for i in range(n)], "path string, offset long, line string")
+        assert re.search(rf"hashpartitioning\(word#\d+, {n // 10}\)", _plan(words.characteristic_words(lines)))
+
+
 def test_more_pairs_of_movies_make_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(similar, "TASK_PAIRS", 50)
     for n in (30, 40):

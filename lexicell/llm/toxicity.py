@@ -32,6 +32,9 @@ from lexicell.sources.workspace import checkpoint
 THRESHOLD = 0.3
 SIZES = (4, 5, 6)
 SLOT_BITS = 20
+# N-gram counts are added up in so many blocks of slots.
+BLOCKS = 64
+COUNT_SCHEMA = "block int, label int, n long, counts binary"
 LEAST_CLARITY = 3.0
 EMPTY_SHARE = 20
 
@@ -100,16 +103,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, l
                 counts[k] += np.bincount(slot[toxic[doc] == k], minlength=slots).astype(np.int32)
                 sizes[k] += int((toxic == k).sum())
         for k in (0, 1):
-            yield pa.RecordBatch.from_pydict({"label": [k], "n": [sizes[k]], "counts": [counts[k].tobytes()]}, schema=arrow_schema("label int, n long, counts binary"))
-
-    counts, sizes = np.ones((2, slots)), np.ones(2)
-    # Two tables of a fixed size from each of the sample's few partitions, counted side by side.
-    for row in sample.mapInArrow(count, "label int, n long, counts binary").toArrow().to_pylist():
-        counts[row["label"]] += np.frombuffer(row["counts"], dtype=np.int32)
-        sizes[row["label"]] += row["n"]
-    ratio = np.log(counts[1] / sizes[1]) - np.log(counts[0] / sizes[0])
-    clarity = ratio / np.sqrt(1 / counts[0] + 1 / counts[1])
-    best = np.flatnonzero(np.abs(clarity) >= least_clarity)
+            blocks = [x.tobytes() for x in np.split(counts[k], BLOCKS)]
+            columns = {"block": range(BLOCKS), "label": [k] * BLOCKS, "n": [sizes[k]] * BLOCKS, "counts": blocks}
+            yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema(COUNT_SCHEMA))
+
+    def telling(table):
+        counts, sizes = np.ones((2, slots // BLOCKS)), np.ones(2)
+        for row in table.to_pylist():
+            counts[row["label"]] += np.frombuffer(row["counts"], dtype=np.int32)
+            sizes[row["label"]] += row["n"]
+        ratio = np.log(counts[1] / sizes[1]) - np.log(counts[0] / sizes[0])
+        clarity = ratio / np.sqrt(1 / counts[0] + 1 / counts[1])
+        found = np.flatnonzero(np.abs(clarity) >= least_clarity)
+        slot = found + table["block"][0].as_py() * (slots // BLOCKS)
+        return pa.table({"slot": pa.array(slot, pa.int32()), "ratio": pa.array(ratio[found])})
+
+    # Only n-grams that get a weight reach the driver, not the tables of all counts.
+    counted = sample.mapInArrow(count, COUNT_SCHEMA)
+    weighed = counted.groupBy("block").applyInArrow(telling, "slot int, ratio double").toArrow().sort_by("slot")
+    best, ratio = weighed["slot"].to_numpy(), weighed["ratio"].to_numpy()
     chosen = np.zeros(slots, dtype=np.int32)
     chosen[best] = np.arange(1, len(best) + 1)
 
@@ -124,7 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, l
         return Model(chosen, np.zeros(len(best) + 1), 0.0)
     label = rows["label"].to_numpy().astype(np.float64)
     found = [np.frombuffer(x, dtype=np.int32) for x in rows["features"].to_pylist()]
-    value = np.append(0.0, ratio[best])
+    value = np.append(0.0, ratio)
     # Empty texts count as clean examples, or one could score high for lack of any evidence.
     label = np.append(label, np.zeros(len(label) // EMPTY_SHARE + 1))
     weight, bias = _logistic(np.concatenate(found), np.repeat(np.arange(len(found)), [len(x) for x in found]), value, label)

@@ -60,6 +60,21 @@ def test_toxicity(corpus):
     assert kept.count() == scored.where("predicted = 0").count()
 
 
+def test_only_telling_ngrams_reach_the_driver(corpus, monkeypatch):
+    docs, labels = corpus
+    to_arrow, received = type(docs).toArrow, []
+
+    def measured(df):
+        table = to_arrow(df)
+        received.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", measured)
+    model = fit_toxicity(docs, labels)
+    assert len(model.weight) > 1
+    assert 0 < sum(received) < 2_000_000
+
+
 def test_no_labels(corpus):
     docs, labels = corpus
     none = labels.limit(0)

@@ -32,11 +32,15 @@ from lexicell.sources.workspace import checkpoint
 THRESHOLD = 0.3
 SIZES = (4, 5, 6)
 SLOT_BITS = 20
+# N-grams are hashed for so many bytes at a time, as their arrays take many times the room of the text.
+STRETCH = 1 << 17
 # N-gram counts are added up in so many blocks of slots.
 BLOCKS = 64
 COUNT_SCHEMA = "block int, label int, n long, counts binary"
 LEAST_CLARITY = 3.0
 EMPTY_SHARE = 20
+# The regression goes through so many sampled documents at a time.
+PART_ROWS = 512
 
 # Letters in lower case; digits alike; other ASCII characters as a space.
 _PLAIN = np.full(256, 32, dtype=np.uint8)
@@ -55,31 +59,31 @@ class Model:
     bias: float
 
 
-def gram_slots(column) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Where each text begins, and per n-gram size the hashed slot at every byte."""
+def gram_slots(data: np.ndarray):
+    """The hashed slots of all n-grams in ``data``, as ``(place of the first, slots)`` for one stretch and size after another."""
+    eights = np.ndarray(shape=(len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
+    for start in range(0, len(eights), STRETCH):
+        stretch = eights[start : start + STRETCH].copy()
+        for size in SIZES:
+            gram = stretch & np.uint64((1 << (8 * size)) - 1)
+            gram *= np.uint64(0x9E3779B97F4A7C15 ^ (size << 8))
+            gram >>= np.uint64(64 - SLOT_BITS)
+            yield start, gram.view(np.int64)
+
+
+def _present(column, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``(text, feature)`` pairs, for slots that ``chosen`` maps to a feature above 0."""
     data, offsets = text_buffer(column)
     gap = 8
     spaced = np.insert(_PLAIN[data], np.repeat(offsets[:-1], gap), 32)
     spaced = np.append(spaced, np.full(gap, 32, dtype=np.uint8))
     begins = offsets[:-1] + gap * np.arange(len(offsets) - 1)
-    eights = np.ndarray(shape=(len(spaced) - 7,), dtype="<u8", buffer=spaced, strides=(1,)).copy()
-    slots = []
-    for size in SIZES:
-        gram = eights & np.uint64((1 << (8 * size)) - 1)
-        gram *= np.uint64(0x9E3779B97F4A7C15 ^ (size << 8))
-        slots.append((gram >> np.uint64(64 - SLOT_BITS)).astype(np.int32))
-    return begins, slots
-
-
-def _present(column, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``(text, feature)`` pairs, for slots that ``chosen`` maps to a feature above 0."""
-    begins, slots = gram_slots(column)
     pairs = []
-    for slot in slots:
-        found = chosen[slot]
+    for start, slots in gram_slots(spaced):
+        found = chosen[slots]
         at = np.flatnonzero(found)
-        doc = np.searchsorted(begins, at, side="right") - 1
-        pairs.append(doc * len(chosen) + found[at])
+        doc = np.searchsorted(begins, start + at, side="right") - 1
+        pairs.append(distinct(doc * len(chosen) + found[at]))
     pairs = distinct(np.concatenate(pairs))
     return np.divmod(pairs, len(chosen))
 
@@ -96,11 +100,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, l
     def count(batches):
         counts, sizes = np.zeros((2, slots), dtype=np.int32), [0, 0]
         every = np.arange(slots, dtype=np.int32)
-        for batch in text_slices(batches, 1 << 20):
+        for batch in text_slices(batches, 1 << 18):
             toxic = batch.column("label").to_numpy().astype(bool)
             doc, slot = _present(batch.column("text"), every)
             for k in (0, 1):
-                counts[k] += np.bincount(slot[toxic[doc] == k], minlength=slots).astype(np.int32)
+                np.add.at(counts[k], slot[toxic[doc] == k], np.int32(1))
                 sizes[k] += int((toxic == k).sum())
         for k in (0, 1):
             blocks = [x.tobytes() for x in np.split(counts[k], BLOCKS)]
@@ -135,22 +139,37 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS, l
     if not len(rows) or not len(best):
         return Model(chosen, np.zeros(len(best) + 1), 0.0)
     label = rows["label"].to_numpy().astype(np.float64)
-    found = [np.frombuffer(x, dtype=np.int32) for x in rows["features"].to_pylist()]
-    value = np.append(0.0, ratio)
+    parts = []
+    for batch in rows.to_batches(max_chunksize=PART_ROWS):
+        data, offsets = text_buffer(batch.column("features"))
+        parts.append((np.diff(offsets) // 4, data.view(np.int32)))
     # Empty texts count as clean examples, or one could score high for lack of any evidence.
-    label = np.append(label, np.zeros(len(label) // EMPTY_SHARE + 1))
-    weight, bias = _logistic(np.concatenate(found), np.repeat(np.arange(len(found)), [len(x) for x in found]), value, label)
+    empty = np.zeros(len(label) // EMPTY_SHARE + 1, dtype=np.int64)
+    parts.append((empty, np.zeros(0, dtype=np.int32)))
+    value = np.append(0.0, ratio)
+    weight, bias = _logistic(parts, value, np.append(label, empty))
     return Model(chosen, weight * value, bias)
 
 
-def _logistic(feature, row, value, label, steps: int = 200, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse rows by Adam steps over all of them."""
+def _logistic(parts, value, label, steps: int = 200, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Logistic regression on sparse rows by Adam steps over all of them.
+
+    Each part holds the number of features of every row and then the features,
+    row after row. Only one part at a time is spread out in memory.
+    """
     weight = np.zeros(len(value) + 1)
     mean, spread = np.zeros_like(weight), np.zeros_like(weight)
     for step in range(1, steps + 1):
-        score = np.bincount(row, (weight[:-1] * value)[feature], len(label)) + weight[-1]
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - label
-        slope = np.append(np.bincount(feature, error[row], len(value)) * value, error.sum()) / len(label)
+        scaled, slope, first = weight[:-1] * value, np.zeros_like(weight), 0
+        for sizes, feature in parts:
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            score = np.bincount(row, scaled[feature], len(sizes)) + weight[-1]
+            error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - label[first : first + len(sizes)]
+            slope[:-1] += np.bincount(feature, error[row], len(value))
+            slope[-1] += error.sum()
+            first += len(sizes)
+        slope[:-1] *= value
+        slope /= len(label)
         slope[:-1] += penalty * weight[:-1]
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
@@ -170,7 +189,7 @@ def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 1 << 20):
             score = toxicity_scores(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_pydict(
                 {
@@ -189,7 +208,7 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 1 << 20):
             yield batch.filter(pa.array(toxicity_scores(batch.column("text"), shared.value) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lexicell.llm import toxicity
 from lexicell.llm.quality_classifier import fit_quality, score_quality
 from lexicell.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -75,6 +79,35 @@ def test_only_telling_ngrams_reach_the_driver(corpus, monkeypatch):
     assert 0 < sum(received) < 2_000_000
 
 
+def test_memory_of_toxicity_scores(monkeypatch):
+    """Scoring takes a few times the room of the text, and the same n-grams are found however few are looked at together."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(["sol", "mare", "été", "Grobnik"]) for _ in range(n)) for n in (400_000, 3, 0, 50)]
+    column, slots = pa.array([*texts, None]), 1 << toxicity.SLOT_BITS
+    model = toxicity.Model(np.arange(slots, dtype=np.int32), np.sin(np.arange(slots)), 0.1)
+    tracemalloc.start()
+    scores = toxicity.toxicity_scores(column, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    monkeypatch.setattr(toxicity, "STRETCH", 7)
+    short = column.slice(1)
+    assert toxicity.toxicity_scores(short, model).tolist() == scores[1:].tolist()
+    assert peak < 16 * column.nbytes
+
+
+def test_memory_of_toxicity_regression():
+    """The regression takes less room than the features of all its rows."""
+    rng = np.random.default_rng(5)
+    features = rng.integers(1, 1001, 500_000).astype(np.int32)
+    parts, label = [(np.full(500, 1000), features)] * 20, np.tile(np.arange(500) % 2, 20)
+    tracemalloc.start()
+    weight, bias = toxicity._logistic(parts, np.append(0.0, rng.normal(size=1000)), label, steps=3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(weight) == 1001 and np.isfinite([*weight, bias]).all()
+    assert peak < 20 * features.nbytes
+
+
 def test_no_labels(corpus):
     docs, labels = corpus
     none = labels.limit(0)
